@@ -159,3 +159,8 @@ SELECT 'clean_alerts_analysis_by_day',
        'analysis_by_day-' || (row_number() OVER (ORDER BY day_epoch NULLS FIRST) - 1),
        [coalesce(CAST(day_epoch AS VARCHAR), ''), CAST(n AS VARCHAR)] FROM by_day
 """
+
+
+def reports_over(source_sql: str) -> str:
+    """The five-report statement with ``raw_alerts`` replaced by a subquery."""
+    return INCIDENT_REPORTS_SQL.replace("FROM raw_alerts", f"FROM ({source_sql}) AS flat")
