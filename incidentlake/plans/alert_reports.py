@@ -143,3 +143,48 @@ def number_report_rows(spark: SparkSession, root: str) -> DataFrame:
     report = reports.analysis_by_street_city(_clean(spark, root))
     return global_ordinal(report, ["street", "city"], name="ordinal").select(
         "street", "city", "total_incidents", "ordinal")
+
+
+SAMPLE_SEED = 20260202
+
+
+def sample_alerts_fraction(spark: SparkSession, root: str, fraction: float = 0.01,
+                           seed: int = SAMPLE_SEED) -> DataFrame:
+    """Bernoulli sample of the flat export: each row kept with ``fraction``."""
+    from incidentlake.operators.sampling import bernoulli_sample
+
+    return bernoulli_sample(_raw(spark, root), fraction, seed)
+
+
+def publish_report_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Index documents for the five reports, each index replaced whole."""
+    from incidentlake.operators.publish import replace_indexes, report_documents
+
+    run = RunFolder(spark, "publish_report_documents")
+    table = reports.incident_reports(_clean(spark, root))
+    docs = report_documents(table)
+    replace_indexes(docs, run("indexes"))
+    return spark.read.parquet(run("indexes")).select("index", "id", "fields")
+
+
+def verify_load(spark: SparkSession, root: str) -> DataFrame:
+    """Write the flat export as CSV with a header, read it back, compare.
+
+    Rows and UTF-8 bytes of all non-null values are compared; quoting keeps
+    commas, quotes, tabs and line breaks intact.
+    """
+    from incidentlake.sources.delimited import content_fingerprint, read_raw_csv, write_csv_with_header
+
+    run = RunFolder(spark, "verify_load")
+    source = _raw(spark, root)
+    write_csv_with_header(source, run("copy_csv"))
+    copy = read_raw_csv(spark, run("copy_csv"), header=True)
+    a = content_fingerprint(source, RAW_FIELDS).select(
+        F.col("rows").alias("source_rows"), F.col("bytes").alias("source_bytes"))
+    b = content_fingerprint(copy, RAW_FIELDS).select(
+        F.col("rows").alias("copy_rows"), F.col("bytes").alias("copy_bytes"))
+    both = a.join(b, how="cross")
+    return both.select(
+        "source_rows", "copy_rows", "source_bytes", "copy_bytes",
+        ((F.col("source_rows") == F.col("copy_rows"))
+         & (F.col("source_bytes") == F.col("copy_bytes"))).alias("matches"))

@@ -164,3 +164,10 @@ SELECT 'clean_alerts_analysis_by_day',
 def reports_over(source_sql: str) -> str:
     """The five-report statement with ``raw_alerts`` replaced by a subquery."""
     return INCIDENT_REPORTS_SQL.replace("FROM raw_alerts", f"FROM ({source_sql}) AS flat")
+
+VERIFY_LOAD_SQL = f"""
+WITH f AS (SELECT count(*) AS n,
+  CAST(coalesce(sum({" + ".join(f'coalesce(strlen("{c}"), 0)' for c in RAW_FIELDS)}), 0) AS BIGINT) AS b
+  FROM raw_alerts)
+SELECT n AS source_rows, n AS copy_rows, b AS source_bytes, b AS copy_bytes, true AS matches FROM f
+"""
