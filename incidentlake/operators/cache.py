@@ -299,6 +299,24 @@ def _replay_buckets(key_cols: list[str], out_cols: list[str]):
     return run
 
 
+def replay_sorted(ms: np.ndarray, ttl: int, e_in: int = _NO_EXPIRY):
+    """Flags for one key's requests sorted by (ms, request_id).
+
+    ``e_in`` is the expiry in force before the first request.  Returns
+    ``(hit, expires_ms)`` arrays; used by the streaming replay.
+    """
+    n = len(ms)
+    nxt = np.searchsorted(ms, ms + ttl, side="left")
+    is_miss = np.zeros(n, dtype=bool)
+    i = 0 if e_in == _NO_EXPIRY else int(np.searchsorted(ms, e_in, side="left"))
+    while i < n:
+        is_miss[i] = True
+        i = int(nxt[i])
+    last = np.maximum.accumulate(np.where(is_miss, np.arange(n), -1))
+    expires = np.where(last >= 0, ms[np.maximum(last, 0)] + ttl, e_in).astype(np.int64)
+    return ~is_miss, expires
+
+
 def flag_repeats(requests: DataFrame, ttl_s: int | list[int] = DEFAULT_TTL_S,
                  group_cols: tuple[str, ...] = ("key",),
                  initial_expiry: str | None = None,

@@ -172,3 +172,15 @@ FLAT_EXPORT_SQL = (
     + ", ".join(f"coalesce({_text('doc', f, 'NULL')}, '') AS \"{f}\"" for f in RAW_FIELDS)
     + f" FROM alert_docs WHERE {_IS_OBJECT}"
 )
+
+STREAM_INGEST_FEED_SQL = f"""
+WITH arrays AS (
+  SELECT poll_id, json_extract(body, '$.alerts[*]') AS a FROM feed_polls
+  WHERE status = 200 AND contains(url, 'georss') AND {_USABLE_BODY}),
+elements AS (
+  SELECT poll_id, CAST(unnest(range(len(a))) AS INTEGER) AS pos, unnest(a) AS alert FROM arrays)
+SELECT poll_id, pos,
+       CASE WHEN json_type(alert) = 'OBJECT' THEN json_merge_patch(alert, '{{"comments": null}}')
+            ELSE alert END AS doc
+FROM elements
+"""

@@ -16,3 +16,9 @@ FROM log_lines l
 WHERE l.container_id IS NULL
    OR NOT EXISTS (SELECT 1 FROM containers c WHERE c.container_id = l.container_id)
 """
+
+SHIP_LOGS_DAILY_SQL = f"""
+SELECT {_INDEX} AS "index", l.path, l.line_no, l.ts, l.container_id, l.message,
+       c.name, c.image, c.host
+FROM log_lines l LEFT JOIN containers c ON c.container_id = l.container_id
+"""
