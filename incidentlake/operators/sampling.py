@@ -27,7 +27,7 @@ def sample_with_replacement(docs: DataFrame, n: int, seed: int,
     total = numbered.select(F.count(F.lit(1))).scalar()
     draws = spark.range(n).select(
         F.col("id").alias("draw"),
-        F.pmod(F.xxhash64(F.lit(seed), F.col("id")), total).alias("_ordinal"))
+        F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.nullif(total, F.lit(0))).alias("_ordinal"))
     if n <= BROADCAST_DRAWS_LIMIT:
         draws = F.broadcast(draws)
     picked = numbered.select(key, "_ordinal").join(draws, "_ordinal").select("draw", key)
