@@ -80,22 +80,31 @@ def latest_write_asof(reads: DataFrame, writes: DataFrame,
                       F.col("seq").alias("_tie"), F.lit(None).cast("long").alias("request_id"),
                       F.lit(None).cast("long").alias("ms"), wstruct.alias("_w"))
     bucket = F.floor(F.col("_t") / F.lit(bucket_ms)).cast("long")
-    both = r.unionByName(w).withColumn("_b", bucket)
-    upto = (Window.partitionBy("key", "_b").orderBy("_t", "_kind", "_tie")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    in_bucket = both.withColumn("_in", F.last("_w", ignorenulls=True).over(upto))
+    r = r.withColumn("_b", bucket)
+    w = w.withColumn("_b", bucket)
 
     # The latest write of each earlier bucket, carried forward per key over
     # one row per (key, bucket); a key's rows number its active buckets.
-    last_of_bucket = (w.withColumn("_b", bucket).groupBy("key", "_b")
+    last_of_bucket = (w.groupBy("key", "_b")
                       .agg(F.max_by("_w", F.struct("_t", "_tie")).alias("_last")))
-    read_buckets = r.withColumn("_b", bucket).select("key", "_b").distinct()
-    marks = (read_buckets.join(last_of_bucket, ["key", "_b"], "full_outer"))
+    read_buckets = r.select("key", "_b").distinct()
+    marks = read_buckets.join(last_of_bucket, ["key", "_b"], "full_outer")
     earlier = Window.partitionBy("key").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = marks.select("key", "_b", F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
-
-    out = in_bucket.filter(F.col("_kind") == F.lit(1)).join(carry, ["key", "_b"], "left")
-    return out.select("request_id", "key", "ms", F.coalesce("_in", "_carry").alias("w"))
+    carry = (marks.select("key", "_b", F.last("_last", ignorenulls=True).over(earlier).alias("_w"))
+             .filter(F.col("_w").isNotNull())
+             .select("key", F.lit(None).cast("long").alias("_t"), F.lit(-1).alias("_kind"),
+                     F.lit(None).cast("long").alias("_tie"), F.lit(None).cast("long").alias("request_id"),
+                     F.lit(None).cast("long").alias("ms"), "_w", "_b"))
+
+    # Reads, writes and each bucket's carried write share one exchange on
+    # (key, bucket); the carried write sorts first in its bucket.
+    rows = r.unionByName(w).unionByName(carry)
+    upto = (Window.partitionBy("key", "_b")
+            .orderBy(F.col("_t").asc_nulls_first(), "_kind", "_tie")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    served = rows.withColumn("_in", F.last("_w", ignorenulls=True).over(upto))
+    return served.filter(F.col("_kind") == F.lit(1)).select(
+        "request_id", "key", "ms", F.col("_in").alias("w"))
 
 
 def lookup_with_ttl(reads: DataFrame, writes: DataFrame,
@@ -266,17 +275,27 @@ def _chain_entries(key_cols: list[str]):
 
 
 def _replay_buckets(key_cols: list[str], out_cols: list[str]):
-    """mapInPandas body: flags for every bucket from its entering expiry."""
+    """mapInPandas body: flags for every bucket from its entering expiry.
+
+    Each (group, bucket) arrives with one marker row first (``_kind`` 0)
+    carrying the entering expiry, followed by its requests.
+    """
     cols = key_cols + ["_b"]
 
     def run(batches):
         pdf = _concat(batches)
         if pdf is None:
             return
+        gid_all, starts_all, _ = _group_layout(pdf, cols)
+        entering = pdf["_e_in"].to_numpy(np.float64)[starts_all]
+        requests = (pdf["_kind"] == 1).to_numpy()
+        e_in = entering[gid_all][requests].astype(np.int64)
+        pdf = pdf.loc[requests].reset_index(drop=True)
+        if not len(pdf):
+            return
         gid, starts, ends = _group_layout(pdf, cols)
         ms, ttl, base, span, pos, nxt = _bucket_geometry(pdf, gid, ends)
         n = len(ms)
-        e_in = pdf["_e_in"].to_numpy(np.int64)
         g_e_in = e_in[starts]
         cur = np.searchsorted(pos, _position_of(g_e_in, base[starts], span, np.arange(len(starts))),
                               side="left")
@@ -291,7 +310,8 @@ def _replay_buckets(key_cols: list[str], out_cols: list[str]):
         last = np.maximum.accumulate(np.where(is_miss, np.arange(n), -1))
         owned = last >= starts[gid]
         expires = np.where(owned, ms[np.maximum(last, 0)] + ttl, e_in)
-        out = pdf[[c for c in out_cols if c not in ("hit", "expires_ms")]].copy()
+        out = pdf.copy()
+        out["_e_in"] = e_in
         out["hit"] = ~is_miss
         out["expires_ms"] = expires.astype(np.int64)
         yield out[out_cols]
@@ -370,9 +390,19 @@ def flag_repeats(requests: DataFrame, ttl_s: int | list[int] = DEFAULT_TTL_S,
         T.StructField("_ttl_ms", T.LongType()), T.StructField("_width", T.LongType()),
         T.StructField("_b", T.LongType()), T.StructField("_e_in", T.LongType()),
         T.StructField("hit", T.BooleanType()), T.StructField("expires_ms", T.LongType())])
-    joined = ev.join(entries, [*grp, "_b"], "inner")
-    flagged = (joined.select(*carried, *grp, "_ttl_ms", "_width", "_b", "_e_in")
-               .repartition(*[F.col(c) for c in grp + ["_b"]]).sortWithinPartitions(*order)
+    # Requests and each bucket's entering expiry share one exchange: the
+    # expiry travels as a marker row that sorts first in its bucket.
+    marker_ttl = F.col("ttl_s") * F.lit(1000)
+    markers = entries.select(
+        *[F.lit(None).cast(ev.schema[c].dataType).alias(c) for c in carried],
+        *grp, marker_ttl.alias("_ttl_ms"),
+        F.greatest(F.lit(bucket_ms).cast("long"), marker_ttl).alias("_width"),
+        "_b", "_e_in", F.lit(0).alias("_kind"))
+    reqs = ev.select(*carried, *grp, "_ttl_ms", "_width", "_b",
+                     F.lit(None).cast("long").alias("_e_in"), F.lit(1).alias("_kind"))
+    flagged = (reqs.unionByName(markers)
+               .repartition(*[F.col(c) for c in grp + ["_b"]])
+               .sortWithinPartitions(*grp, "_b", "_kind", "ms", "request_id")
                .mapInPandas(_replay_buckets(grp, out_cols), out_schema))
     result = flagged.drop("_ttl_ms", "_width", "_b", "_e_in")
     if isinstance(ttl_s, int):

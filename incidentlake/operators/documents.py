@@ -71,17 +71,18 @@ def fill_placeholders(docs: DataFrame, fields: tuple[str, ...] = PLACEHOLDER_FIE
 
     Documents are numbered by ``_seq`` from 0.  Present keys keep their value
     (JSON null stays null, numbers become JSON text); non-object documents
-    get every placeholder.
+    get every placeholder.  Documents are parsed first, so only the narrow
+    parsed columns are range-partitioned and numbered.
     """
-    numbered = global_ordinal(docs.select("_id", "_seq", "doc"), ["_seq", "_id"], name="ordinal")
-    parsed = numbered.select("_id", "ordinal", doc_keys("doc").alias("_keys"),
-                             parse_text_fields("doc", list(fields)).alias("_j"))
+    parsed = docs.select("_id", "_seq", doc_keys("doc").alias("_keys"),
+                         parse_text_fields("doc", list(fields)).alias("_j"))
+    numbered = global_ordinal(parsed, ["_seq", "_id"], name="ordinal")
     cols = []
     for f in fields:
         present = F.coalesce(F.array_contains("_keys", F.lit(f)), F.lit(False))
         placeholder = F.concat(F.lit(f"sin-{f}-"), F.col("ordinal").cast("string"))
         cols.append(F.when(present, F.col("_j").getField(f)).otherwise(placeholder).alias(f))
-    return parsed.select("_id", "ordinal", *cols)
+    return numbered.select("_id", "ordinal", *cols)
 
 
 def string_uuid_key(doc: Column | str) -> Column:

@@ -67,11 +67,11 @@ _NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
 LOCATED_DOCS_CTE = f"""
 located AS (
   SELECT _id, doc,
-    CASE WHEN json_type(doc, '$.location.y') IN {_NUMBER_TYPES}
-         THEN CAST(json_extract(doc, '$.location.y') AS DOUBLE) END AS lat,
-    CASE WHEN json_type(doc, '$.location.x') IN {_NUMBER_TYPES}
-         THEN CAST(json_extract(doc, '$.location.x') AS DOUBLE) END AS lon
-  FROM alert_docs WHERE json_valid(doc)
+    CASE WHEN json_valid(doc) THEN CASE WHEN json_type(doc, '$.location.y') IN {_NUMBER_TYPES}
+         THEN CAST(json_extract(doc, '$.location.y') AS DOUBLE) END END AS lat,
+    CASE WHEN json_valid(doc) THEN CASE WHEN json_type(doc, '$.location.x') IN {_NUMBER_TYPES}
+         THEN CAST(json_extract(doc, '$.location.x') AS DOUBLE) END END AS lon
+  FROM alert_docs
 )
 """
 
@@ -100,7 +100,7 @@ WHERE l.lat IS NULL OR l.lon IS NULL
 BOX_TYPE_COUNTS_SQL = f"""
 WITH {LOCATED_DOCS_CTE},
 typed AS (
-  SELECT l.*, {_text('l.doc', 'type', 'NULL')} AS raw_type FROM located l)
+  SELECT l.*, {_text('l.doc', 'type', 'NULL')} AS raw_type FROM located l WHERE json_valid(l.doc))
 SELECT b.box_id,
        CASE WHEN raw_type IS NULL OR {_trim('raw_type')} = '' THEN NULL
             ELSE upper({_trim('raw_type')}) END AS type,
