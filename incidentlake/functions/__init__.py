@@ -5,6 +5,7 @@ from incidentlake.functions.text import (
     is_blank,
     normalize_label,
     parse_millis,
+    split_fields,
     trim_text,
     upper_text,
 )
@@ -21,5 +22,5 @@ from incidentlake.functions.json import (
 __all__ = [
     "alerts_array", "daily_index_name", "doc_as_map", "doc_keys", "drop_top_level_key",
     "epoch_day", "is_blank", "json_text_fields", "location_xy", "ms_utc_date",
-    "normalize_label", "parse_millis", "trim_text", "ts_utc_date", "upper_text",
+    "normalize_label", "parse_millis", "split_fields", "trim_text", "ts_utc_date", "upper_text",
 ]

@@ -58,3 +58,12 @@ def epoch_day(ms: Column | str) -> Column:
     # Java-style remainder keeps the sign of the dividend, so subtracting it
     # leaves an exact multiple of a day rounded toward zero.
     return ((ms - ms % F.lit(MILLIS_PER_DAY)) / F.lit(MILLIS_PER_DAY)).cast("long")
+
+
+def split_fields(line: Column | str, separator: str = ",") -> Column:
+    """Split a delimited line on every separator, keeping empty fields."""
+    return F.split(_col(line), _escape_regex(separator), -1)
+
+
+def _escape_regex(text: str) -> str:
+    return "".join("\\" + ch if ch in ".^$*+?{}[]\\|()" else ch for ch in text)

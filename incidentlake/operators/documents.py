@@ -132,3 +132,14 @@ def with_document_line(docs: DataFrame) -> DataFrame:
     m = F.map_filter(F.from_json("doc", "map<string,variant>"), lambda k, v: k != F.lit("_id"))
     id_entry = F.create_map(F.lit("_id"), F.col("_id").cast("variant"))
     return docs.withColumn("line", F.to_json(F.map_concat(id_entry, m)))
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Bag union of batches whose columns differ; missing columns become null.
+
+    Repeats are kept: two batches holding the same alert give two rows.
+    """
+    out = batches[0]
+    for batch in batches[1:]:
+        out = out.unionByName(batch, allowMissingColumns=True)
+    return out

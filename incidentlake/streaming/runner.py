@@ -28,3 +28,19 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     if query.exception() is not None:
         raise query.exception()
     return query
+
+
+def stream_text_lines(spark: SparkSession, folder: str, pattern: str = "*.log") -> DataFrame:
+    """One event per line of closed text files matching ``pattern``.
+
+    Each event carries the file path and the file's modification time as
+    ``ts``.  Files already seen are not re-read, so logs should be rotated
+    into the folder rather than appended to in place.
+    """
+    from pyspark.sql import functions as F
+
+    lines = (spark.readStream.format("text").option("pathGlobFilter", pattern).load(folder)
+             .select(F.col("value").alias("message"),
+                     F.col("_metadata.file_path").alias("path"),
+                     F.col("_metadata.file_modification_time").alias("ts")))
+    return lines
