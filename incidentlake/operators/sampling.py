@@ -24,16 +24,20 @@ def sample_with_replacement(docs: DataFrame, n: int, seed: int,
     """
     spark = docs.sparkSession
     numbered = global_ordinal(docs.select(*dict.fromkeys([key, *order])), list(order), name="_ordinal")
-    total = numbered.select(F.count(F.lit(1))).scalar()
+    # One number reaches the driver: the row count of the checkpointed keys.
+    total = numbered.count()
+    rest = [c for c in docs.columns if c not in (key, *order)]
+    if total == 0:
+        return docs.select(F.lit(None).cast("long").alias("draw"), key, *rest).limit(0)
     draws = spark.range(n).select(
         F.col("id").alias("draw"),
-        F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.nullif(total, F.lit(0))).alias("_ordinal"))
+        F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(total)).alias("_ordinal"))
     if n <= BROADCAST_DRAWS_LIMIT:
         draws = F.broadcast(draws)
     picked = numbered.select(key, "_ordinal").join(draws, "_ordinal").select("draw", key)
     if n <= BROADCAST_DRAWS_LIMIT:
         picked = F.broadcast(picked)
-    return docs.join(picked, key).select("draw", key, *[c for c in docs.columns if c not in (key, *order)])
+    return docs.join(picked, key).select("draw", key, *rest)
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:

@@ -55,6 +55,8 @@ class FlagSink:
         rows = batch.persist()
         try:
             self.flags.upsert(rows.drop("d_requests", "d_misses"), version=batch_id)
+            if batch_id > 0 and batch_id % tables.COMPACT_EVERY == 0:
+                self.flags.compact(batch_id)
             (rows.agg(F.coalesce(F.sum("d_requests"), F.lit(0)).alias("requests"),
                       F.coalesce(F.sum("d_misses"), F.lit(0)).alias("misses"))
              .withColumn("batch_id", F.lit(batch_id))

@@ -13,11 +13,17 @@ from incidentlake.sources.keyed_table import KeyedTable
 
 REPORT_KEYS = ["report", "type", "city", "street", "day_epoch"]
 
+# Fold the table's versions into a base every this many micro-batches, so
+# reads merge a bounded number of versions.
+COMPACT_EVERY = 100
 
-def _upsert_each_batch(table: KeyedTable, prepare=None):
+
+def _upsert_each_batch(table: KeyedTable, prepare=None, compact_every: int = COMPACT_EVERY):
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch) if prepare else batch
         table.upsert(rows, version=batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            table.compact(batch_id)
     return write
 
 

@@ -180,3 +180,16 @@ def test_publish_replaces_and_is_idempotent(spark, scratch):
     assert sorted(tuple(r) for r in index.read().collect()) == expected
     index.upsert(second, version=1)
     assert sorted(tuple(r) for r in index.read().collect()) == expected
+
+
+def test_compaction_keeps_content(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/kt", ["id"])
+    schema = "id string, v string"
+    table.upsert(spark.createDataFrame([("1", "a"), ("2", "b")], schema), version=0)
+    table.upsert(spark.createDataFrame([("2", "c")], schema), version=1)
+    table.compact(1)
+    table.compact(1)
+    table.upsert(spark.createDataFrame([("3", "d"), ("1", "e")], schema), version=2)
+    assert table.latest_base() == 1
+    assert sorted(map(tuple, table.read().collect())) == [("1", "e"), ("2", "c"), ("3", "d")]
+    assert table.versions() == [0, 1, 2]
