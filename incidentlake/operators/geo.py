@@ -81,3 +81,27 @@ def box_type_counts(docs: DataFrame, boxes: DataFrame) -> DataFrame:
                              .otherwise(normalize_label("_t")))
     matched = match_boxes(typed.select("_id", "lat", "lon", "type"), boxes)
     return matched.groupBy("box_id", "type").agg(F.count(F.lit(1)).alias("alerts"))
+
+
+def box_hourly_incidents(docs: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Documents and distinct alerts per (box, UTC hour of the publish time).
+
+    The publish time is the document's ``pubMillis`` read like the flat
+    export's (whole number, decimals truncated, other text dropped); the
+    alert key is the trimmed ``uuid`` text.  Documents without a numeric
+    location or a publish time are left out.
+    """
+    from incidentlake.functions.json import json_text_fields
+    from incidentlake.functions.text import parse_millis, trim_text
+
+    fields = json_text_fields("doc", ["pubMillis", "uuid"])
+    typed = (located_documents(docs)
+             .withColumn("_ms", parse_millis(fields.getField("pubMillis")))
+             .withColumn("_uuid", trim_text(fields.getField("uuid")))
+             .filter(F.col("_ms").isNotNull()))
+    hour_ms = F.floor(F.col("_ms") / F.lit(3_600_000)) * F.lit(3_600_000)
+    typed = typed.withColumn("hour", F.timestamp_millis(hour_ms.cast("long")))
+    matched = match_boxes(typed.select("_id", "lat", "lon", "hour", "_uuid"), boxes)
+    return matched.groupBy("box_id", "hour").agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.count_distinct(F.when(F.col("_uuid") != F.lit(""), F.col("_uuid"))).alias("alerts"))

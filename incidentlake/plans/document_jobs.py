@@ -151,3 +151,8 @@ def publish_raw_alerts(spark: SparkSession, root: str) -> DataFrame:
                                      F.col("_id").alias("id"), F.col("doc").alias("document"))
     index.upsert(rows, version=0)
     return index.read()
+
+
+def box_hourly_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents and distinct alerts per box and UTC publish hour."""
+    return geo.box_hourly_incidents(_docs(spark, root), _boxes(spark, root))

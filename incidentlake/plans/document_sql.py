@@ -184,3 +184,35 @@ SELECT poll_id, pos,
             ELSE alert END AS doc
 FROM elements
 """
+
+ALERT_LIFETIMES_SQL = f"""
+WITH arrays AS (
+  SELECT poll_id, box_id, polled_at, json_extract(body, '$.alerts[*]') AS a FROM feed_polls
+  WHERE status = 200 AND contains(url, 'georss') AND {_USABLE_BODY}),
+elements AS (SELECT poll_id, box_id, polled_at, unnest(a) AS alert FROM arrays),
+keyed AS (
+  SELECT poll_id, box_id, polled_at,
+         {_trim("json_extract_string(alert, '$.uuid')")} AS uuid
+  FROM elements WHERE json_type(alert, '$.uuid') = 'VARCHAR')
+SELECT uuid, count(DISTINCT poll_id) AS polls, count(*) AS sightings, min(polled_at) AS first_seen,
+       max(polled_at) AS last_seen, count(DISTINCT box_id) AS boxes,
+       (epoch_us(max(polled_at)) - epoch_us(min(polled_at))) // 1000000 AS lifetime_s
+FROM keyed WHERE uuid <> '' GROUP BY uuid
+"""
+
+BOX_HOURLY_INCIDENTS_SQL = f"""
+WITH {LOCATED_DOCS_CTE},
+timed AS (
+  SELECT l.*, {_trim(_text('l.doc', 'pubMillis', 'NULL'))} AS pm,
+         {_trim(_text('l.doc', 'uuid', 'NULL'))} AS uuid
+  FROM located l WHERE json_valid(l.doc)),
+parsed AS (
+  SELECT *, CASE WHEN regexp_full_match(pm, '[+-]?[0-9]+') THEN TRY_CAST(pm AS BIGINT)
+                 ELSE TRY_CAST(trunc(TRY_CAST(pm AS DOUBLE)) AS BIGINT) END AS ms
+  FROM timed)
+SELECT b.box_id, make_timestamp(CAST(floor(ms / 3600000) * 3600000 * 1000 AS BIGINT)) AS hour,
+       count(*) AS documents, count(DISTINCT CASE WHEN uuid <> '' THEN uuid END) AS alerts
+FROM parsed l JOIN bounding_boxes b ON {_INSIDE}
+WHERE ms IS NOT NULL
+GROUP BY ALL
+"""
