@@ -106,20 +106,6 @@ def current_alerts(docs: DataFrame) -> DataFrame:
     return latest.select("uuid", "w._id", "w._seq", "w.doc", "versions")
 
 
-def merge_current(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge per-key update rows (uuid, _id, _seq, doc, versions) into a table.
-
-    The later ``_seq`` wins and version counts add up.  Callers pass each
-    document to the merge once (the streaming job's state and checkpoint
-    guarantee it), so re-merging a replayed batch never double counts.
-    """
-    both = current.unionByName(updates)
-    merged = both.groupBy("uuid").agg(
-        F.max_by(F.struct("_id", "_seq", "doc"), "_seq").alias("w"),
-        F.sum("versions").alias("versions"))
-    return merged.select("uuid", "w._id", "w._seq", "w.doc", F.col("versions").cast("long"))
-
-
 def has_enough(docs: DataFrame, minimum: int) -> DataFrame:
     """One row: document count, the minimum, and whether the count reaches it."""
     return docs.agg(F.count(F.lit(1)).alias("documents")).select(

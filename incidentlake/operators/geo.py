@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incidentlake.functions.json import location_xy
+from incidentlake.functions.json import json_text_fields, location_xy
+from incidentlake.functions.text import is_blank, normalize_label, parse_millis, trim_text
 
 BROADCAST_BOX_LIMIT = 10_000
 GRID_DEGREES = 0.1
@@ -73,8 +74,6 @@ def alerts_outside_boxes(docs: DataFrame, boxes: DataFrame) -> DataFrame:
 
 def box_type_counts(docs: DataFrame, boxes: DataFrame) -> DataFrame:
     """Documents per (box, normalised type); blank types count under null."""
-    from incidentlake.functions.text import is_blank, normalize_label
-
     typed = located_documents(docs).withColumn(
         "_t", F.from_json("doc", "type string").getField("type"))
     typed = typed.withColumn("type", F.when(is_blank("_t"), F.lit(None).cast("string"))
@@ -91,9 +90,6 @@ def box_hourly_incidents(docs: DataFrame, boxes: DataFrame) -> DataFrame:
     alert key is the trimmed ``uuid`` text.  Documents without a numeric
     location or a publish time are left out.
     """
-    from incidentlake.functions.json import json_text_fields
-    from incidentlake.functions.text import parse_millis, trim_text
-
     fields = json_text_fields("doc", ["pubMillis", "uuid"])
     typed = (located_documents(docs)
              .withColumn("_ms", parse_millis(fields.getField("pubMillis")))

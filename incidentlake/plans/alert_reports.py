@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 from incidentlake.config import RunFolder
 from incidentlake.operators import cleaning, reports
 from incidentlake.operators.ordering import global_ordinal
+from incidentlake.operators.publish import replace_indexes, report_documents
+from incidentlake.operators.sampling import bernoulli_sample
 from incidentlake.schemas import RAW_FIELDS, REPORT_COLUMNS, REPORT_LABELS
-from incidentlake.sources.delimited import write_delimited
+from incidentlake.sources.delimited import (
+    content_fingerprint, read_raw_csv, write_csv_with_header, write_delimited,
+)
 from incidentlake.sources.tables import materialize, read_table
 
 
@@ -151,15 +155,11 @@ SAMPLE_SEED = 20260202
 def sample_alerts_fraction(spark: SparkSession, root: str, fraction: float = 0.01,
                            seed: int = SAMPLE_SEED) -> DataFrame:
     """Bernoulli sample of the flat export: each row kept with ``fraction``."""
-    from incidentlake.operators.sampling import bernoulli_sample
-
     return bernoulli_sample(_raw(spark, root), fraction, seed)
 
 
 def publish_report_documents(spark: SparkSession, root: str) -> DataFrame:
     """Index documents for the five reports, each index replaced whole."""
-    from incidentlake.operators.publish import replace_indexes, report_documents
-
     run = RunFolder(spark, "publish_report_documents")
     table = reports.incident_reports(_clean(spark, root))
     docs = report_documents(table)
@@ -173,8 +173,6 @@ def verify_load(spark: SparkSession, root: str) -> DataFrame:
     Rows and UTF-8 bytes of all non-null values are compared; quoting keeps
     commas, quotes, tabs and line breaks intact.
     """
-    from incidentlake.sources.delimited import content_fingerprint, read_raw_csv, write_csv_with_header
-
     run = RunFolder(spark, "verify_load")
     source = _raw(spark, root)
     write_csv_with_header(source, run("copy_csv"))
