@@ -140,3 +140,48 @@ def test_ingest_stream_restart_has_no_loss_or_repeats(spark, data_root, scratch)
     expected = ingest_documents(spark.read.parquet(f"{root}/feed_polls.parquet"))
     assert rows_of(store.select("_id", "_seq", "doc").collect()) == rows_of(
         expected.select("_id", "_seq", "doc").collect())
+
+
+def test_log_shipping_restart_ships_each_line_once(spark, data_root, scratch):
+    from incidentlake.operators.logs import shipped_events
+    from incidentlake.schemas import LOG_LINES_SCHEMA
+    from incidentlake.streaming.logs import ship_writer
+
+    root = os.path.join(data_root, "sf0.01")
+    landing, rest = _staged(f"{root}/log_lines.parquet", scratch, "ts")
+    containers = spark.read.parquet(f"{root}/containers.parquet")
+    out, checkpoint = os.path.join(scratch, "events"), os.path.join(scratch, "checkpoint")
+
+    def drain():
+        lines = stream_files(spark, landing, "*.parquet", LOG_LINES_SCHEMA, max_files_per_trigger=1)
+        run_available(ship_writer(lines, containers, out), checkpoint)
+
+    drain()
+    rest()
+    drain()
+    cols = ["index", "path", "line_no", "ts", "container_id", "message", "name", "image", "host"]
+    batch = shipped_events(spark.read.parquet(f"{root}/log_lines.parquet"), containers)
+    assert rows_of(spark.read.parquet(out).select(*cols).collect()) == rows_of(batch.select(*cols).collect())
+
+
+def test_publish_stream_replay_leaves_index_unchanged(spark, data_root, scratch):
+    root = os.path.join(data_root, "sf0.01")
+    landing, rest = _staged(f"{root}/alert_docs.parquet", scratch, "_seq")
+    index = KeyedTable(spark, os.path.join(scratch, "index"), ["index", "id"])
+    checkpoint = os.path.join(scratch, "checkpoint")
+
+    def drain():
+        docs = stream_files(spark, landing, "*.parquet", ALERT_DOCS_SCHEMA, max_files_per_trigger=2)
+        run_available(tables.publish_writer(docs, index), checkpoint)
+
+    drain()
+    rest()
+    drain()
+    first = rows_of(index.read().collect())
+    # Replaying the last micro-batch rewrites the same version.
+    last = max(index.versions())
+    index.upsert(spark.read.parquet(f"{scratch}/index/_version={last}").drop("_version"), version=last)
+    assert rows_of(index.read().collect()) == first
+    docs = spark.read.parquet(f"{root}/alert_docs.parquet")
+    expected = docs.selectExpr("'raw_alerts' AS index", "_id AS id", "doc AS document")
+    assert first == rows_of(expected.collect())
