@@ -22,7 +22,8 @@ def main() -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--out", help="shared folder for job outputs")
     args = parser.parse_args()
-    spark = SparkSession.builder.appName(f"incidentlake-{args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"incidentlake-{args.job}")
+             .config("spark.ui.enabled", "false").getOrCreate())
     if args.out:
         spark.conf.set("incidentlake.output.dir", args.out)
     jobs[args.job](spark, args.root).show(args.show, truncate=80)
