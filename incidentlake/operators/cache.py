@@ -319,22 +319,62 @@ def _replay_buckets(key_cols: list[str], out_cols: list[str]):
     return run
 
 
-def replay_sorted(ms: np.ndarray, ttl: int, e_in: int = _NO_EXPIRY):
-    """Flags for one key's requests sorted by (ms, request_id).
+def _with_buckets(requests: DataFrame, ttls: list[int], bucket_ms: int,
+                  initial_expiry: str | None) -> DataFrame:
+    ev = requests.withColumn("ttl_s", F.explode(F.array(*[F.lit(t).cast("long") for t in ttls])))
+    ev = ev.withColumn("_ttl_ms", F.col("ttl_s") * F.lit(1000))
+    width = F.greatest(F.lit(bucket_ms).cast("long"), F.col("_ttl_ms"))
+    return (ev.withColumn("_width", width)
+            .withColumn("_b", F.floor(F.col("ms") / F.col("_width")).cast("long"))
+            .withColumn("_e0", F.col(initial_expiry).cast("long") if initial_expiry
+                        else F.lit(None).cast("long")))
+
+
+def bucket_summaries(ev: DataFrame, grp: list[str]) -> DataFrame:
+    """Pass 1: per (group, bucket), runs of (largest first-miss ms, exit expiry)."""
+    longs = [T.StructField(c, T.LongType()) for c in ("_ttl_ms", "_width", "_b", "_e0")]
+    schema = T.StructType([ev.schema[c] for c in grp] + longs
+                          + [T.StructField("_run_ms", T.LongType()), T.StructField("_exit", T.LongType())])
+    return (ev.select(*grp, "_ttl_ms", "_width", "_b", "_e0", "ms", "request_id")
+            .repartition(*[F.col(c) for c in grp + ["_b"]])
+            .sortWithinPartitions(*grp, "_b", "ms", "request_id")
+            .mapInPandas(_bucket_summaries(grp), schema))
+
 
-    ``e_in`` is the expiry in force before the first request.  Returns
-    ``(hit, expires_ms)`` arrays; used by the streaming replay.
+def chain_entries(summaries: DataFrame, grp: list[str]) -> DataFrame:
+    """Pass 2: the expiry entering each bucket, chained per group in bucket order."""
+    schema = T.StructType([summaries.schema[c] for c in grp]
+                          + [T.StructField("_b", T.LongType()), T.StructField("_e_in", T.LongType())])
+    return (summaries.repartition(*[F.col(c) for c in grp])
+            .sortWithinPartitions(*grp, "_b", "_run_ms")
+            .mapInPandas(_chain_entries(grp), schema))
+
+
+def replay_from_entries(ev: DataFrame, entries: DataFrame, grp: list[str], carried: list[str],
+                        bucket_ms: int) -> DataFrame:
+    """Pass 3: flags of every bucket of ``ev`` from its entering expiry in ``entries``.
+
+    Requests and each bucket's entering expiry share one exchange: the
+    expiry travels as a marker row that sorts first in its bucket.
     """
-    n = len(ms)
-    nxt = np.searchsorted(ms, ms + ttl, side="left")
-    is_miss = np.zeros(n, dtype=bool)
-    i = 0 if e_in == _NO_EXPIRY else int(np.searchsorted(ms, e_in, side="left"))
-    while i < n:
-        is_miss[i] = True
-        i = int(nxt[i])
-    last = np.maximum.accumulate(np.where(is_miss, np.arange(n), -1))
-    expires = np.where(last >= 0, ms[np.maximum(last, 0)] + ttl, e_in).astype(np.int64)
-    return ~is_miss, expires
+    out_cols = carried + grp + ["_ttl_ms", "_width", "_b", "_e_in", "hit", "expires_ms"]
+    out_schema = T.StructType([ev.schema[c] for c in carried] + [ev.schema[c] for c in grp] + [
+        T.StructField("_ttl_ms", T.LongType()), T.StructField("_width", T.LongType()),
+        T.StructField("_b", T.LongType()), T.StructField("_e_in", T.LongType()),
+        T.StructField("hit", T.BooleanType()), T.StructField("expires_ms", T.LongType())])
+    marker_ttl = F.col("ttl_s") * F.lit(1000)
+    markers = entries.select(
+        *[F.lit(None).cast(ev.schema[c].dataType).alias(c) for c in carried],
+        *grp, marker_ttl.alias("_ttl_ms"),
+        F.greatest(F.lit(bucket_ms).cast("long"), marker_ttl).alias("_width"),
+        "_b", "_e_in", F.lit(0).alias("_kind"))
+    reqs = ev.select(*carried, *grp, "_ttl_ms", "_width", "_b",
+                     F.lit(None).cast("long").alias("_e_in"), F.lit(1).alias("_kind"))
+    flagged = (reqs.unionByName(markers)
+               .repartition(*[F.col(c) for c in grp + ["_b"]])
+               .sortWithinPartitions(*grp, "_b", "_kind", "ms", "request_id")
+               .mapInPandas(_replay_buckets(grp, out_cols), out_schema))
+    return flagged.drop("_ttl_ms", "_width", "_b", "_e_in")
 
 
 def flag_repeats(requests: DataFrame, ttl_s: int | list[int] = DEFAULT_TTL_S,
@@ -361,50 +401,10 @@ def flag_repeats(requests: DataFrame, ttl_s: int | list[int] = DEFAULT_TTL_S,
     internal = {"_ttl_ms", "_width", "_b", "_e0", "_e_in"}
     base_cols = [c for c in requests.columns if c not in internal]
     grp = list(group_cols) + ["ttl_s"]
-    ev = requests.withColumn("ttl_s", F.explode(F.array(*[F.lit(t).cast("long") for t in ttls])))
-    ev = ev.withColumn("_ttl_ms", F.col("ttl_s") * F.lit(1000))
-    width = F.greatest(F.lit(bucket_ms).cast("long"), F.col("_ttl_ms"))
-    ev = (ev.withColumn("_width", width)
-          .withColumn("_b", F.floor(F.col("ms") / F.col("_width")).cast("long"))
-          .withColumn("_e0", F.col(initial_expiry).cast("long") if initial_expiry
-                      else F.lit(None).cast("long")))
-    longs = [T.StructField(c, T.LongType()) for c in ("_ttl_ms", "_width", "_b", "_e0")]
-    key_fields = [ev.schema[c] for c in grp]
-
-    order = [*grp, "_b", "ms", "request_id"]
-    summary_schema = T.StructType(key_fields + longs + [T.StructField("_run_ms", T.LongType()),
-                                                         T.StructField("_exit", T.LongType())])
-    summaries = (ev.select(*grp, "_ttl_ms", "_width", "_b", "_e0", "ms", "request_id")
-                 .repartition(*[F.col(c) for c in grp + ["_b"]]).sortWithinPartitions(*order)
-                 .mapInPandas(_bucket_summaries(grp), summary_schema))
-
-    entry_schema = T.StructType(key_fields + [T.StructField("_b", T.LongType()),
-                                              T.StructField("_e_in", T.LongType())])
-    entries = (summaries.repartition(*[F.col(c) for c in grp])
-               .sortWithinPartitions(*grp, "_b", "_run_ms")
-               .mapInPandas(_chain_entries(grp), entry_schema))
-
+    ev = _with_buckets(requests, ttls, bucket_ms, initial_expiry)
+    entries = chain_entries(bucket_summaries(ev, grp), grp)
     carried = [c for c in base_cols if c not in grp]
-    out_cols = carried + grp + ["_ttl_ms", "_width", "_b", "_e_in", "hit", "expires_ms"]
-    out_schema = T.StructType([ev.schema[c] for c in carried] + key_fields + [
-        T.StructField("_ttl_ms", T.LongType()), T.StructField("_width", T.LongType()),
-        T.StructField("_b", T.LongType()), T.StructField("_e_in", T.LongType()),
-        T.StructField("hit", T.BooleanType()), T.StructField("expires_ms", T.LongType())])
-    # Requests and each bucket's entering expiry share one exchange: the
-    # expiry travels as a marker row that sorts first in its bucket.
-    marker_ttl = F.col("ttl_s") * F.lit(1000)
-    markers = entries.select(
-        *[F.lit(None).cast(ev.schema[c].dataType).alias(c) for c in carried],
-        *grp, marker_ttl.alias("_ttl_ms"),
-        F.greatest(F.lit(bucket_ms).cast("long"), marker_ttl).alias("_width"),
-        "_b", "_e_in", F.lit(0).alias("_kind"))
-    reqs = ev.select(*carried, *grp, "_ttl_ms", "_width", "_b",
-                     F.lit(None).cast("long").alias("_e_in"), F.lit(1).alias("_kind"))
-    flagged = (reqs.unionByName(markers)
-               .repartition(*[F.col(c) for c in grp + ["_b"]])
-               .sortWithinPartitions(*grp, "_b", "_kind", "ms", "request_id")
-               .mapInPandas(_replay_buckets(grp, out_cols), out_schema))
-    result = flagged.drop("_ttl_ms", "_width", "_b", "_e_in")
+    result = replay_from_entries(ev, entries, grp, carried, bucket_ms)
     if isinstance(ttl_s, int):
         result = result.drop("ttl_s")
     return result

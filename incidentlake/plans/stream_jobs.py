@@ -8,7 +8,6 @@ DataFrame is the job's output table after the stream has caught up.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from incidentlake.config import RunFolder
 from incidentlake.schemas import (
@@ -43,43 +42,11 @@ def ship_logs_daily(spark: SparkSession, root: str) -> DataFrame:
         "index", "path", "line_no", "ts", "container_id", "message", "name", "image", "host")
 
 
-class FlagSink:
-    """foreachBatch sink for streaming flags: upserted flags and running totals."""
-
-    def __init__(self, spark: SparkSession, run: RunFolder):
-        self.spark = spark
-        self.flags = KeyedTable(spark, run("flags"), ["request_id"])
-        self.totals_path = run("totals")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        try:
-            self.flags.upsert(rows.drop("d_requests", "d_misses"), version=batch_id)
-            if batch_id > 0 and batch_id % tables.COMPACT_EVERY == 0:
-                self.flags.compact(batch_id)
-            (rows.agg(F.coalesce(F.sum("d_requests"), F.lit(0)).alias("requests"),
-                      F.coalesce(F.sum("d_misses"), F.lit(0)).alias("misses"))
-             .withColumn("batch_id", F.lit(batch_id))
-             .write.mode("overwrite").parquet(f"{self.totals_path}/batch={batch_id}"))
-        finally:
-            rows.unpersist()
-
-    def running_rate(self) -> DataFrame:
-        totals = self.spark.read.parquet(self.totals_path)
-        agg = totals.agg(F.sum("requests").cast("long").alias("requests"),
-                         F.sum("misses").cast("long").alias("misses"))
-        return agg.select(
-            F.coalesce("requests", F.lit(0)).alias("requests"),
-            F.coalesce("misses", F.lit(0)).alias("misses"),
-            F.try_divide((F.col("requests") - F.col("misses")).cast("double") * F.lit(100.0),
-                         F.col("requests")).alias("hit_rate"))
-
-
 def flag_stream(spark: SparkSession, lookups_stream: DataFrame, run: RunFolder,
-                ttl_s: int = 60, allowed_lateness_ms: int = 35 * 86_400_000) -> FlagSink:
-    sink = FlagSink(spark, run)
-    updates = stream_cache.flag_updates(lookups_stream, ttl_s, allowed_lateness_ms)
-    run_available(updates.writeStream.outputMode("update").foreachBatch(sink), run("checkpoint"))
+                ttl_s: int = 60) -> stream_cache.RepeatFlagSink:
+    """Drain a lookup stream into incrementally maintained repeat flags."""
+    sink = stream_cache.RepeatFlagSink(spark, run("flags"), ttl_s)
+    run_available(stream_cache.flag_writer(lookups_stream, sink), run("checkpoint"))
     return sink
 
 
@@ -87,7 +54,7 @@ def stream_flag_repeats(spark: SparkSession, root: str) -> DataFrame:
     """60-second repeat flags kept current while the lookup log streams in."""
     run = RunFolder(spark, "stream_flag_repeats")
     sink = flag_stream(spark, stream_table(spark, root, "lookups", LOOKUPS_SCHEMA), run)
-    return sink.flags.read().select("request_id", "key", "ms", "hit", "expires_ms")
+    return sink.flags()
 
 
 def stream_cache_hit_rate(spark: SparkSession, root: str) -> DataFrame:

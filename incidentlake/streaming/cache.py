@@ -1,98 +1,194 @@
-"""Streaming fill-on-miss flags with per-key state.
-
-Each key's state holds its recent requests in (ms, request_id) order with
-their current flags, plus the expiry in force before the oldest one kept.
-A micro-batch merges the key's new requests, replays the kept window, and
-emits every request whose flags are new or changed, so a late request
-re-flags the requests after it.  Emitted rows are upserted by request_id,
-which makes the final table equal to the batch replay.
-
-State is trimmed to ``allowed_lateness_ms`` behind the newest request of the
-key: requests older than that are final, and folding them into the carried
-expiry cannot change any result as long as no request arrives later than
-that.  Keys go idle-expired through an event-time timeout once the
-watermark passes their last request plus lateness and lifetime.
+"""Streaming fill-on-miss flags, maintained incrementally per time bucket.
+
+A hit depends on the last miss of its key, so a request arriving late can
+change the flags of every later request of that key.  Holding each key's
+requests in streaming state would put a hot key (one key may carry a large
+share of all lookups) into a single task.  Instead, each micro-batch keeps
+four tables up to date, all partitioned by time bucket:
+
+* ``events``: every request, appended once per micro-batch;
+* ``summaries``: per (key, bucket), how the bucket maps the expiry entering
+  it to the expiry leaving it (recomputed only for buckets that got new
+  requests);
+* ``entries``: per (key, bucket), the expiry entering the bucket, chained
+  from the summaries of the keys the micro-batch touched;
+* ``flags``: per (key, bucket), the flags of its requests, recomputed only
+  for buckets that got new requests or whose entering expiry changed.
+
+Each table version is written under the micro-batch id, and reads take the
+latest version per (key, bucket) strictly before the current id, so a
+replayed micro-batch recomputes and overwrites exactly its own version.
+Late requests need no lateness bound: they land in their own bucket and
+re-chain the key from there.  The hit-rate totals are kept as per-batch
+deltas of requests and misses.
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.utils import AnalysisException
+
+from incidentlake.operators.cache import (
+    DEFAULT_BUCKET_MS, bucket_summaries, chain_entries, replay_from_entries,
+)
+
+_VERSION = "_v"
+_DAY = "_day"
+_GROUP = ["key", "ttl_s"]
+_MS_PER_DAY = 86_400_000
+
+
+def _write_version(df: DataFrame, path: str, version: int, width: int) -> None:
+    """Write rows as ``version``, one folder per UTC day of their bucket."""
+    day = F.floor(F.col("_b") * F.lit(width) / F.lit(_MS_PER_DAY)).cast("long")
+    (df.withColumn(_DAY, day).withColumn(_VERSION, F.lit(version).cast("long"))
+     .repartition(_DAY)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(_DAY, _VERSION).parquet(path))
+
+
+class RepeatFlagSink:
+    """``foreachBatch`` sink keeping repeat flags and hit-rate totals current."""
+
+    def __init__(self, spark: SparkSession, folder: str, ttl_s: int = 60,
+                 bucket_ms: int = DEFAULT_BUCKET_MS):
+        self.spark = spark
+        self.ttl_s = ttl_s
+        self.bucket_ms = bucket_ms
+        self.width = max(bucket_ms, ttl_s * 1000)
+        folder = folder.rstrip("/")
+        self.events_path = f"{folder}/events"
+        self.summaries_path = f"{folder}/summaries"
+        self.entries_path = f"{folder}/entries"
+        self.flags_path = f"{folder}/flags"
+        self.totals_path = f"{folder}/totals"
 
-from incidentlake.operators.cache import replay_sorted
+    # -- table access --------------------------------------------------------
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    def _days(self, buckets: list[int]) -> list[int]:
+        return sorted({b * self.width // _MS_PER_DAY for b in buckets})
 
-_NO_EXPIRY = np.iinfo(np.int64).min
+    def _table(self, path: str, buckets: list[int] | None = None) -> DataFrame | None:
+        """All versions of a table, pruned to the days of ``buckets`` if given."""
+        try:
+            rows = self.spark.read.parquet(path)
+        except AnalysisException:
+            return None
+        if buckets is not None:
+            rows = rows.filter(F.col(_DAY).isin(self._days(buckets)) & F.col("_b").isin(buckets))
+        return (rows.withColumn(_VERSION, F.col(_VERSION).cast("long")).drop(_DAY))
 
-FLAG_SCHEMA = ("request_id long, key string, ms long, hit boolean, expires_ms long, "
-               "d_requests long, d_misses long")
-STATE_SCHEMA = "anchor long, ms binary, rid binary, hit binary, exp binary"
+    def _current(self, path: str, before: int | None = None, upto: int | None = None,
+                 buckets: list[int] | None = None) -> DataFrame | None:
+        """Rows of the latest version per (key, bucket) within the bounds."""
+        rows = self._table(path, buckets)
+        if rows is None:
+            return None
+        if before is not None:
+            rows = rows.filter(F.col(_VERSION) < F.lit(before))
+        if upto is not None:
+            rows = rows.filter(F.col(_VERSION) <= F.lit(upto))
+        latest = F.max(_VERSION).over(Window.partitionBy("key", "_b"))
+        return rows.withColumn("_latest", latest).filter(F.col(_VERSION) == F.col("_latest")).drop("_latest")
 
+    def _events(self, buckets: list[int], upto: int) -> DataFrame:
+        rows = self._table(self.events_path, buckets)
+        return rows.filter(F.col(_VERSION) <= F.lit(upto)).drop(_VERSION)
 
-def _flag_updates(ttl_ms: int, allowed_lateness_ms: int):
-    def step(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            anchor, b_ms, b_rid, b_hit, b_exp = state.get
-            old_ms = np.frombuffer(b_ms, dtype=np.int64)
-            old_rid = np.frombuffer(b_rid, dtype=np.int64)
-            old_hit = np.frombuffer(b_hit, dtype=np.bool_)
-            old_exp = np.frombuffer(b_exp, dtype=np.int64)
+    def _replay_columns(self, df: DataFrame) -> DataFrame:
+        ttl_ms = self.ttl_s * 1000
+        return (df.withColumn("ttl_s", F.lit(self.ttl_s).cast("long"))
+                .withColumn("_ttl_ms", F.lit(ttl_ms).cast("long"))
+                .withColumn("_width", F.lit(self.width).cast("long"))
+                .withColumn("_e0", F.lit(None).cast("long")))
+
+    # -- one micro-batch -----------------------------------------------------
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        new = (batch.select("request_id", "key", "ms")
+               .withColumn("_b", F.floor(F.col("ms") / F.lit(self.width)).cast("long"))).persist()
+        try:
+            requests = new.count()
+            if requests:
+                self._process(new, requests, batch_id)
+        finally:
+            new.unpersist()
+
+    def _process(self, new: DataFrame, requests: int, batch_id: int) -> None:
+        _write_version(new, self.events_path, batch_id, self.width)
+        touched = new.select("key", "_b").distinct().persist()
+        # Bucket numbers touched by one micro-batch: a short list used for
+        # partition pruning.
+        touched_buckets = [r[0] for r in touched.select("_b").distinct().collect()]
+
+        # 1. Summaries of the touched buckets, from all their requests so far.
+        ev = self._replay_columns(self._events(touched_buckets, batch_id)
+                                  .join(touched, ["key", "_b"], "left_semi"))
+        summaries = bucket_summaries(ev, _GROUP).select("key", "_b", "_run_ms", "_exit")
+        _write_version(summaries, self.summaries_path, batch_id, self.width)
+
+        # 2. Re-chain the touched keys over their compact summaries.
+        keys = touched.select("key").distinct()
+        all_summaries = self._current(self.summaries_path, upto=batch_id).join(keys, "key", "left_semi")
+        entries = chain_entries(self._replay_columns(all_summaries.drop(_VERSION)), _GROUP)
+        entries = entries.select("key", "_b", "_e_in").persist()
+        old_entries = self._current(self.entries_path, before=batch_id)
+        if old_entries is None:
+            changed = entries
         else:
-            anchor = _NO_EXPIRY
-            old_ms = old_rid = old_exp = np.zeros(0, dtype=np.int64)
-            old_hit = np.zeros(0, dtype=np.bool_)
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        new = pd.concat(frames, ignore_index=True)
-        n_old = len(old_ms)
-        ms = np.concatenate([old_ms, new["ms"].to_numpy(np.int64)])
-        rid = np.concatenate([old_rid, new["request_id"].to_numpy(np.int64)])
-        order = np.lexsort((rid, ms))
-        ms, rid = ms[order], rid[order]
-        was_old = order < n_old
-        prev_hit = np.zeros(len(ms), dtype=np.bool_)
-        prev_exp = np.zeros(len(ms), dtype=np.int64)
-        prev_hit[was_old] = old_hit[order[was_old]]
-        prev_exp[was_old] = old_exp[order[was_old]]
-        hit, exp = replay_sorted(ms, ttl_ms, int(anchor))
-        changed = ~was_old | (hit != prev_hit) | (exp != prev_exp)
-        out = pd.DataFrame({
-            "request_id": rid[changed], "key": key[0], "ms": ms[changed],
-            "hit": hit[changed], "expires_ms": exp[changed],
-            "d_requests": (~was_old[changed]).astype(np.int64),
-            "d_misses": ((~hit[changed]).astype(np.int64)
-                         - np.where(was_old[changed], (~prev_hit[changed]).astype(np.int64), 0)),
-        })
-        # Requests older than the lateness bound are final: fold them into
-        # the carried expiry and keep only the recent window.
-        cut = int(ms.max()) - allowed_lateness_ms
-        keep_from = int(np.searchsorted(ms, cut, side="left"))
-        if keep_from > 0:
-            anchor = int(exp[keep_from - 1])
-        state.update((int(anchor), ms[keep_from:].tobytes(), rid[keep_from:].tobytes(),
-                      hit[keep_from:].tobytes(), exp[keep_from:].tobytes()))
-        state.setTimeoutTimestamp(int(ms.max()) + allowed_lateness_ms + ttl_ms)
-        yield out
-
-    return step
-
-
-def flag_updates(lookups_stream: DataFrame, ttl_s: int = 60,
-                 allowed_lateness_ms: int = 35 * 86_400_000) -> DataFrame:
-    """Stream of flag rows (new or changed) with request and miss deltas."""
-    timed = lookups_stream.withColumn("_event_time", F.timestamp_millis("ms"))
-    timed = timed.withWatermark("_event_time", f"{allowed_lateness_ms} milliseconds")
-    return (timed.groupBy("key").applyInPandasWithState(
-        _flag_updates(ttl_s * 1000, allowed_lateness_ms), FLAG_SCHEMA, STATE_SCHEMA,
-        "Update", GroupStateTimeout.EventTimeTimeout))
+            old = old_entries.join(keys, "key", "left_semi").select("key", "_b", F.col("_e_in").alias("_old"))
+            changed = (entries.join(old, ["key", "_b"], "left")
+                       .filter(F.col("_old").isNull() | (F.col("_old") != F.col("_e_in")))
+                       .drop("_old"))
+        _write_version(changed, self.entries_path, batch_id, self.width)
+
+        # 3. Re-flag buckets with new requests or a changed entering expiry.
+        reflag = touched.unionByName(changed.select("key", "_b")).distinct().persist()
+        reflag_buckets = [r[0] for r in reflag.select("_b").distinct().collect()]
+        ev = self._replay_columns(self._events(reflag_buckets, batch_id)
+                                  .join(reflag, ["key", "_b"], "left_semi"))
+        marks = self._replay_columns(entries.join(reflag, ["key", "_b"], "left_semi"))
+        flags = (replay_from_entries(ev, marks, _GROUP, ["request_id", "ms"], self.bucket_ms)
+                 .withColumn("_b", F.floor(F.col("ms") / F.lit(self.width)).cast("long"))
+                 .select("request_id", "key", "ms", "hit", "expires_ms", "_b")).persist()
+        # Misses added by this batch: new flags minus the flags they replace.
+        delta = flags.select(F.when(~F.col("hit"), 1).otherwise(0).alias("d"))
+        old_flags = self._current(self.flags_path, before=batch_id, buckets=reflag_buckets)
+        if old_flags is not None:
+            replaced = old_flags.join(reflag, ["key", "_b"], "left_semi")
+            delta = delta.unionByName(replaced.select(F.when(~F.col("hit"), -1).otherwise(0).alias("d")))
+        misses = delta.agg(F.coalesce(F.sum("d"), F.lit(0))).first()[0]
+        _write_version(flags, self.flags_path, batch_id, self.width)
+        (self.spark.createDataFrame([(batch_id, requests, int(misses))],
+                                    "batch_id long, requests long, misses long")
+         .write.mode("overwrite").parquet(f"{self.totals_path}/batch={batch_id}"))
+        for df in (flags, reflag, entries, touched):
+            df.unpersist()
+
+    # -- results -------------------------------------------------------------
+
+    def flags(self) -> DataFrame:
+        """Current flags: request_id, key, ms, hit, expires_ms."""
+        current = self._current(self.flags_path)
+        if current is None:
+            return self.spark.createDataFrame(
+                [], "request_id long, key string, ms long, hit boolean, expires_ms long")
+        return current.select("request_id", "key", "ms", "hit", "expires_ms")
+
+    def running_rate(self) -> DataFrame:
+        """requests, misses and hit_rate over everything processed so far."""
+        try:
+            totals = self.spark.read.parquet(self.totals_path)
+        except AnalysisException:
+            totals = self.spark.createDataFrame([], "batch_id long, requests long, misses long")
+        agg = totals.agg(F.coalesce(F.sum("requests"), F.lit(0)).cast("long").alias("requests"),
+                         F.coalesce(F.sum("misses"), F.lit(0)).cast("long").alias("misses"))
+        return agg.withColumn("hit_rate", F.try_divide(
+            (F.col("requests") - F.col("misses")).cast("double") * F.lit(100.0), F.col("requests")))
+
+
+def flag_writer(lookups_stream: DataFrame, sink: RepeatFlagSink):
+    """The streaming writer feeding each micro-batch of lookups to ``sink``."""
+    return (lookups_stream.select("request_id", "key", "ms").writeStream
+            .outputMode("append").foreachBatch(sink))

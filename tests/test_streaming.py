@@ -56,7 +56,7 @@ def test_flags_survive_restart_and_late_rows(spark, data_root, scratch):
     sink = drain()
     batch = cache.flag_repeats(spark.read.parquet(f"{root}/lookups.parquet"), 60)
     cols = ["request_id", "key", "ms", "hit", "expires_ms"]
-    assert rows_of(sink.flags.read().select(*cols).collect()) == rows_of(batch.select(*cols).collect())
+    assert rows_of(sink.flags().select(*cols).collect()) == rows_of(batch.select(*cols).collect())
     rate = sink.running_rate().first()
     expected = cache.overall_hit_rate(batch).first()
     assert (rate.requests, rate.misses) == (expected.requests, expected.misses)
@@ -77,7 +77,7 @@ def test_late_request_reflags_later_ones(spark, scratch):
     stream_jobs.flag_stream(spark, stream_files(spark, first, "*.parquet", LOOKUPS_SCHEMA), run)
     put("b.parquet", [(4, t0 + 70_000)])
     sink = stream_jobs.flag_stream(spark, stream_files(spark, first, "*.parquet", LOOKUPS_SCHEMA), run)
-    got = {r.request_id: (r.hit, r.expires_ms - t0) for r in sink.flags.read().collect()}
+    got = {r.request_id: (r.hit, r.expires_ms - t0) for r in sink.flags().collect()}
     assert got == {1: (False, 60_000), 4: (False, 130_000), 2: (True, 130_000), 3: (False, 210_000)}
 
 
