@@ -193,3 +193,26 @@ def test_compaction_keeps_content(spark, scratch):
     assert table.latest_base() == 1
     assert sorted(map(tuple, table.read().collect())) == [("1", "e"), ("2", "c"), ("3", "d")]
     assert table.versions() == [0, 1, 2]
+
+
+def test_ingest_gate_and_empty_batch(spark, scratch):
+    import os
+
+    from incidentlake.plans.feed_jobs import INGESTED_SCHEMA, ingest_polls
+    from incidentlake.sources.document_store import DocumentStore
+
+    body = json.dumps({"alerts": [{"uuid": "a", "comments": [1]}, {"uuid": "b"}]})
+    polls = _polls(spark, [(1, 0, "https://x/georss", 200, body), (2, 0, "https://x/georss", 500, body)])
+    store = DocumentStore(spark, f"{scratch}/store", INGESTED_SCHEMA)
+    rows = ingest_polls(polls, store, quota=10, minimum=5)
+    docs = store.read().orderBy("_seq").collect()
+    assert [(r.poll_id, r.pos, json.loads(r.doc)) for r in docs] == [(1, 0, {"uuid": "a"}), (1, 1, {"uuid": "b"})]
+    assert len({r._id for r in docs}) == 2 and all(len(r._id) == 24 for r in docs)
+    assert rows is not None
+    # A store already holding the minimum skips the run.
+    assert ingest_polls(polls, store, quota=10, minimum=2) is None
+    assert store.count() == 2
+    # No usable poll: nothing is written.
+    empty_store = DocumentStore(spark, f"{scratch}/empty", INGESTED_SCHEMA)
+    ingest_polls(polls.filter("status = 500"), empty_store, quota=10, minimum=5)
+    assert not os.path.exists(f"{scratch}/empty")
