@@ -1,7 +1,10 @@
 """Page extraction on made-up pages, checked against a direct count."""
 
+import html
 import re
 
+import pytest
+
 from incidentlake.operators import pages
 
 # Made-up page: a label with an entity, icons including a decoy class, a span
@@ -46,12 +49,15 @@ def test_icons_label_and_popups(spark):
     assert popups == [(1, 0, "Jam", "Av. Uno, Centro", "lento", "drv_1", "hace 3 minutos")]
 
 
-def test_icon_counts_agree_with_a_direct_scan(spark, data_root):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_icon_counts_agree_with_a_direct_scan(spark, data_root, folder):
     import os
 
     import duckdb
 
-    root = os.path.join(data_root, "sf0.01")
+    root = os.path.join(data_root, folder)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {folder} tables")
     rows = duckdb.connect().execute(
         f"SELECT page_id, html FROM read_parquet('{root}/map_pages.parquet')").fetchall()
     expected = {}
@@ -63,3 +69,54 @@ def test_icon_counts_agree_with_a_direct_scan(spark, data_root):
     df = _pages(spark, [(pid, "u", None, html) for pid, html in rows])
     got = dict((r.page_id, r.icons) for r in pages.count_alert_icons(df).collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_labels_agree_with_a_direct_scan(spark, data_root, folder):
+    import os
+
+    import duckdb
+
+    root = os.path.join(data_root, folder)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {folder} tables")
+    rows = duckdb.connect().execute(
+        f"SELECT page_id, html FROM read_parquet('{root}/map_pages.parquet')").fetchall()
+    expected = {}
+    for page_id, text in rows:
+        # The label element holds plain text in these pages.
+        m = re.search(r'<(\w+)[^>]*class="[^"]*\bwm-rgeocoding\b[^"]*"[^>]*>([^<]*)</\1>', text)
+        if m:
+            expected[page_id] = html.unescape(m.group(2)).strip()
+    df = _pages(spark, [(pid, "u", None, text) for pid, text in rows])
+    got = {r.page_id: r.label for r in pages.geocoding_labels(df).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_popups_agree_with_a_direct_scan(spark, data_root, folder):
+    import os
+
+    import duckdb
+
+    root = os.path.join(data_root, folder)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {folder} tables")
+    rows = duckdb.connect().execute(
+        f"SELECT page_id, html FROM read_parquet('{root}/map_pages.parquet')").fetchall()
+    names = [("title", "title"), ("address", "address"), ("description", "description"),
+             ("reporter", "reporter-name"), ("time", "time")]
+    expected = set()
+    for page_id, text in rows:
+        # Popups in these pages are flat: each field is a closed div with text only.
+        parts = re.split(r'<div class="wm-alert-details">', text)[1:]
+        for i, part in enumerate(parts):
+            found = {}
+            for out, cls in names:
+                m = re.search(rf'<div class="wm-alert-details__{cls}">([^<]*)</div>', part)
+                if m:
+                    found[out] = html.unescape(m.group(1)).strip()
+            if len(found) == len(names):
+                expected.add((page_id, i, *[found[o] for o, _ in names]))
+    df = _pages(spark, [(pid, "u", None, text) for pid, text in rows])
+    assert {tuple(r) for r in pages.page_alerts(df).collect()} == expected
