@@ -177,11 +177,16 @@ def verify_load(spark: SparkSession, root: str) -> DataFrame:
     source = _raw(spark, root)
     write_csv_with_header(source, run("copy_csv"))
     copy = read_raw_csv(spark, run("copy_csv"), header=True)
-    a = content_fingerprint(source, RAW_FIELDS).select(
-        F.col("rows").alias("source_rows"), F.col("bytes").alias("source_bytes"))
-    b = content_fingerprint(copy, RAW_FIELDS).select(
-        F.col("rows").alias("copy_rows"), F.col("bytes").alias("copy_bytes"))
-    both = a.join(b, how="cross")
+    sides = (source.withColumn("_side", F.lit("source"))
+             .unionByName(copy.withColumn("_side", F.lit("copy"))))
+    per_side = content_fingerprint(sides, RAW_FIELDS, by="_side")
+    rows = {side: F.max(F.when(F.col("_side") == F.lit(side), F.col("rows"))) for side in ("source", "copy")}
+    size = {side: F.max(F.when(F.col("_side") == F.lit(side), F.col("bytes"))) for side in ("source", "copy")}
+    both = per_side.agg(
+        F.coalesce(rows["source"], F.lit(0)).alias("source_rows"),
+        F.coalesce(rows["copy"], F.lit(0)).alias("copy_rows"),
+        F.coalesce(size["source"], F.lit(0)).alias("source_bytes"),
+        F.coalesce(size["copy"], F.lit(0)).alias("copy_bytes"))
     return both.select(
         "source_rows", "copy_rows", "source_bytes", "copy_bytes",
         ((F.col("source_rows") == F.col("copy_rows"))
