@@ -28,7 +28,7 @@ def sample_with_replacement(docs: DataFrame, n: int, seed: int,
     total = numbered.count()
     rest = [c for c in docs.columns if c not in (key, *order)]
     if total == 0:
-        return docs.select(F.lit(None).cast("long").alias("draw"), key, *rest).limit(0)
+        return docs.select(F.lit(None).cast("long").alias("draw"), key, *rest).filter(F.lit(False))
     draws = spark.range(n).select(
         F.col("id").alias("draw"),
         F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(total)).alias("_ordinal"))

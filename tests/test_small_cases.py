@@ -96,6 +96,7 @@ def test_quota_admits_whole_polls(spark):
 
 
 def test_feed_alerts_drop_comments_and_skip_bad_bodies(spark):
+    # Made-up responses, including deliberately broken bodies.
     polls = _polls(spark, [
         (1, 0, "https://feed.example.test/georss", 200, '{"alerts":[{"uuid":"a","comments":[]}]}'),
         (2, 0, "https://feed.example.test/georss", 200, "{}"),
@@ -118,6 +119,7 @@ def _docs(spark, docs):
 
 
 def test_discover_and_flatten(spark):
+    # Made-up documents; the last two are deliberately not JSON objects.
     docs = _docs(spark, ['{"_id":"1","a":1}', '{"_id":"2","b":{"x":1},"c":null}', "[1]", "{bad"])
     fields = sorted(r.field for r in documents.discover_fields(docs).collect())
     assert fields == ["a", "b", "c"]

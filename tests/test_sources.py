@@ -10,6 +10,7 @@ from incidentlake.sources.delimited import (
 
 def test_positional_read_pads_short_rows_and_splits_on_every_comma(spark, scratch):
     path = os.path.join(scratch, "raw.csv")
+    # Made-up export lines: one short row, one with a quoted comma.
     with open(path, "w", encoding="utf-8") as f:
         f.write("a1,jam,Santiago\n")
         f.write('a2,"hazard, big",Ñuñoa,Alameda\n')
@@ -42,6 +43,7 @@ def test_json_lines_dump(spark, scratch):
     from incidentlake.sources.documents import read_json_lines
 
     path = os.path.join(scratch, "dump.jsonl")
+    # A made-up dump with a blank line between documents.
     with open(path, "w", encoding="utf-8") as f:
         f.write('{"_id": {"$oid": "abc"}, "uuid": "a", "x": null}\n\n{"uuid": "b"}\n')
     rows = read_json_lines(spark, path).orderBy("_seq").collect()
