@@ -124,3 +124,74 @@ def test_cleaning_and_reports_equal_python(spark, rows):
     assert sum(days.values()) == sum(1 for rec in expected if rec[4] is not None)
     if any(rec[4] is None for rec in expected):
         assert days[None] == 0
+
+
+@SETTINGS
+@given(values=st.lists(st.tuples(st.integers(0, 50), st.integers(0, 9)), min_size=0, max_size=60),
+       parts=st.sampled_from([1, 3, 7]))
+def test_global_ordinal_and_running_total(spark, values, parts):
+    from incidentlake.operators.ordering import global_ordinal, running_total_before
+
+    rows = [(i, k, v) for i, (k, v) in enumerate(values)]
+    df = spark.createDataFrame(rows, "id long, k long, v long")
+    numbered = global_ordinal(df, ["k", "id"], name="ordinal", num_partitions=parts).collect()
+    order = sorted(rows, key=lambda r: (r[1], r[0]))
+    assert sorted((r.id, r.ordinal) for r in numbered) == sorted((r[0], i) for i, r in enumerate(order))
+    totals = {r.id: r.total_before for r in running_total_before(df, ["k", "id"], "v", num_partitions=parts).collect()}
+    running, expected = 0, {}
+    for r in order:
+        expected[r[0]] = running
+        running += r[2]
+    assert totals == expected
+
+
+def test_offset_beyond_the_heap_limit_uses_ordinals(spark, monkeypatch):
+    from incidentlake.operators import ordering
+
+    monkeypatch.setattr(ordering, "_HEAP_LIMIT", 5)
+    df = spark.createDataFrame([(f"id{i}", 100 - i, "d") for i in range(40)], "_id string, _seq long, doc string")
+    got = [r._seq for r in ordering.rows_at_offset(df, "_seq", 10, 3).collect()]
+    assert sorted(got) == [71, 72, 73]
+    assert ordering.rows_at_offset(df, "_seq", 40, 1).count() == 0
+
+
+def replay_fallback(reads, writes, fallback, fill_ms=60_000, default_ttl_s=60):
+    """Direct simulation: per key, events in (time, writes first, seq / request id)."""
+    fb = {}
+    for seq, key, source in sorted(fallback):
+        if key is not None and key not in fb:
+            fb[key] = source
+    events = [(t, 0, seq, key, value, ttl) for seq, key, value, t, ttl in writes]
+    events += [(t, 1, rid, key, None, None) for rid, key, t in reads]
+    state, out = {}, {}
+    for t, kind, tie, key, value, ttl in sorted(events, key=lambda e: (e[3], e[0], e[1], e[2])):
+        life = default_ttl_s if ttl is None else ttl
+        if kind == 0:
+            if value is not None and life > 0:
+                state[key] = (t + life * 1000, value)
+            continue
+        expiry, current = state.get(key, (None, None))
+        if expiry is not None and t < expiry:
+            out[tie] = ("hit", current)
+        elif key in fb:
+            out[tie] = ("fallback", fb[key])
+            state[key] = (t + fill_ms, fb[key])
+        else:
+            out[tie] = ("not_found", None)
+    return out
+
+
+@SETTINGS
+@given(reads=st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 200_000)), max_size=40),
+       writes=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.sampled_from(["x", "y", None]),
+                                 st.integers(0, 200_000), st.sampled_from([None, 0, 5, 90])), max_size=15),
+       fallback=st.lists(st.tuples(st.sampled_from(["a", "c", None]), st.sampled_from(["f1", "f2"])), max_size=4))
+def test_replay_with_fallback_equals_simulation(spark, reads, writes, fallback):
+    r = [(i, k, t) for i, (k, t) in enumerate(reads)]
+    w = [(i, k, v, t, ttl) for i, (k, v, t, ttl) in enumerate(writes)]
+    f = [(i, k, s) for i, (k, s) in enumerate(fallback)]
+    rdf = spark.createDataFrame(r, "request_id long, key string, ms long")
+    wdf = spark.createDataFrame(w, "seq long, key string, value string, written_ms long, ttl_s long")
+    fdf = spark.createDataFrame(f, "seq long, id string, source string")
+    got = {row.request_id: (row.outcome, row.value) for row in cache.replay_with_fallback(rdf, wdf, fdf).collect()}
+    assert got == replay_fallback(r, w, f)
