@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from incidentlake.config import RunFolder
-from incidentlake.operators import cleaning, documents, geo
+from incidentlake.operators import cleaning, documents, geo, publish
 from incidentlake.operators.ordering import first_rows, rows_at_offset
 from incidentlake.operators.sampling import sample_with_replacement
 from incidentlake.plans.alert_reports import build_reports
@@ -147,9 +146,7 @@ def publish_raw_alerts(spark: SparkSession, root: str) -> DataFrame:
     """
     run = RunFolder(spark, "publish_raw_alerts")
     index = KeyedTable(spark, run("index"), ["index", "id"])
-    rows = _docs(spark, root).select(F.lit("raw_alerts").alias("index"),
-                                     F.col("_id").alias("id"), F.col("doc").alias("document"))
-    index.upsert(rows, version=0)
+    index.upsert(publish.raw_documents(_docs(spark, root)), version=0)
     return index.read()
 
 

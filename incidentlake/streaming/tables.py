@@ -40,15 +40,10 @@ def report_writer(raw_stream: DataFrame, table: KeyedTable) -> DataStreamWriter:
             .foreachBatch(_upsert_each_batch(table)))
 
 
-def _latest_per_id(batch: DataFrame) -> DataFrame:
-    latest = batch.groupBy("_id").agg(F.max_by(F.struct("_seq", "doc"), "_seq").alias("w"))
-    return raw_documents(latest.select("_id", "w._seq", "w.doc"))
-
-
 def publish_writer(docs_stream: DataFrame, index: KeyedTable) -> DataStreamWriter:
     """Upsert each micro-batch of documents into the index under their store id."""
     return (docs_stream.writeStream.outputMode("append")
-            .foreachBatch(_upsert_each_batch(index, _latest_per_id)))
+            .foreachBatch(_upsert_each_batch(index, raw_documents)))
 
 
 def current_writer(docs_stream: DataFrame, table: KeyedTable) -> DataStreamWriter:
