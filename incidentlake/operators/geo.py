@@ -33,24 +33,25 @@ def _box_columns(boxes: DataFrame) -> DataFrame:
     return boxes.select("box_id", "top", "bottom", "left", "right")
 
 
-def match_boxes(located: DataFrame, boxes: DataFrame, how: str = "inner") -> DataFrame:
+def match_boxes(located: DataFrame, boxes: DataFrame, how: str = "inner",
+                lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Join located rows with every box containing them (edges inclusive).
 
-    ``how`` may be ``inner`` (one row per containing box), ``left_semi``
-    (rows inside any box) or ``left_anti`` (rows inside none).
+    ``lat`` and ``lon`` name the coordinate columns.  ``how`` may be
+    ``inner`` (one row per containing box), ``left_semi`` (rows inside any
+    box) or ``left_anti`` (rows inside none).
     """
     boxes = _box_columns(boxes)
-    located = located.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    located = located.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull())
     if boxes.count() <= BROADCAST_BOX_LIMIT:
-        return located.join(F.broadcast(boxes), _inside(), how)
-    cell = F.floor(F.col("lat") / F.lit(GRID_DEGREES)).cast("long")
+        return located.join(F.broadcast(boxes), _inside(lat, lon), how)
+    cell = F.floor(F.col(lat) / F.lit(GRID_DEGREES)).cast("long")
     cells = boxes.withColumn("_cell", F.explode(F.sequence(
         F.floor(F.col("bottom") / F.lit(GRID_DEGREES)).cast("long"),
         F.floor(F.col("top") / F.lit(GRID_DEGREES)).cast("long"))))
     keyed = located.withColumn("_cell", cell)
-    if how == "inner":
-        return keyed.join(cells, (keyed["_cell"] == cells["_cell"]) & _inside(), "inner").drop("_cell")
-    return keyed.join(cells, (keyed["_cell"] == cells["_cell"]) & _inside(), how).drop("_cell")
+    matched = keyed.join(cells, (keyed["_cell"] == cells["_cell"]) & _inside(lat, lon), how)
+    return matched.drop("_cell")
 
 
 def alerts_in_boxes(docs: DataFrame, boxes: DataFrame) -> DataFrame:

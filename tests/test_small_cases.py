@@ -218,3 +218,16 @@ def test_ingest_gate_and_empty_batch(spark, scratch):
     empty_store = DocumentStore(spark, f"{scratch}/empty", INGESTED_SCHEMA)
     ingest_polls(polls.filter("status = 500"), empty_store, quota=10, minimum=5)
     assert not os.path.exists(f"{scratch}/empty")
+
+
+def test_grid_join_matches_broadcast_join(spark, monkeypatch):
+    boxes = spark.createDataFrame([(i, *b) for i, b in enumerate(POLLED_BOXES)],
+                                  "box_id int, top double, bottom double, left double, right double")
+    points = [(f"p{i}", -33.30 - (i % 30) * 0.01, -70.45 - (i % 40) * 0.01) for i in range(200)]
+    located = spark.createDataFrame(points, "_id string, y double, x double")
+    wide = sorted(map(tuple, geo.match_boxes(located, boxes, lat="y", lon="x").select("_id", "box_id").collect()))
+    monkeypatch.setattr(geo, "BROADCAST_BOX_LIMIT", 0)
+    grid = sorted(map(tuple, geo.match_boxes(located, boxes, lat="y", lon="x").select("_id", "box_id").collect()))
+    assert grid == wide and len(wide) > 0
+    anti = {r._id for r in geo.match_boxes(located, boxes, "left_anti", lat="y", lon="x").collect()}
+    assert anti == {p[0] for p in points} - {r[0] for r in wide}
