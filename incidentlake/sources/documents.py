@@ -26,15 +26,16 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_json_array_dump(spark: SparkSession, path: str) -> DataFrame:
     """Documents from files each holding one JSON array of objects.
 
-    Each file is parsed whole (``multiLine``), so a file is never split; use
-    JSON lines for large dumps.  Keys a document lacks are dropped from its
-    text, as are explicit nulls.
+    Each file is parsed whole into variants, so every document keeps its
+    keys, explicit nulls and value types without schema inference.  A file
+    is never split; use JSON lines for large dumps.
     """
-    rows = spark.read.option("multiLine", "true").json(path)
-    doc = F.to_json(F.struct(*[F.col(f"`{c}`") for c in rows.columns if c != "_corrupt_record"]))
-    docs = rows.select(doc.alias("doc"))
+    files = spark.read.text(path, wholetext=True)
+    elements = files.select(F.posexplode(F.from_json("value", "array<variant>")).alias("_pos", "v"))
+    own_id = F.coalesce(F.try_variant_get("v", "$._id.$oid", "string"),
+                        F.try_variant_get("v", "$._id", "string"))
+    docs = elements.select(own_id.alias("_own"), F.to_json("v").alias("doc"))
     return docs.select(
-        F.coalesce(F.get_json_object("doc", "$._id.$oid"), F.get_json_object("doc", "$._id"),
-                   F.substring(F.sha2(F.col("doc"), 256), 1, 24)).alias("_id"),
+        F.coalesce("_own", F.substring(F.sha2(F.col("doc"), 256), 1, 24)).alias("_id"),
         F.monotonically_increasing_id().alias("_seq"),
         "doc")

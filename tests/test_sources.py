@@ -82,3 +82,18 @@ def test_text_log_stream(spark, scratch):
     rows = spark.read.parquet(out).collect()
     assert sorted(r.message for r in rows) == ["2026-02-02T00:00:00Z INFO one", "2026-02-02T00:00:01Z INFO two"]
     assert all(r.path.endswith("a.log") for r in rows)
+
+
+def test_json_array_dump(spark, scratch):
+    import json
+
+    from incidentlake.sources.documents import read_json_array_dump
+
+    path = os.path.join(scratch, "dump.json")
+    # A made-up pretty-printed dump: one JSON array of alert objects.
+    with open(path, "w", encoding="utf-8") as f:
+        json.dump([{"_id": {"$oid": "a1"}, "uuid": "u1", "type": "JAM"},
+                   {"_id": "b2", "uuid": "u2", "location": {"x": -70.1, "y": -33.4}}], f, indent=2)
+    rows = {r._id: json.loads(r.doc) for r in read_json_array_dump(spark, path).collect()}
+    assert set(rows) == {"a1", "b2"}
+    assert rows["a1"]["uuid"] == "u1" and rows["b2"]["location"] == {"x": -70.1, "y": -33.4}
