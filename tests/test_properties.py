@@ -124,6 +124,13 @@ def test_cleaning_and_reports_equal_python(spark, rows):
     assert sum(days.values()) == sum(1 for rec in expected if rec[4] is not None)
     if any(rec[4] is None for rec in expected):
         assert days[None] == 0
+    table = reports.incident_reports(clean)
+    sums = {r.report: r.total for r in table.groupBy("report").agg({"total_incidents": "sum"})
+            .withColumnRenamed("sum(total_incidents)", "total").collect()}
+    for name in ("by_city", "by_type", "by_type_city", "by_street_city"):
+        assert sums.get(name, 0) == len(expected)
+    reshuffled = reports.incident_reports(cleaning.clean_alerts(raw.repartition(3)))
+    assert sorted(map(tuple, reshuffled.collect()), key=str) == sorted(map(tuple, table.collect()), key=str)
 
 
 @SETTINGS
