@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from incidentlake.config import ensure_rdd_checkpoint_dir
 from incidentlake.functions.time import ms_utc_date
 
 # The grouped pandas functions below travel to executors by value, so the
@@ -140,9 +141,11 @@ def lookup_with_fallback(reads: DataFrame, writes: DataFrame, fallback: DataFram
 
     A fallback find is returned with ``hit`` false.
     """
-    cached = lookup_with_ttl(reads, writes, default_ttl_s)
-    keyed = reads.select("request_id", "key").join(cached, "request_id")
-    found = keyed.join(first_fallback(fallback), keyed["key"] == F.col("id"), "left")
+    served = latest_write_asof(reads, usable_writes(writes, default_ttl_s))
+    hit = F.coalesce(F.col("ms") < F.col("w.expires_at"), F.lit(False))
+    cached = served.select("request_id", "key", hit.alias("hit"),
+                           F.when(hit, F.col("w.value")).alias("value"))
+    found = cached.join(first_fallback(fallback), cached["key"] == F.col("id"), "left")
     outcome = (F.when(F.col("hit"), F.lit("hit"))
                .when(F.col("source").isNotNull(), F.lit("fallback"))
                .otherwise(F.lit("not_found")))
@@ -448,6 +451,10 @@ def replay_with_fallback(reads: DataFrame, writes: DataFrame, fallback: DataFram
            .select("request_id", "key", "ms", "w", "source",
                    F.coalesce(F.col("w.seq"), F.lit(-1)).alias("_seg"),
                    F.col("w.expires_at").alias("seg_expiry")))
+    # Both branches and both replay passes read the segments: checkpoint the
+    # narrow table once instead of recomputing the as-of join for each.
+    ensure_rdd_checkpoint_dir(seg.sparkSession)
+    seg = seg.checkpoint(eager=True)
     write_alive = F.coalesce(F.col("ms") < F.col("w.expires_at"), F.lit(False))
 
     no_fb = seg.filter(F.col("source").isNull()).select(
