@@ -135,13 +135,13 @@ def approx_distinct_alerts_by_city(clean: DataFrame, lg_config_k: int = 14) -> D
         F.hll_sketch_estimate(F.hll_sketch_agg("uuid", lg_config_k)).alias("alerts"))
 
 
-def heavy_street_cities(clean: DataFrame, share: float = 0.01) -> DataFrame:
+def heavy_street_cities(counts: DataFrame, share: float = 0.01) -> DataFrame:
     """(street, city) pairs holding at least ``share`` of all clean rows.
 
-    Counts come from a map-side combined aggregation, so the only rows that
-    reach the shuffle are per-task partial counts; the total is a scalar
-    subquery over the same clean rows.
+    ``counts`` is ``analysis_by_street_city``: its rows come from a map-side
+    combined aggregation, so only per-task partial counts were shuffled.  The
+    total is a scalar subquery summing the counts; pass materialised counts
+    so the subquery reads them instead of recomputing the cleaning.
     """
-    counts = count_incidents(clean, "street", "city")
-    total = clean.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("total_incidents")).scalar()
     return counts.filter(F.col("total_incidents") >= F.lit(share) * total)

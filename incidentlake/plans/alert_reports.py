@@ -138,8 +138,13 @@ def approx_distinct_alerts_by_city(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_streets(spark: SparkSession, root: str) -> DataFrame:
-    """(street, city) pairs holding at least 1% of clean incidents."""
-    return reports.heavy_street_cities(_clean(spark, root), 0.01)
+    """(street, city) pairs holding at least 1% of clean incidents.
+
+    The pair counts are written once; the share threshold reads them back.
+    """
+    run = RunFolder(spark, "approx_top_streets")
+    counts = materialize(reports.analysis_by_street_city(_clean(spark, root)), run("street_city_counts"))
+    return reports.heavy_street_cities(counts, 0.01)
 
 
 def number_report_rows(spark: SparkSession, root: str) -> DataFrame:
