@@ -42,7 +42,9 @@ def match_boxes(located: DataFrame, boxes: DataFrame, how: str = "inner",
     box) or ``left_anti`` (rows inside none).
     """
     boxes = _box_columns(boxes)
-    located = located.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+    if how != "left_anti":
+        # Rows without coordinates match no box; only the anti join keeps them.
+        located = located.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull())
     if boxes.count() <= BROADCAST_BOX_LIMIT:
         return located.join(F.broadcast(boxes), _inside(lat, lon), how)
     cell = F.floor(F.col(lat) / F.lit(GRID_DEGREES)).cast("long")
@@ -67,10 +69,10 @@ def alerts_in_any_box(docs: DataFrame, boxes: DataFrame) -> DataFrame:
 def alerts_outside_boxes(docs: DataFrame, boxes: DataFrame) -> DataFrame:
     """Documents with no usable location, or located in no box."""
     located = located_documents(docs).select("_id", "lat", "lon")
-    missing = (located.filter(F.col("lat").isNull() | F.col("lon").isNull())
-               .withColumn("reason", F.lit("no_location")))
-    outside = match_boxes(located, boxes, "left_anti").withColumn("reason", F.lit("outside"))
-    return missing.unionByName(outside)
+    unmatched = match_boxes(located, boxes, "left_anti")
+    reason = (F.when(F.col("lat").isNull() | F.col("lon").isNull(), F.lit("no_location"))
+              .otherwise(F.lit("outside")))
+    return unmatched.withColumn("reason", reason)
 
 
 def box_type_counts(docs: DataFrame, boxes: DataFrame) -> DataFrame:
