@@ -51,10 +51,9 @@ def log_volume_by_index(lines: DataFrame, containers: DataFrame) -> DataFrame:
 
 def orphan_lines(lines: DataFrame, containers: DataFrame) -> DataFrame:
     """Lines whose container id is null or unknown, with the reason."""
+    # A null id never equals a metadata id, so the anti join keeps it too.
     ids = _metadata(containers).select("container_id")
-    unknown = (lines.filter(F.col("container_id").isNotNull())
-               .join(ids, "container_id", "left_anti")
-               .withColumn("reason", F.lit("unknown_container")))
-    missing = lines.filter(F.col("container_id").isNull()).withColumn("reason", F.lit("no_container_id"))
-    cols = ["path", "line_no", "ts", "container_id", "message", "reason"]
-    return missing.select(*cols).unionByName(unknown.select(*cols))
+    unmatched = lines.join(ids, "container_id", "left_anti")
+    reason = (F.when(F.col("container_id").isNull(), F.lit("no_container_id"))
+              .otherwise(F.lit("unknown_container")))
+    return unmatched.select("path", "line_no", "ts", "container_id", "message", reason.alias("reason"))
