@@ -46,9 +46,18 @@ def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
 
 
 class RunFolder:
-    """A fresh output folder for one run of one job."""
-
-    def __init__(self, spark: SparkSession, job: str, base: str | None = None):
+    """The output folder of one run of one job.
+
+    By default a fresh folder under the output root; ``exact`` names an
+    existing folder instead, which lets a streaming job resume from the
+    checkpoint and outputs it left there.
+    """
+
+    def __init__(self, spark: SparkSession, job: str, base: str | None = None,
+                 exact: str | None = None):
+        if exact:
+            self.path = exact.rstrip("/")
+            return
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
         root = (base or output_root(spark)).rstrip("/")
         self.path = f"{root}/{job}/{stamp}-{uuid.uuid4().hex[:12]}"

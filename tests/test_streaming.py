@@ -185,3 +185,11 @@ def test_publish_stream_replay_leaves_index_unchanged(spark, data_root, scratch)
     docs = spark.read.parquet(f"{root}/alert_docs.parquet")
     expected = docs.selectExpr("'raw_alerts' AS index", "_id AS id", "doc AS document")
     assert first == rows_of(expected.collect())
+
+
+def test_stream_job_resumes_from_its_folder(spark, data_root, scratch):
+    root = os.path.join(data_root, "sf0.01")
+    folder = os.path.join(scratch, "reports-run")
+    first = rows_of(stream_jobs.stream_incident_reports(spark, root, folder=folder).collect())
+    again = rows_of(stream_jobs.stream_incident_reports(spark, root, folder=folder).collect())
+    assert first == again and len(first) > 0
