@@ -489,3 +489,26 @@ def approx_distinct_keys_by_day(lookups: DataFrame, lg_config_k: int = 14) -> Da
     return (lookups.withColumn("day", ms_utc_date("ms")).groupBy("day")
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_config_k)).alias("keys")))
+
+
+def write_effectiveness(reads: DataFrame, writes: DataFrame,
+                        default_ttl_s: int = DEFAULT_TTL_S) -> DataFrame:
+    """Per usable cache write: lookups it served before expiring or being replaced.
+
+    A lookup is served by a write when that write is the latest usable write
+    of its key at or before the lookup and still alive (the as-of rule of
+    ``lookup_with_ttl``).  Writes that served nothing report 0.  Counts are
+    combined map-side per serving write, so a write of a hot key serving
+    many lookups ships one partial row per task.
+    """
+    usable = usable_writes(writes, default_ttl_s)
+    served = latest_write_asof(reads, usable)
+    hits = served.filter(F.col("ms") < F.col("w.expires_at"))
+    per_write = hits.groupBy(F.col("w.seq").alias("seq")).agg(
+        F.count(F.lit(1)).alias("lookups_served"),
+        F.min("ms").alias("first_served_ms"),
+        F.max("ms").alias("last_served_ms"))
+    return (usable.join(per_write, "seq", "left")
+            .select("seq", "key", "written_ms", F.col("expires_at").alias("expires_ms"),
+                    F.coalesce("lookups_served", F.lit(0)).alias("lookups_served"),
+                    "first_served_ms", "last_served_ms"))

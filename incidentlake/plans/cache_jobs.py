@@ -74,3 +74,8 @@ def hot_lookup_keys(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_keys_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Requests and estimated distinct keys per UTC date."""
     return cache.approx_distinct_keys_by_day(_lookups(spark, root))
+
+
+def cache_write_effectiveness(spark: SparkSession, root: str) -> DataFrame:
+    """Per usable cache write: lookups served, first and last served time."""
+    return cache.write_effectiveness(_lookups(spark, root), _writes(spark, root))

@@ -140,3 +140,16 @@ SELECT DATE '1970-01-01' + CAST(floor(ms / 86400000) AS INTEGER) AS day, count(*
        count(DISTINCT key) AS keys
 FROM lookups GROUP BY day
 """
+
+CACHE_WRITE_EFFECTIVENESS_SQL = f"""
+WITH {USABLE_WRITES_CTE},
+picked AS (
+  SELECT l.request_id, l.ms, u.seq, u.expires_at,
+         row_number() OVER (PARTITION BY l.request_id ORDER BY u.written_ms DESC, u.seq DESC) AS rn
+  FROM lookups l JOIN usable u ON u.key = l.key AND u.written_ms <= l.ms),
+hits AS (SELECT seq, ms FROM picked WHERE rn = 1 AND ms < expires_at)
+SELECT u.seq, u.key, u.written_ms, u.expires_at AS expires_ms,
+       count(h.ms) AS lookups_served, min(h.ms) AS first_served_ms, max(h.ms) AS last_served_ms
+FROM usable u LEFT JOIN hits h ON h.seq = u.seq
+GROUP BY u.seq, u.key, u.written_ms, u.expires_at
+"""
