@@ -18,6 +18,9 @@ four tables up to date, all partitioned by time bucket:
 Each table version is written under the micro-batch id, and reads take the
 latest version per (key, bucket) strictly before the current id, so a
 replayed micro-batch recomputes and overwrites exactly its own version.
+Every ``compact_every`` micro-batches the summaries, entries and flags are
+folded into a base generation beside each table, so reads merge a bounded
+number of versions however long the stream runs.
 Late requests need no lateness bound: they land in their own bucket and
 re-chain the key from there.  The hit-rate totals are kept as per-batch
 deltas of requests and misses.
@@ -25,6 +28,8 @@ deltas of requests and misses.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -34,6 +39,7 @@ from incidentlake.operators.cache import (
 )
 
 _VERSION = "_v"
+_GEN = "_gen"
 _DAY = "_day"
 _GROUP = ["key", "ttl_s"]
 _MS_PER_DAY = 86_400_000
@@ -52,8 +58,9 @@ class RepeatFlagSink:
     """``foreachBatch`` sink keeping repeat flags and hit-rate totals current."""
 
     def __init__(self, spark: SparkSession, folder: str, ttl_s: int = 60,
-                 bucket_ms: int = DEFAULT_BUCKET_MS):
+                 bucket_ms: int = DEFAULT_BUCKET_MS, compact_every: int = 100):
         self.spark = spark
+        self.compact_every = compact_every
         self.ttl_s = ttl_s
         self.bucket_ms = bucket_ms
         self.width = max(bucket_ms, ttl_s * 1000)
@@ -69,20 +76,61 @@ class RepeatFlagSink:
     def _days(self, buckets: list[int]) -> list[int]:
         return sorted({b * self.width // _MS_PER_DAY for b in buckets})
 
-    def _table(self, path: str, buckets: list[int] | None = None) -> DataFrame | None:
-        """All versions of a table, pruned to the days of ``buckets`` if given."""
+    def _read(self, path: str, buckets: list[int] | None) -> DataFrame | None:
         try:
             rows = self.spark.read.parquet(path)
         except AnalysisException:
             return None
         if buckets is not None:
             rows = rows.filter(F.col(_DAY).isin(self._days(buckets)) & F.col("_b").isin(buckets))
-        return (rows.withColumn(_VERSION, F.col(_VERSION).cast("long")).drop(_DAY))
+        return rows
+
+    def _latest_generation(self, path: str, below: int | None = None) -> int | None:
+        """Newest compacted generation of a table (below ``below`` if given)."""
+        base = self._read(path + "__base", None)
+        if base is None:
+            return None
+        found = [int(m.group(1)) for f in base.inputFiles() if (m := re.search(rf"/{_GEN}=(\d+)/", f))]
+        found = [g for g in found if below is None or g < below]
+        return max(found) if found else None
+
+    def _table(self, path: str, buckets: list[int] | None = None,
+               gen_below: int | None = None) -> DataFrame | None:
+        """Live versions of a table: the newest base generation below
+        ``gen_below`` plus later versions, pruned to the days of ``buckets``."""
+        gen = self._latest_generation(path, gen_below) if path != self.events_path else None
+        rows = self._read(path, buckets)
+        if rows is not None:
+            rows = rows.withColumn(_VERSION, F.col(_VERSION).cast("long")).drop(_DAY)
+            if gen is not None:
+                rows = rows.filter(F.col(_VERSION) > F.lit(gen))
+        if gen is None:
+            return rows
+        base = (self._read(path + "__base", buckets).filter(F.col(_GEN) == F.lit(gen))
+                .withColumnRenamed(_GEN, _VERSION).drop(_DAY))
+        base = base.withColumn(_VERSION, F.col(_VERSION).cast("long"))
+        return base if rows is None else base.unionByName(rows)
+
+    def _compact(self, path: str, batch_id: int) -> None:
+        """Fold the latest row sets up to ``batch_id`` into generation ``batch_id``."""
+        current = self._current(path, upto=batch_id)
+        if current is None:
+            return
+        day = F.floor(F.col("_b") * F.lit(self.width) / F.lit(_MS_PER_DAY)).cast("long")
+        (current.drop(_VERSION).withColumn(_DAY, day).withColumn(_GEN, F.lit(batch_id).cast("long"))
+         .repartition(_DAY)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(_GEN, _DAY).parquet(path + "__base"))
 
     def _current(self, path: str, before: int | None = None, upto: int | None = None,
                  buckets: list[int] | None = None) -> DataFrame | None:
-        """Rows of the latest version per (key, bucket) within the bounds."""
-        rows = self._table(path, buckets)
+        """Rows of the latest version per (key, bucket) within the bounds.
+
+        A replayed micro-batch must not see its own writes, so the base
+        generation used is also below the bound.
+        """
+        gen_below = before if before is not None else (upto + 1 if upto is not None else None)
+        rows = self._table(path, buckets, gen_below)
         if rows is None:
             return None
         if before is not None:
@@ -165,6 +213,9 @@ class RepeatFlagSink:
          .write.mode("overwrite").parquet(f"{self.totals_path}/batch={batch_id}"))
         for df in (flags, reflag, entries, touched):
             df.unpersist()
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            for path in (self.summaries_path, self.entries_path, self.flags_path):
+                self._compact(path, batch_id)
 
     # -- results -------------------------------------------------------------
 

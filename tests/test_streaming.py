@@ -193,3 +193,30 @@ def test_stream_job_resumes_from_its_folder(spark, data_root, scratch):
     first = rows_of(stream_jobs.stream_incident_reports(spark, root, folder=folder).collect())
     again = rows_of(stream_jobs.stream_incident_reports(spark, root, folder=folder).collect())
     assert first == again and len(first) > 0
+
+
+def test_flag_tables_compact_without_changing_results(spark, data_root, scratch):
+    from incidentlake.streaming.cache import RepeatFlagSink, flag_writer
+
+    root = os.path.join(data_root, "sf0.01")
+    landing, rest = _staged(f"{root}/lookups.parquet", scratch, "request_id")
+    sink = RepeatFlagSink(spark, os.path.join(scratch, "flags"), compact_every=2)
+    checkpoint = os.path.join(scratch, "checkpoint")
+
+    def drain():
+        stream = stream_files(spark, landing, "*.parquet", LOOKUPS_SCHEMA, max_files_per_trigger=1)
+        run_available(flag_writer(stream, sink), checkpoint)
+
+    drain()
+    rest()
+    drain()
+    assert sink._latest_generation(sink.flags_path) == 4
+    # Replaying the compacting batch rebuilds the same tables.
+    replay = spark.read.parquet(f"{scratch}/flags/events").filter("_v = 4").select("request_id", "key", "ms")
+    sink(replay, 4)
+    batch = cache.flag_repeats(spark.read.parquet(f"{root}/lookups.parquet"), 60)
+    cols = ["request_id", "key", "ms", "hit", "expires_ms"]
+    assert rows_of(sink.flags().select(*cols).collect()) == rows_of(batch.select(*cols).collect())
+    rate = sink.running_rate().first()
+    expected = cache.overall_hit_rate(batch).first()
+    assert (rate.requests, rate.misses) == (expected.requests, expected.misses)
