@@ -112,8 +112,12 @@ class RepeatFlagSink:
         return base if rows is None else base.unionByName(rows)
 
     def _compact(self, path: str, batch_id: int) -> None:
-        """Fold the latest row sets up to ``batch_id`` into generation ``batch_id``."""
-        current = self._current(path, upto=batch_id)
+        """Fold the latest row sets up to ``batch_id`` into generation ``batch_id``.
+
+        It reads only earlier generations, so redoing a compaction never reads
+        the generation it overwrites.
+        """
+        current = self._current(path, upto=batch_id, gen_below=batch_id)
         if current is None:
             return
         day = F.floor(F.col("_b") * F.lit(self.width) / F.lit(_MS_PER_DAY)).cast("long")
@@ -123,13 +127,14 @@ class RepeatFlagSink:
          .partitionBy(_GEN, _DAY).parquet(path + "__base"))
 
     def _current(self, path: str, before: int | None = None, upto: int | None = None,
-                 buckets: list[int] | None = None) -> DataFrame | None:
+                 buckets: list[int] | None = None, gen_below: int | None = None) -> DataFrame | None:
         """Rows of the latest version per (key, bucket) within the bounds.
 
         A replayed micro-batch must not see its own writes, so the base
         generation used is also below the bound.
         """
-        gen_below = before if before is not None else (upto + 1 if upto is not None else None)
+        if gen_below is None:
+            gen_below = before if before is not None else (upto + 1 if upto is not None else None)
         rows = self._table(path, buckets, gen_below)
         if rows is None:
             return None
