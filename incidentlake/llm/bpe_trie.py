@@ -12,10 +12,10 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 import sys
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Words and token pairs remembered by a task at a time; more are worked out again.
 REMEMBERED = 300_000
+#: Texts whose new words make one trie.
+TOGETHER = 500
 
 
 class TrieEncoder:
@@ -38,6 +40,11 @@ class TrieEncoder:
         self.rank = {(a, b): i for i, (a, b) in enumerate(pairs)}
         self.end: str = model.get("end_of_word_suffix") or ""
         self.longest = max(map(len, self.ids))
+        # The first merge that makes each token: its rank and the two tokens it joins.
+        self.made: dict[str, tuple[int, str, str]] = {}
+        for (a, b), i in self.rank.items():
+            self.made.setdefault(a + b, (i, a, b))
+        self._alone: dict[str, bool] = {}
         self._apart: dict[tuple[str, str], bool] = {}
 
     def _symbols(self, token: str) -> list[str]:
@@ -66,23 +73,49 @@ class TrieEncoder:
             symbols = out
         return symbols
 
+    def stands_alone(self, token: str) -> bool:
+        """Whether the token's own letters encode to the token."""
+        if token not in self._alone:
+            self._alone[token] = self.merged(self._symbols(token)) == [token]
+        return self._alone[token]
+
     def stay_apart(self, left: str, right: str) -> bool:
-        """Whether both tokens survive side by side; an empty ``left`` is a word's start."""
-        known = self._apart.get((left, right))
-        if known is None:
-            if len(self._apart) > REMEMBERED:
-                self._apart.clear()
-            tokens = [left, right] if left else [right]
-            known = self.merged([s for t in tokens for s in self._symbols(t)]) == tokens
-            self._apart[left, right] = known
-        return known
+        """Whether two tokens side by side keep their border.
+
+        Their last merges are undone in turn, latest first.  The border breaks
+        if the tokens that meet there at some point would have merged before.
+        """
+        limit = len(self.rank)
+        single = (-1, "", "")
+        while True:
+            if self.rank.get((left, right), limit) < limit:
+                return False
+            left_made, right_made = self.made.get(left, single), self.made.get(right, single)
+            if left_made[0] > right_made[0]:
+                limit, left = left_made[0], left_made[2]
+            elif right_made[0] >= 0:
+                limit, right = right_made[0] + 1, right_made[1]
+            else:
+                return True
 
     def _last_token(self, word: str, length: int, end: str, last: list[str]) -> str:
         """The last token of the first ``length`` letters, from the states before them."""
+        ids, apart = self.ids, self._apart
         for start in range(max(0, length - self.longest), length):
             token = word[start:length] + end
-            if token in self.ids and self.stay_apart(last[start], token):
-                return token
+            if token in ids:
+                if not start:
+                    if self.stands_alone(token):
+                        return token
+                    continue
+                pair = (last[start], token)
+                fits = apart.get(pair)
+                if fits is None:
+                    if len(apart) > REMEMBERED:
+                        apart.clear()
+                    fits = apart[pair] = self.stands_alone(token) and self.stay_apart(*pair)
+                if fits:
+                    return token
         raise ValueError(f"the vocabulary cannot spell {word[:length]!r}")
 
     def encode(self, words: Iterable[str]) -> dict[str, list[str]]:
@@ -119,31 +152,50 @@ def encoder(tokenizer_json: str) -> Column:
         runs = re.compile(f"[^{BLANK}]+")
         known: dict[str, tuple[bytes, str]] = {}
 
-        def split(run: str) -> list[str]:
-            if library.normalizer:
-                run = library.normalizer.normalize_str(run)
-            return [w for w, _ in library.pre_tokenizer.pre_tokenize_str(run)] if run else []
+        tokens: dict[str, list[str]] = {}
+
+        def normal(text: str) -> str:
+            return library.normalizer.normalize_str(text) if library.normalizer else text
+
+        def words_of(plain: list[str]) -> list[list[str]]:
+            """The words of each text without white space; one library call serves them all."""
+            normalised = normal(" ".join(plain))
+            parts = normalised.split(" ")
+            if len(parts) != len(plain):  # a text vanished or gained a space
+                return [[w for w, _ in library.pre_tokenizer.pre_tokenize_str(normal(p))] for p in plain]
+            out: list[list[str]] = [[] for _ in plain]
+            at, end = 0, len(parts[0])
+            for word, (start, _) in library.pre_tokenizer.pre_tokenize_str(normalised):
+                while start >= end + 1:
+                    at += 1
+                    end += 1 + len(parts[at])
+                out[at].append(word)
+            return out
 
         def learn(new: list[str]) -> None:
-            words = {run: [[p] if p in special else split(p)
-                           for p in (parts.split(run) if special else [run]) if p] for run in new}
-            tokens = trie.encode(w for ps in words.values() for p in ps for w in p if w not in special)
-            for run, ps in words.items():
-                flat = [t for p in ps for w in p for t in ([w] if w in special else tokens[w])]
+            split = [[p for p in parts.split(run) if p] if special else [run] for run in new]
+            plain = list({p for ps in split for p in ps if p not in special})
+            words = dict(zip(plain, words_of(plain), strict=True)) if plain else {}
+            tokens.update(trie.encode(w for ws in words.values() for w in ws if w not in tokens))
+            for run, ps in zip(new, split, strict=True):
+                flat = [t for p in ps for t in ([p] if p in special else [t for w in words[p] for t in tokens[w]])]
                 ids = [special[t] if t in special else trie.ids[t] for t in flat]
-                known[run] = np.array(ids, "<u4").tobytes(), " ".join(flat)
-
-        def of(text: str | None) -> tuple[bytes, str]:
-            found = runs.findall(text or "")
-            if len(known) > REMEMBERED:
-                known.clear()
-            if new := [r for r in set(found) if r not in known]:
-                learn(new)
+                known[run] = struct.pack(f"<{len(ids)}I", *ids), " ".join(flat)
+
+        def of(found: list[str]) -> tuple[bytes, str]:
             both = [known[r] for r in found]
             return b"".join([i for i, _ in both]), " ".join([t for _, t in both if t])
 
         for texts in batches:
-            yield pd.DataFrame([of(t) for t in texts], columns=["ids", "decoded"])
+            out: list[tuple[bytes, str]] = []
+            for first in range(0, len(texts), TOGETHER):
+                group = [runs.findall(t or "") for t in texts[first:first + TOGETHER]]
+                if len(known) > REMEMBERED:
+                    known.clear()
+                    tokens.clear()
+                learn([r for r in set().union(*group) if r not in known])
+                out += map(of, group)
+            yield pd.DataFrame(out, columns=["ids", "decoded"])
 
     return encode(F.col("text"))
 

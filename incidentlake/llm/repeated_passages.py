@@ -21,8 +21,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from incidentlake.config import ensure_rdd_checkpoint_dir
+from incidentlake.config import RunFolder
 from incidentlake.llm.rolling import WordHashes, local_minima, scrambled, window_hashes
+from incidentlake.sources.tables import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -133,12 +134,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     Windows are compared by 64-bit hashes, twice for each: a wrong match needs
     two different windows with one hash that also share a half by hash.
     """
-    ensure_rdd_checkpoint_dir(docs.sparkSession)
+    folder = RunFolder(docs.sparkSession, "repeated_passages")
     half = (window + 1) // 2
     own = docs.where("doc_id is not null").select("doc_id", "text")
-    short = own.select("doc_id", F.explode(_first_level(window, half)).alias("h")).checkpoint()
-    full = (own.join(_repeated(short, later_only=False), "doc_id")
-            .select("doc_id", F.explode(_next_level(window, half)).alias("h")).checkpoint())
+    short = materialize(own.select("doc_id", F.explode(_first_level(window, half)).alias("h")), folder("short"))
+    full = materialize(own.join(_repeated(short, later_only=False), "doc_id")
+                       .select("doc_id", F.explode(_next_level(window, half)).alias("h")), folder("full"))
     texts = docs.drop("repeated", "n_words", "n_removed", "kept")
     return (texts.join(_repeated(full, later_only=True), "doc_id", "left")
             .withColumn("cut", _cut(window)).select(*texts.columns, "cut.*"))
