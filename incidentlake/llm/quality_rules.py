@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 WORD_GAP = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
+PRIOR_NGRAMS = 1000
 BLANKS = " \t\n\x0b\f\r"
 
 
@@ -84,7 +85,9 @@ def ngram_buckets(words: Column, n: int, buckets: int) -> Column:
 def bucket_weights(docs: DataFrame, trusted_ids: DataFrame, n: int, buckets: int) -> list[float]:
     """Log ratio of each bucket's share in the trusted set to its share in ``docs``.
 
-    One pass counts both; ``trusted_ids`` (doc_id) must be small enough to broadcast.
+    The trusted share leans on the corpus share as if ``PRIOR_NGRAMS`` n-grams
+    had been seen there, so that a small trusted set condemns nothing.  One pass
+    counts both; ``trusted_ids`` (doc_id) must be small enough to broadcast.
     Without any trusted document every weight is zero.
     """
     marked = docs.select("doc_id", "text").join(
@@ -92,12 +95,14 @@ def bucket_weights(docs: DataFrame, trusted_ids: DataFrame, n: int, buckets: int
     counts = (marked.select(F.explode(ngram_buckets(words_of(F.col("text")), n, buckets)).alias("bucket"), "trusted")
               .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("trusted"))
               .collect())
-    raw_total = sum(r["raw"] for r in counts) + buckets
-    trusted_total = sum(r["trusted"] for r in counts) + buckets
-    weights = [math.log(raw_total / trusted_total)] * buckets
+    raw_total = sum(r["raw"] for r in counts)
+    trusted_total = sum(r["trusted"] for r in counts)
+    weights = [0.0] * buckets
     for r in counts:
-        weights[r["bucket"]] = math.log((r["trusted"] + 1) / trusted_total) - math.log((r["raw"] + 1) / raw_total)
-    return weights if trusted_total > buckets else [0.0] * buckets
+        expected = trusted_total * r["raw"] / raw_total
+        prior = PRIOR_NGRAMS * r["raw"] / raw_total
+        weights[r["bucket"]] = math.log((r["trusted"] + prior) / (expected + prior))
+    return weights
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, n: int = 3, buckets: int = 8192,
