@@ -44,10 +44,16 @@ def json_text_fields(doc: Column | str, fields: list[str]) -> Column:
 def location_xy(doc: Column | str) -> Column:
     """``location.x`` (longitude) and ``location.y`` (latitude) as doubles.
 
-    Only JSON numbers parse; strings, booleans and absent values give null.
+    Only JSON numbers parse; strings (also "NaN"), booleans and absent values
+    give null.
     """
-    schema = "location struct<x: double, y: double>"
-    return F.from_json(_col(doc), schema).getField("location")
+    location = F.from_json(_col(doc), "location struct<x: double, y: double>").getField("location")
+
+    def finite(name: str) -> Column:
+        value = location.getField(name)
+        return F.when(F.abs(value) < F.lit(float("inf")), value).alias(name)
+
+    return F.struct(finite("x"), finite("y"))
 
 
 def alerts_array(body: Column | str) -> Column:

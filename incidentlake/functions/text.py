@@ -45,11 +45,11 @@ def normalize_label(c: Column | str) -> Column:
 def parse_millis(c: Column | str) -> Column:
     """Read text as a whole number of milliseconds.
 
-    Surrounding white space is ignored, a decimal is truncated toward zero and
-    anything else (``n/a``, empty text) gives null.
+    Only digits with an optional sign and decimal part count, with white space
+    around them ignored.  Decimals are cut off, so large values stay exact;
+    anything else (``n/a``, ``1e3``, empty text) gives null.
     """
-    t = trim_text(c)
-    return F.coalesce(t.try_cast("long"), t.try_cast("double").try_cast("long"))
+    return F.regexp_extract(trim_text(c), r"^([+-]?[0-9]+)(\.[0-9]*)?$", 1).try_cast("long")
 
 
 def epoch_day(ms: Column | str) -> Column:

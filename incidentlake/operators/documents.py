@@ -52,7 +52,8 @@ def flatten_documents(docs: DataFrame, fields: list[str] | None = None,
     """
     fields = list(fields or RAW_FIELDS)
     parsed = docs.select(*keep, "doc", parse_text_fields("doc", fields).alias("_j"))
-    valid = parsed.filter(F.col("doc").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull())
+    # Blank text parses without an error but has no keys.
+    valid = parsed.filter(doc_keys("doc").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull())
     return valid.select(*keep, *[F.coalesce(F.col("_j").getField(f), F.lit("")).alias(f)
                                  for f in fields])
 

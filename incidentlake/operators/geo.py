@@ -76,9 +76,10 @@ def alerts_outside_boxes(docs: DataFrame, boxes: DataFrame) -> DataFrame:
 
 
 def box_type_counts(docs: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Documents per (box, normalised type); blank types count under null."""
+    """Documents per (box, normalised type); blank types and types that are no text count under null."""
+    kind = F.from_json("doc", "type variant").getField("type")
     typed = located_documents(docs).withColumn(
-        "_t", F.from_json("doc", "type string").getField("type"))
+        "_t", F.when(F.schema_of_variant(kind) == "STRING", kind.cast("string")))
     typed = typed.withColumn("type", F.when(is_blank("_t"), F.lit(None).cast("string"))
                              .otherwise(normalize_label("_t")))
     matched = match_boxes(typed.select("_id", "lat", "lon", "type"), boxes)

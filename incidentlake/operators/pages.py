@@ -62,7 +62,7 @@ class _PageWalker(HTMLParser):
 
     An element's text is collected into every open element, so a closed
     element holds its full text content.  Elements still open when the
-    input ends (a truncated page) are never closed and count as missing.
+    input ends (a truncated page) count as missing, except for the label.
     """
 
     def __init__(self):
@@ -89,13 +89,15 @@ class _PageWalker(HTMLParser):
             el.label = True
             self.label_done = True
         if POPUP_CLASS in classes:
-            el.popup = {"fields": {}}
+            el.popup = {"fields": {}, "taken": set()}
             self.facts.popups.append(el.popup)
         owner = next((e.popup for e in reversed(self.stack) if e.popup is not None), None)
         if owner is not None:
             for name, cls in POPUP_FIELDS:
                 if cls in classes:
-                    el.field_name, el.owner = name, owner
+                    if name not in owner["taken"]:  # the first element counts, also if others lie inside it
+                        owner["taken"].add(name)
+                        el.field_name, el.owner = name, owner
                     break
         self.stack.append(el)
 
@@ -118,9 +120,15 @@ class _PageWalker(HTMLParser):
             text = "".join(el.text).strip()
             if el.label:
                 self.facts.label = text
-            if el.field_name and el.field_name not in el.owner["fields"]:
+            if el.field_name:
                 el.owner["fields"][el.field_name] = text
 
+    def end_of_page(self):
+        """A label still open holds all there is of it; open popup fields stay missing."""
+        for el in self.stack:
+            if el.label:
+                self.facts.label = "".join(el.text).strip()
+
     def handle_data(self, data):
         for el in self.stack:
             el.text.append(data)
@@ -131,8 +139,10 @@ def parse_page(html: str | None) -> PageFacts:
     walker = _PageWalker()
     if html:
         walker.feed(html)
-    # Whatever is still open was cut off; it is neither closed nor counted.
-    walker.rawdata = ""
+        # A page may be cut off: text before the cut counts, half a tag does not.
+        walker.rawdata = walker.rawdata.partition("<")[0]
+        walker.close()
+        walker.end_of_page()
     return walker.facts
 
 

@@ -169,7 +169,7 @@ def publish_report_documents(spark: SparkSession, root: str) -> DataFrame:
     table = reports.incident_reports(_clean(spark, root))
     docs = report_documents(table)
     replace_indexes(docs, run("indexes"))
-    return spark.read.parquet(run("indexes")).select("index", "id", "fields")
+    return spark.read.schema(docs.schema).parquet(run("indexes")).select("index", "id", "fields")
 
 
 def verify_load(spark: SparkSession, root: str) -> DataFrame:

@@ -138,15 +138,17 @@ def documents_to_reports(spark: SparkSession, root: str) -> DataFrame:
     return build_reports(cleaning.clean_alerts(flat), run)
 
 
-def publish_raw_alerts(spark: SparkSession, root: str) -> DataFrame:
+def publish_raw_alerts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Publish every document to the ``raw_alerts`` index keyed by store id.
 
-    The index starts empty; running the publication again (same version)
-    replaces rather than duplicates.
+    The index starts empty unless ``folder`` names the run folder of an earlier
+    publication.  That index is then updated: known ids are replaced, new ones
+    added and all others kept.
     """
-    run = RunFolder(spark, "publish_raw_alerts")
+    run = RunFolder(spark, "publish_raw_alerts", exact=folder)
     index = KeyedTable(spark, run("index"), ["index", "id"])
-    index.upsert(publish.raw_documents(_docs(spark, root)), version=0)
+    index.upsert(publish.raw_documents(_docs(spark, root)),
+                 version=max(index.versions(), default=-1) + 1)
     return index.read()
 
 

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from incidentlake.operators import feed
 from incidentlake.sources.document_store import poll_document_id
 
-# _seq = poll_id * 2^20 + pos: unique and increasing in (poll_id, pos) order
-# for arrays of up to about a million alerts.
-POSITION_BITS = 20
+# _seq = poll_id * 2^31 + pos: unique and increasing in (poll_id, pos) order,
+# as positions are non-negative 32-bit integers.
+POSITION_BITS = 31
 
 
 def ingest_documents(polls: DataFrame) -> DataFrame:

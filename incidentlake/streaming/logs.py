@@ -11,11 +11,9 @@ from incidentlake.operators import logs
 def ship_writer(lines_stream: DataFrame, containers: DataFrame, events_path: str) -> DataStreamWriter:
     """Enrich lines with static container metadata and write them by daily index.
 
-    The metadata size is checked once before the stream starts, then it is
-    broadcast to every micro-batch (a stream-static join).
+    The metadata is joined to every micro-batch (a stream-static join), and
+    broadcast where its size allows.
     """
-    if containers.count() > logs.BROADCAST_METADATA_LIMIT:
-        raise ValueError("container metadata too large to broadcast to a stream")
-    events = logs.shipped_events(lines_stream, containers, size_checked=True)
+    events = logs.shipped_events(lines_stream, containers)
     return (events.writeStream.format("parquet").outputMode("append")
             .partitionBy("index").option("path", events_path))

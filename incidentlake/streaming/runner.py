@@ -17,8 +17,12 @@ def stream_files(spark: SparkSession, folder: str, pattern: str, schema,
 
 
 def stream_table(spark: SparkSession, root: str, name: str, schema, **kwargs) -> DataFrame:
-    """A stream over the table file ``<root>/<name>.parquet``."""
-    return stream_files(spark, root, f"{name}.parquet", schema, **kwargs)
+    """A stream over the table ``<root>/<name>.parquet``, a single file or a folder of part files.
+
+    The path ends in a pattern that only the table matches: Spark streams from
+    patterns and folders, but not from the path of a single file.
+    """
+    return stream_files(spark, f"{root.rstrip('/')}/{name}.parque[t]", "*.parquet", schema, **kwargs)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:

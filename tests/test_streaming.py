@@ -10,7 +10,7 @@ from incidentlake.plans import stream_jobs
 from incidentlake.schemas import ALERT_DOCS_SCHEMA, LOOKUPS_SCHEMA, RAW_SCHEMA
 from incidentlake.sources.keyed_table import KeyedTable
 from incidentlake.streaming import tables
-from incidentlake.streaming.runner import run_available, stream_files
+from incidentlake.streaming.runner import run_available, stream_files, stream_table
 from tests.helpers import rows_of
 
 
@@ -220,3 +220,14 @@ def test_flag_tables_compact_without_changing_results(spark, data_root, scratch)
     rate = sink.running_rate().first()
     expected = cache.overall_hit_rate(batch).first()
     assert (rate.requests, rate.misses) == (expected.requests, expected.misses)
+
+
+def test_a_table_streams_whole_as_a_file_and_as_a_folder(spark, data_root, scratch):
+    root = os.path.join(data_root, "sf0.001")
+    _land(f"{root}/lookups.parquet", f"{scratch}/parts/lookups.parquet", "request_id", 3)
+    expected = spark.read.parquet(f"{root}/lookups.parquet").count()
+    for name, source in (("file", root), ("folder", f"{scratch}/parts")):
+        stream = stream_table(spark, source, "lookups", LOOKUPS_SCHEMA)
+        out = f"{scratch}/{name}"
+        run_available(stream.writeStream.format("parquet").option("path", f"{out}/rows"), f"{out}/checkpoint")
+        assert spark.read.parquet(f"{out}/rows").count() == expected
