@@ -29,6 +29,8 @@ LINE = "\r\n"
 #: Ends every record; Spark's text writer puts it after each value.
 RECORD_END = LINE * 2
 ID_PREFIX = "urn:page:"
+#: About what a record's header lines take when compressed.
+HEADER_BYTES = 300
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -36,13 +38,23 @@ def _payload() -> Column:
     return F.coalesce(F.col("html"), F.lit("")).cast("string")
 
 
-def _packed_size(payload: Column) -> Column:
-    @F.pandas_udf("long")
-    def size(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def _packed(payload: Column) -> Column:
+    """The payload compressed: pages travel between tasks in this form."""
+    @F.pandas_udf("binary")
+    def pack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([len(zlib.compress(p, 1)) + 300 for p in batch], dtype="int64")
+            yield pd.Series([zlib.compress(p) for p in batch], dtype=object)
 
-    return size(payload.cast("binary"))
+    return pack(payload.cast("binary"))
+
+
+def _unpacked(packed: Column) -> Column:
+    @F.pandas_udf("string")
+    def unpack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([None if p is None else zlib.decompress(p).decode() for p in batch], dtype=object)
+
+    return unpack(packed)
 
 
 def _record() -> Column:
@@ -85,7 +97,7 @@ def write_archives(pages: DataFrame, folder: str, roll_bytes: int = 16 << 20, re
     digest = F.sha2(_payload().cast("binary"), 256)
     sizes = pages.select("page_id", digest.alias("payload_digest"),
                          F.octet_length(_payload()).cast("long").alias("payload_bytes"),
-                         _packed_size(_payload()).alias("packed"))
+                         (F.octet_length(_packed(_payload())) + HEADER_BYTES).cast("long").alias("packed"))
     # One row for each page and payload, so that joining it back repeats nothing.
     once = sizes.groupBy("page_id", "payload_digest", "payload_bytes").agg(F.sum("packed").alias("packed"))
     placed = running_total_before(once, ["page_id", "payload_digest"], "packed", "before")
@@ -95,11 +107,14 @@ def write_archives(pages: DataFrame, folder: str, roll_bytes: int = 16 << 20, re
             .select(F.col("page_id").alias("own_id"), "payload_digest", "payload_bytes",
                     F.floor(F.col("before") / roll_bytes).alias("file"),
                     F.when(F.col("page_id") > F.col("first_id"), F.col("first_id")).alias("refers_to_id")))
-    records = (pages.select("page_id", "url", "html", digest.alias("own_digest"))
+    records = (pages.select("page_id", "url", _packed(_payload()).alias("packed"), digest.alias("own_digest"))
                .join(plan, F.col("page_id").eqNullSafe(F.col("own_id"))
-                     & (F.col("own_digest") == F.col("payload_digest"))))
-    lines = (records.withColumn("captured", F.lit(captured)).select("file", "page_id", _record().alias("value"))
-             .repartition("file").sortWithinPartitions("file", "page_id").select("file", "value"))
+                     & (F.col("own_digest") == F.col("payload_digest")))
+               .withColumn("packed", F.when(F.col("refers_to_id").isNull(), F.col("packed"))))
+    lines = (records.repartition("file")
+             .withColumns({"html": _unpacked(F.col("packed")), "captured": F.lit(captured)})
+             .select("file", "page_id", _record().alias("value"))
+             .sortWithinPartitions("file", "page_id").select("file", "value"))
     partial = f"{folder}/_writing"
     (lines.write.partitionBy("file").option("compression", "gzip").option("lineSep", RECORD_END).text(partial))
     return _commit(spark, partial, folder)
