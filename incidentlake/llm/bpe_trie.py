@@ -9,8 +9,8 @@ prefix it shares with the word before, and a shared prefix is encoded once.
 
 from __future__ import annotations
 
+import gc
 import json
-import os
 import re
 import struct
 import sys
@@ -29,6 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 REMEMBERED = 300_000
 #: Texts whose new words make one trie.
 TOGETHER = 500
+#: Letters between the prefixes of a long word that are worked out in any case.
+_STEP = 100
 
 
 class TrieEncoder:
@@ -98,7 +100,7 @@ class TrieEncoder:
             else:
                 return True
 
-    def _last_token(self, word: str, length: int, end: str, last: list[str]) -> str:
+    def _last_token(self, word: str, length: int, end: str, last: list[str | None]) -> str:
         """The last token of the first ``length`` letters, from the states before them."""
         ids, apart = self.ids, self._apart
         for start in range(max(0, length - self.longest), length):
@@ -108,7 +110,7 @@ class TrieEncoder:
                     if self.stands_alone(token):
                         return token
                     continue
-                pair = (last[start], token)
+                pair = (last[start] or self._state(word, start, last), token)
                 fits = apart.get(pair)
                 if fits is None:
                     if len(apart) > REMEMBERED:
@@ -118,22 +120,35 @@ class TrieEncoder:
                     return token
         raise ValueError(f"the vocabulary cannot spell {word[:length]!r}")
 
+    def _state(self, word: str, length: int, last: list[str | None]) -> str:
+        """The last token of an inner prefix, which is worked out when a word first needs it."""
+        token = last[length] = self._last_token(word, length, "", last)
+        return token
+
     def encode(self, words: Iterable[str]) -> dict[str, list[str]]:
         """The tokens of every distinct word."""
         out: dict[str, list[str]] = {}
-        last, before = [""], ""  # last[k]: last token of the first k letters of ``before``
+        # last[k]: last token of the first k letters of ``before``, if a word needed it.
+        last: list[str | None] = [""]
+        before = ""
         for word in sorted(set(words)):
-            shared = len(os.path.commonprefix((before, word)))
-            del last[shared + 1:]
+            shared = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                shared += 1
             # Inner letters carry no word end, so the states also serve longer words.
-            for length in range(len(last), len(word) + (not self.end)):
-                last.append(self._last_token(word, length, "", last))
-            token = self._last_token(word, len(word), self.end, last) if self.end else last[len(word)]
+            last[shared + 1:] = [None] * (len(word) - shared)
+            for length in range(_STEP, len(word), _STEP):  # keeps the search for states shallow
+                last[length] or self._state(word, length, last)
+            token = self._last_token(word, len(word), self.end, last)
             tokens, at = [token], len(word) - (len(token) - len(self.end))
             while at:
-                tokens.append(last[at])
-                at -= len(last[at])
-            out[word] = tokens[::-1]
+                token = last[at] or self._state(word, at, last)
+                tokens.append(token)
+                at -= len(token)
+            tokens.reverse()
+            out[word] = tokens
             before = word
         return out
 
@@ -150,9 +165,14 @@ def encoder(tokenizer_json: str) -> Column:
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         parts = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")")
         runs = re.compile(f"[^{BLANK}]+")
+        code = {token: struct.pack("<I", i) for token, i in (trie.ids | special).items()}
         known: dict[str, tuple[bytes, str]] = {}
+        spelled: dict[str, tuple[bytes, str]] = {}
 
-        tokens: dict[str, list[str]] = {}
+        def joined(pieces: list[tuple[bytes, str]]) -> tuple[bytes, str]:
+            if len(pieces) == 1:
+                return pieces[0]
+            return b"".join([i for i, _ in pieces]), " ".join([t for _, t in pieces if t])
 
         def normal(text: str) -> str:
             return library.normalizer.normalize_str(text) if library.normalizer else text
@@ -173,29 +193,35 @@ def encoder(tokenizer_json: str) -> Column:
             return out
 
         def learn(new: list[str]) -> None:
-            split = [[p for p in parts.split(run) if p] if special else [run] for run in new]
-            plain = list({p for ps in split for p in ps if p not in special})
-            words = dict(zip(plain, words_of(plain), strict=True)) if plain else {}
-            tokens.update(trie.encode(w for ws in words.values() for w in ws if w not in tokens))
-            for run, ps in zip(new, split, strict=True):
-                flat = [t for p in ps for t in ([p] if p in special else [t for w in words[p] for t in tokens[w]])]
-                ids = [special[t] if t in special else trie.ids[t] for t in flat]
-                known[run] = struct.pack(f"<{len(ids)}I", *ids), " ".join(flat)
-
-        def of(found: list[str]) -> tuple[bytes, str]:
-            both = [known[r] for r in found]
-            return b"".join([i for i, _ in both]), " ".join([t for _, t in both if t])
-
-        for texts in batches:
-            out: list[tuple[bytes, str]] = []
-            for first in range(0, len(texts), TOGETHER):
-                group = [runs.findall(t or "") for t in texts[first:first + TOGETHER]]
-                if len(known) > REMEMBERED:
-                    known.clear()
-                    tokens.clear()
-                learn([r for r in set().union(*group) if r not in known])
-                out += map(of, group)
-            yield pd.DataFrame(out, columns=["ids", "decoded"])
+            if special and parts.search(" ".join(new)):
+                split = [[p for p in parts.split(run) if p] for run in new]
+                plain = list({p for ps in split for p in ps if p not in special})
+            else:
+                split, plain = None, new
+            words = words_of(plain) if plain else []
+            for word, tokens in trie.encode(w for ws in words for w in ws if w not in spelled).items():
+                spelled[word] = b"".join([code[t] for t in tokens]), " ".join(tokens)
+            found = {p: joined([spelled[w] for w in ws]) for p, ws in zip(plain, words, strict=True)}
+            if split is None:
+                known.update(found)
+                return
+            found |= {s: (code[s], s) for s in special}
+            known.update((run, joined([found[p] for p in ps])) for run, ps in zip(new, split, strict=True))
+
+        gc.disable()  # nothing here refers to itself, and searching the tables for it is slow
+        try:
+            for texts in batches:
+                out: list[tuple[bytes, str]] = []
+                for first in range(0, len(texts), TOGETHER):
+                    group = [runs.findall(t or "") for t in texts[first:first + TOGETHER]]
+                    if len(known) > REMEMBERED:
+                        known.clear()
+                        spelled.clear()
+                    learn([r for r in set().union(*group) if r not in known])
+                    out += [joined([known[r] for r in found]) for found in group]
+                yield pd.DataFrame(out, columns=["ids", "decoded"])
+        finally:
+            gc.enable()
 
     return encode(F.col("text"))
 
