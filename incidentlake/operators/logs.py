@@ -57,3 +57,25 @@ def orphan_lines(lines: DataFrame, containers: DataFrame) -> DataFrame:
     reason = (F.when(F.col("container_id").isNull(), F.lit("no_container_id"))
               .otherwise(F.lit("unknown_container")))
     return unmatched.select("path", "line_no", "ts", "container_id", "message", reason.alias("reason"))
+
+
+# Time, level and process number, as the containers' logger writes them.
+LOGGER_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z ([A-Z]+) \[[0-9]+\] "
+UUID = "[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+
+
+def message_patterns(lines: DataFrame, containers: DataFrame) -> DataFrame:
+    """Lines per container, level and message pattern.
+
+    A pattern is a message's first line with uuids and numbers replaced by
+    ``#``.  Lines shipped twice count once.  Messages without the logger's
+    prefix have no level.
+    """
+    once = lines.groupBy("path", "line_no", "message").agg(
+        F.min("ts").alias("ts"), F.min("container_id").alias("container_id"))
+    first_line = F.substring_index(F.regexp_replace("message", LOGGER_PREFIX, ""), "\n", 1)
+    pattern = F.regexp_replace(F.regexp_replace(first_line, UUID, "#"), "[0-9]+", "#")
+    patterned = once.select("container_id", "ts", pattern.alias("pattern"),
+                            F.nullif(F.regexp_extract("message", LOGGER_PREFIX, 1), F.lit("")).alias("level"))
+    return enrich_logs(patterned, containers).groupBy("name", "level", "pattern").agg(
+        F.count("*").alias("lines"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))

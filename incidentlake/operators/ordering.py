@@ -87,3 +87,20 @@ def rows_at_offset(df: DataFrame, order_col: str, k: int, n: int = 1,
     numbered = global_ordinal(df, order, name="_ordinal")
     return (numbered.filter((F.col("_ordinal") >= F.lit(k)) & (F.col("_ordinal") < F.lit(k + n)))
             .drop("_ordinal"))
+
+
+def with_neighbour(numbered: DataFrame, ordinal: str, cols: list[str], name: str, step: int = -1,
+                   block: int = 100_000) -> DataFrame:
+    """Add ``name``, a struct of ``cols`` from the row before (``step`` -1) or after (1).
+
+    ``ordinal`` numbers the rows from 0 without gaps.  Rows are compared in
+    blocks of ``block`` ordinals, each joined by the one row it needs from the
+    next block, so no key sends all its rows to one task.  The first (last)
+    row of the table gets null.
+    """
+    own = F.floor(F.col(ordinal) / F.lit(block))
+    needed_by = F.floor((F.col(ordinal) - F.lit(step)) / F.lit(block))
+    rows = numbered.withColumn("_block", F.explode(F.array_distinct(F.array(own, needed_by))))
+    order = Window.partitionBy("_block").orderBy(ordinal)
+    return (rows.withColumn(name, F.lag(F.struct(*cols), -step).over(order))
+            .filter(F.col("_block") == own).drop("_block"))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentlake.config import RunFolder
-from incidentlake.operators import cleaning, reports
+from incidentlake.operators import cleaning, history, reports
+from incidentlake.operators.documents import string_uuid_key
 from incidentlake.operators.ordering import global_ordinal
 from incidentlake.operators.publish import replace_indexes, report_documents
 from incidentlake.operators.sampling import bernoulli_sample
@@ -154,6 +155,20 @@ def number_report_rows(spark: SparkSession, root: str) -> DataFrame:
         "street", "city", "total_incidents", "ordinal")
 
 
+def incident_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Road incidents: alerts of one type on one street within an hour of each other."""
+    clean = materialize(_clean(spark, root), RunFolder(spark, "incident_episodes")("cleaned_records"))
+    return history.incident_episodes(clean)
+
+
+def reconcile_alert_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per alert in the document store, the flat export and the search index."""
+    return history.reconcile_copies(
+        store=read_table(spark, root, "alert_docs").select(string_uuid_key("doc")),
+        export=read_table(spark, root, "raw_alerts").select("uuid"),
+        index=read_table(spark, root, "fallback_docs").select("id"))
+
+
 SAMPLE_SEED = 20260202
 
 

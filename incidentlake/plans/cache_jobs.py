@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from incidentlake.operators import cache
+from incidentlake.operators import cache, cache_size
 from incidentlake.sources.tables import read_table
 
 REPLAY_TTLS_S = [60, 300, 3_600, 21_600]
@@ -79,3 +79,8 @@ def approx_distinct_keys_by_day(spark: SparkSession, root: str) -> DataFrame:
 def cache_write_effectiveness(spark: SparkSession, root: str) -> DataFrame:
     """Per usable cache write: lookups served, first and last served time."""
     return cache.write_effectiveness(_lookups(spark, root), _writes(spark, root))
+
+
+def peak_cache_size_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Most entries and bytes alive at one moment of each UTC day."""
+    return cache_size.peak_size_by_day(_writes(spark, root))

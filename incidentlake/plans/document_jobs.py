@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from incidentlake.config import RunFolder
-from incidentlake.operators import cleaning, documents, geo, publish
+from incidentlake.operators import cleaning, documents, geo, history, publish
 from incidentlake.operators.ordering import first_rows, rows_at_offset
 from incidentlake.operators.sampling import sample_with_replacement
 from incidentlake.plans.alert_reports import build_reports
@@ -152,6 +153,29 @@ def publish_raw_alerts(spark: SparkSession, root: str, folder: str | None = None
     return index.read()
 
 
+def alert_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every successive state of each stored alert and the arrivals it held for."""
+    return history.alert_versions(_docs(spark, root))
+
+
+def publish_alerts_by_uuid(docs: DataFrame, index: KeyedTable) -> DataFrame:
+    """Publish each alert's latest document into ``index`` (id, document), which may hold others.
+
+    Returns the index after the run with the action taken per id: created,
+    replaced or kept.
+    """
+    before = index.read().select("id", F.col("document").alias("_old"))
+    new = documents.current_alerts(docs).select(F.col("uuid").alias("id"), F.col("doc").alias("document"))
+    version = max(index.versions(), default=-1) + 1
+    action = (F.when(F.col("_new").isNull(), "kept").when(F.col("_known").isNull(), "created")
+              .otherwise("replaced"))
+    outcome = (before.withColumn("_known", F.lit(True)).join(new.withColumn("_new", F.lit(True)), "id", "full")
+               .select("id", F.coalesce("document", "_old").alias("document"), action.alias("action")))
+    outcome = materialize(outcome, f"{index.path}__actions/{version}")
+    index.upsert(outcome.filter("action <> 'kept'").select("id", "document"), version)
+    return outcome
+
+
 def box_hourly_incidents(spark: SparkSession, root: str) -> DataFrame:
     """Documents and distinct alerts per box and UTC publish hour."""
     return geo.box_hourly_incidents(_docs(spark, root), _boxes(spark, root))

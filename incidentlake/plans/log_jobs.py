@@ -34,3 +34,8 @@ def orphan_log_lines(spark: SparkSession, root: str) -> DataFrame:
     logs.shipped_events(known, containers).write.partitionBy("index").parquet(run("shipped"))
     logs.orphan_lines(lines, containers).write.parquet(run("orphans"))
     return spark.read.parquet(run("orphans"))
+
+
+def log_message_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """What each container logs most: messages that differ only in ids and numbers."""
+    return logs.message_patterns(_lines(spark, root), _containers(spark, root))
