@@ -9,6 +9,7 @@ from incidentlake.operators import boxes, cache_size, history, logs
 from incidentlake.operators.documents import current_alerts
 from incidentlake.operators.ordering import with_neighbour
 from incidentlake.plans.document_jobs import publish_alerts_by_uuid
+from incidentlake.plans.feed_jobs import feed_to_reports
 from incidentlake.sources.keyed_table import KeyedTable
 
 HOUR = 3_600_000
@@ -141,3 +142,15 @@ def test_publishing_again_keeps_other_alerts(spark, scratch):
     assert again == {"a": "replaced", "k": "kept", "n": "replaced"}
     assert sorted(map(tuple, index.read().collect())) == before
     assert dict(before)["n"] == '{"uuid": "n", "v": 2}' and current_alerts(docs).count() == 2
+
+
+def test_daily_run_counts_equal_alerts_once(spark, scratch):
+    alert = {"uuid": "a", "type": "jam", "city": "X", "street": "S", "pubMillis": 86_400_000}
+    body = {"alerts": [alert, {**alert, "comments": [1]}, {**alert, "nThumbsUp": 1}, {"uuid": "b"}, 7]}
+    _polls(spark, [(1, 200, body), (2, 200, body), (1, 500, {"alerts": [{**alert, "uuid": "c"}]}), (1, 200, '{"alerts":[')]
+           ).write.parquet(f"{scratch}/feed_polls.parquet")
+    got = {r.report: (r.type, r.city, r.street, r.day_epoch, r.total_incidents)
+           for r in feed_to_reports(spark, scratch).collect()}
+    assert got == {"by_type": ("JAM", None, None, None, 2), "by_city": (None, "X", None, None, 2),
+                   "by_type_city": ("JAM", "X", None, None, 2), "by_street_city": (None, "X", "S", None, 2),
+                   "by_day": (None, None, None, 1, 2)}
