@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 WORD_GAP = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 PRIOR_NGRAMS = 1000
+PRIOR_BUCKET = 10
 BLANKS = " \t\n\x0b\f\r"
 
 
@@ -86,13 +87,22 @@ def bucket_weights(docs: DataFrame, trusted_ids: DataFrame, n: int, buckets: int
     """Log ratio of each bucket's share in the trusted set to its share in ``docs``.
 
     The trusted share leans on the corpus share as if ``PRIOR_NGRAMS`` n-grams
-    had been seen there, so that a small trusted set condemns nothing.  One pass
-    counts both; ``trusted_ids`` (doc_id) must be small enough to broadcast.
-    Without any trusted document every weight is zero.
+    had been seen there, so that a small trusted set condemns nothing, and
+    ``PRIOR_BUCKET`` more in every bucket, so that a bucket too rare to be
+    expected among the trusted n-grams weighs almost nothing.
+
+    One pass counts all documents on both sides.  ``trusted_ids`` (doc_id) may
+    be of any size: they meet the documents in a shuffle, which carries bucket
+    numbers and no text.  Without any trusted document every weight is zero.
     """
-    marked = docs.select("doc_id", "text").join(
-        F.broadcast(trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(1))), "doc_id", "left")
-    counts = (marked.select(F.explode(ngram_buckets(words_of(F.col("text")), n, buckets)).alias("bucket"), "trusted")
+    trusted = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(1))
+    number = "smallint" if buckets <= 1 << 15 else "int"
+    found = docs.select("doc_id", ngram_buckets(words_of(F.col("text")), n, buckets)
+                        .cast(f"array<{number}>").alias("found"))
+    # Rows without an id match nothing; in the join they would all go to one task.
+    marked = (found.where("doc_id is not null").join(trusted.hint("shuffle_hash"), "doc_id", "left")
+              .unionByName(found.where("doc_id is null"), allowMissingColumns=True))
+    counts = (marked.select(F.explode("found").alias("bucket"), "trusted")
               .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("trusted"))
               .collect())
     raw_total = sum(r["raw"] for r in counts)
@@ -100,27 +110,24 @@ def bucket_weights(docs: DataFrame, trusted_ids: DataFrame, n: int, buckets: int
     weights = [0.0] * buckets
     for r in counts:
         expected = trusted_total * r["raw"] / raw_total
-        prior = PRIOR_NGRAMS * r["raw"] / raw_total
+        prior = PRIOR_NGRAMS * r["raw"] / raw_total + PRIOR_BUCKET
         weights[r["bucket"]] = math.log((r["trusted"] + prior) / (expected + prior))
     return weights
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, n: int = 3, buckets: int = 8192,
-                     min_score: float = -1.0, max_trusted: int = 20_000) -> DataFrame:
+                     min_score: float = -1.0) -> DataFrame:
     """Judge every document of ``docs`` (doc_id, text).
 
-    ``labels`` (doc_id, quality) names the trusted documents: those of quality
-    1, at most ``max_trusted`` of them, picked by a hash of their id.  All
-    documents make the corpus side.  Returns one row for each input row:
+    ``labels`` (doc_id, quality) names the trusted documents: all those of
+    quality 1.  All documents make the corpus side.  Returns one row for each input row:
     doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, kept and score.
 
     Null and empty texts have zero words and fail the base rules; their score
     is 0.  Repeated rows each get a row.  Other columns are ignored.
     """
-    trusted = (labels.where((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted))
-    weights = bucket_weights(docs, trusted, n, buckets)
+    weights = bucket_weights(docs, labels.where("quality = 1 and doc_id is not null"), n, buckets)
     # A constant array: parsed once when the plan is made, not once per row.
     table = F.split(F.lit(",".join(f"{w:.5f}" for w in weights)), ",").cast("array<double>")
 

@@ -156,6 +156,17 @@ def test_quality_rules_match_plain_counts(spark):
             assert row.kept == (row.doc_id < 40)
 
 
+def test_quality_rules_keep_rare_languages(spark):
+    """Clean texts pass however rare their language is, and whether or not any of them is trusted."""
+    ids = [r.id for r in spark.range(20_300).orderBy(F.xxhash64("id"), "id").collect()]
+    texts = dict.fromkeys(ids, prose(0, 60))
+    texts |= {i: prose(i, 60).translate(str.maketrans("bklmt", "cdfgh")) for i in ids[-300:]}
+    unknown = prose(1, 60).translate(str.maketrans("bklmt", "vwxyz"))
+    docs = spark.createDataFrame([*texts.items(), (-1, unknown), (None, unknown)], "doc_id long, text string")
+    judged = quality_rules.quality_verdicts(docs, labels(spark, [(i, 1, 0) for i in ids]))
+    assert judged.where("not kept").count() == 0
+
+
 def test_classifiers_separate_held_out_documents(spark):
     texts, marks = [], []
     for k in range(240):
