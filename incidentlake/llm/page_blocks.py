@@ -16,9 +16,15 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that run inside a line of text; all others part blocks.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp "
-    "small span strike strong sub sup time tt u var wbr".split())
+    "small span strike strong sub sup time tt u var wbr "
+    # Formulas are part of the sentence around them.
+    "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace "
+    "msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 #: Elements whose text is never shown as part of the page.
-HIDDEN = frozenset("script style noscript template title textarea select svg iframe object math canvas".split())
+HIDDEN = frozenset("script style noscript template title textarea select svg iframe object canvas "
+                   "annotation annotation-xml".split())
+#: Elements in which, as in themselves, a closing slash ends the element.
+FOREIGN = frozenset(("svg", "math"))
 _NAMES = re.compile(r"[a-z]+")
 
 
@@ -60,7 +66,7 @@ class _Reader(HTMLParser):
                         break
                     if self.open[depth][0] not in INLINE and self.open[depth][0] != "p":
                         break
-        elif tag == "br":
+        elif tag in ("br", "mtd"):
             self.parts.append(" ")
         if tag in VOID:
             return
@@ -71,7 +77,10 @@ class _Reader(HTMLParser):
         self.links += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
-        self.handle_starttag(tag, attrs)  # a slash does not close an HTML element
+        self.handle_starttag(tag, attrs)
+        # A slash does not close an HTML element.
+        if tag not in VOID and (tag in FOREIGN or any(around in FOREIGN for around, _ in self.open)):
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from incidentlake.llm import (
-    bpe_trie, components, decontamination, main_text, quality_rules, quality_trees, repeated_passages, simhash,
-    token_counts, toxicity, warc,
+    bpe_trie, components, decontamination, main_text, page_blocks, quality_rules, quality_trees, repeated_passages,
+    simhash, token_counts, toxicity, warc,
 )
 
 BYTE_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -202,6 +202,12 @@ def test_main_text_leaves_the_rest_of_the_page(spark):
     assert [found[k].text for k in (2, 3, 4)] == ["", "", ""]
 
 
+def test_drawings_and_formulas_lose_no_text():
+    page = ("<article><svg width=1 /><p>Here <math><mi>x</mi><mo>=</mo><mn>2</mn><mspace/></math> holds.</p>"
+            "<svg><path d=z /><text>Hidden</text></svg><math/><p>The end.</p></article>")
+    assert [b.text for b in page_blocks.blocks_of(page)] == ["Here x=2 holds.", "The end."]
+
+
 def test_archives_round_trip(spark, scratch):
     big = "<p>" + prose(1, 400)
     htmls = [big, "", None, "short", "short", big, "a\r\n\r\nb" * 40, "é" * 60, big]
