@@ -94,7 +94,8 @@ class PassageIndex:
     def matched(self, words: np.ndarray, start: int, passage: int) -> int:
         """Words that agree where the passage lies over the document."""
         own = self.words[self.starts[passage]:self.starts[passage + 1]]
-        low, high = max(0, -start), min(len(own), len(words) - start)
+        low = max(0, -start)
+        high = max(low, min(len(own), len(words) - start))  # a passage beside the document covers none of it
         return int((words[start + low:start + high] == own[low:high]).sum())
 
 
@@ -127,8 +128,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 12, errors:
             code = index.codes.get
 
             def flush(ids: list, texts: list[np.ndarray]) -> Iterator[tuple]:
-                starts = np.cumsum([0] + [len(t) + width for t in texts])
-                words = np.concatenate([x for t in texts for x in (t, gap)])
+                starts = np.cumsum([width] + [len(t) + width for t in texts])
+                words = np.concatenate([gap, *[x for t in texts for x in (t, gap)]])
                 best: dict[tuple[int, int], tuple[int, int]] = {}
                 for start, passage in index.overlaps(words):
                     end = start + index.starts[passage + 1] - index.starts[passage]

@@ -138,6 +138,14 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert all(r.n_matched == r.n_item_words and r.first_word == 40 for r in found if r.doc_id < 8)
 
 
+def test_passage_ends_are_found_wherever_the_document_stands(spark):
+    item = prose(200, 20)
+    text = f"{' '.join(item.split()[-10:])} {prose(1, 40)}"
+    bench = spark.createDataFrame([(0, item)], "item_id long, text string")
+    found = decontamination.contaminated(table(spark, [text] * 3).coalesce(1), bench).collect()
+    assert sorted((r.doc_id, r.first_word, r.n_matched) for r in found) == [(k, 0, 10) for k in range(3)]
+
+
 def test_quality_rules_match_plain_counts(spark):
     good = [prose(k, 80) + "." for k in range(40)]
     junk = [" ".join(w + "%%%" for w in prose(k, 80).split()) for k in range(50, 60)]
