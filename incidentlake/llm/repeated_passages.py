@@ -1,13 +1,13 @@
 """Removal of passages that an earlier document already holds.
 
 Only words inside a window of ``window`` consecutive words that also stands in
-a document with a smaller id are removed.  Such windows are found level by
-level, each level twice as long as the one before: a long window can only
-repeat if the shorter ones in it do, so just the windows repeated at one level
-are extended and exchanged at the next, and the search ends as soon as none is
-left.  The first level exchanges only locally minimal hashes.  Every full
-window holds at least one of these, at the same place wherever the window
-stands, so nothing is missed.
+a document with a smaller id are removed.  Such windows are found on two
+levels, half windows and full ones: a full window can only repeat if the halves
+in it do, so just the full windows around repeated halves are exchanged.  The
+first level exchanges only locally minimal hashes.  Every full window holds at
+least one of these, at the same place wherever the window stands, so nothing is
+missed.  One doubling is enough, as it ends at the full length; starting with
+shorter windows would only exchange more hashes, most of them of common phrases.
 """
 
 from __future__ import annotations
