@@ -1,4 +1,4 @@
-"""Corpus jobs over the tables ``documents``, ``pages``, ``benchmark`` and ``labels``.
+"""Corpus jobs over the tables ``documents``, ``pages``, ``benchmark``, ``labels`` and ``conversations``.
 
 Each takes the session and the folder of the tables and returns one row per
 document or page, unless it says otherwise.
@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from incidentlake.config import RunFolder
 from incidentlake.llm.bpe_trie import encode_texts
+from incidentlake.llm.common_lines import drop_common_lines
+from incidentlake.llm.conversation_trie import prefix_trie
 from incidentlake.llm.decontamination import contaminated
+from incidentlake.llm.lexical_search import search
 from incidentlake.llm.main_text import extract_main_text
 from incidentlake.llm.quality_rules import quality_verdicts
 from incidentlake.llm.quality_trees import quality_scores
@@ -88,3 +91,24 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
 def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Each document's base figures and the verdict of the quality rules."""
     return quality_verdicts(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def documents_without_common_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of each document, how many were common ones held by a later document, and a digest of the rest."""
+    cut = drop_common_lines(read_table(spark, root, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def conversation_prefixes(spark: SparkSession, root: str) -> DataFrame:
+    """Shared beginnings of conversations, branched off in fives, and what storing each once would save.
+
+    Conversations of each five share a head of up to 8 turns, taken from the first of the five.
+    """
+    conv_id = F.col("conv_id")
+    return prefix_trie(read_table(spark, root, "conversations"), base_of=conv_id - conv_id % 5,
+                       head=F.crc32(conv_id.cast("string").cast("binary")) % 9)
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by keywords."""
+    return search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
