@@ -2,8 +2,9 @@
 
 A document fails the base rules if it is too short or mostly repeats itself.
 The others are judged by how their character n-grams compare with a trusted
-set: each word gives the n-gram at its end, hashed into a fixed number of
-buckets, and a document's score is the mean over its n-grams of
+set: words are cut into n-grams from their start, so that every character
+counts, these are hashed into a fixed number of buckets, and a document's score
+is the mean over its n-grams of
 
     log P(bucket | trusted documents) - log P(bucket | all documents).
 
@@ -77,10 +78,10 @@ def duplicate_line_count(text: Column) -> Column:
     return let(lines, lambda ls: F.size(ls) - F.size(F.array_distinct(ls))).cast("long")
 
 
-def ngram_buckets(words: Column, n: int, buckets: int) -> Column:
-    """The bucket of each word's last ``n`` characters."""
-    return F.transform(words, lambda w: F.pmod(
-        F.xxhash64(F.substring(w, -n, n)), F.lit(buckets)).cast("int"))
+def ngram_buckets(text: Column, n: int, buckets: int) -> Column:
+    """Buckets of a text's n-grams: its words, cut every ``n`` characters; the last piece may be shorter."""
+    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"[^\x20\x09-\x0D]{{1,{n}}}"), F.lit(0))
+    return F.transform(pieces, lambda piece: F.pmod(F.xxhash64(piece), F.lit(buckets)).cast("int"))
 
 
 def bucket_weights(docs: DataFrame, trusted_ids: DataFrame, n: int, buckets: int) -> list[float]:
@@ -97,7 +98,7 @@ def bucket_weights(docs: DataFrame, trusted_ids: DataFrame, n: int, buckets: int
     """
     trusted = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(1))
     number = "smallint" if buckets <= 1 << 15 else "int"
-    found = docs.select("doc_id", ngram_buckets(words_of(F.col("text")), n, buckets)
+    found = docs.select("doc_id", ngram_buckets(F.col("text"), n, buckets)
                         .cast(f"array<{number}>").alias("found"))
     # Rows without an id match nothing; in the join they would all go to one task.
     marked = (found.where("doc_id is not null").join(trusted.hint("shuffle_hash"), "doc_id", "left")
@@ -115,8 +116,8 @@ def bucket_weights(docs: DataFrame, trusted_ids: DataFrame, n: int, buckets: int
     return weights
 
 
-def quality_verdicts(docs: DataFrame, labels: DataFrame, n: int = 3, buckets: int = 8192,
-                     min_score: float = -1.0) -> DataFrame:
+def quality_verdicts(docs: DataFrame, labels: DataFrame, n: int = 4, buckets: int = 8192,
+                     min_score: float = -0.5) -> DataFrame:
     """Judge every document of ``docs`` (doc_id, text).
 
     ``labels`` (doc_id, quality) names the trusted documents: all those of
@@ -134,9 +135,11 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, n: int = 3, buckets: in
     def from_words(ws: Column) -> Column:
         return F.struct(
             F.size(ws).cast("long").alias("n_words"),
-            repeated_word_count(ws).alias("n_repeat_words"),
-            F.aggregate(ngram_buckets(ws, n, buckets), F.lit(0.0),
-                        lambda total, b: total + F.get(table, b)).alias("total"))
+            repeated_word_count(ws).alias("n_repeat_words"))
+
+    def mean_weight(found: Column) -> Column:
+        total = F.aggregate(found, F.lit(0.0), lambda total, b: total + F.get(table, b))
+        return F.when(F.size(found) > 0, total / F.size(found)).otherwise(0.0)
 
     text = F.coalesce(F.col("text"), F.lit(""))
     judged = (docs.select("doc_id", text.alias("text"))
@@ -145,11 +148,11 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, n: int = 3, buckets: in
                       (F.char_length("text") - F.char_length(F.translate("text", SYMBOLS, "")))
                       .cast("long").alias("n_symbols"),
                       duplicate_line_count(F.col("text")).alias("n_dup_lines"),
-                      let(words_of(F.col("text")), from_words).alias("w"))
+                      let(words_of(F.col("text")), from_words).alias("w"),
+                      let(ngram_buckets(F.col("text"), n, buckets), mean_weight).alias("score"))
               .select("*", "w.*"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    score = F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words")).otherwise(0.0)
-    return (judged.withColumn("base_failed", failed).withColumn("score", score)
+    return (judged.withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "base_failed", "kept", "score"))
