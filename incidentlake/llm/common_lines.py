@@ -130,6 +130,8 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40,
                .applyInPandas(_look_up(min_docs), "doc_id long, h long")
                .groupBy("doc_id").agg(F.collect_set("h").alias("dropped")))
     texts = docs.drop("dropped", "n_lines", "n_dropped", "kept")
-    found = texts.where("doc_id is not null").join(materialize(dropped, folder("dropped")), "doc_id", "left")
+    # Merged at every size: what is dropped grows with the corpus, so it isn't broadcast.
+    found = texts.where("doc_id is not null").join(
+        materialize(dropped, folder("dropped")).hint("merge"), "doc_id", "left")
     return (found.unionByName(texts.where("doc_id is null"), allowMissingColumns=True)
             .withColumn("cut", _cut(min_chars)).select(*texts.columns, "cut.*"))
