@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 WORD_GAP = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
-PRIOR_NGRAMS = 1000
-PRIOR_BUCKET = 10
+PRIOR_NGRAMS = 300
+PRIOR_BUCKET = 20
 BLANKS = " \t\n\x0b\f\r"
 
 
@@ -117,7 +117,7 @@ def bucket_weights(docs: DataFrame, trusted_ids: DataFrame, n: int, buckets: int
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, n: int = 4, buckets: int = 8192,
-                     min_score: float = -0.5) -> DataFrame:
+                     min_score: float = -0.4) -> DataFrame:
     """Judge every document of ``docs`` (doc_id, text).
 
     ``labels`` (doc_id, quality) names the trusted documents: all those of
