@@ -31,6 +31,22 @@ def drop_top_level_key(doc: Column | str, key: str) -> Column:
     return F.to_json(F.map_filter(doc_as_map(doc), lambda k, v: k != F.lit(key)))
 
 
+# Marks text that was a bare number; no valid text contains this code point.
+_NUMBER = "\ufdd0"
+_BEFORE_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+_JSON_NUMBER = r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?![\w.+-])"
+
+
+def numbers_as_text(doc: Column | str) -> Column:
+    """JSON text whose numbers became marked strings, so that parsing keeps their every digit."""
+    return F.regexp_replace(_col(doc), f"(?s){_BEFORE_NUMBER}{_JSON_NUMBER}", f'$1"{_NUMBER}$2"')
+
+
+def numbers_restored(value: Column) -> Column:
+    """A value parsed from ``numbers_as_text``, with its own and all inner numbers as they were."""
+    return F.regexp_replace(value, f'^{_NUMBER}|"{_NUMBER}([^"]*+)"', "$1")
+
+
 def json_text_fields(doc: Column | str, fields: list[str]) -> Column:
     """Parse named top-level fields as text.
 

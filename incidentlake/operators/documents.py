@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from incidentlake.functions.json import doc_keys, drop_top_level_key
+from incidentlake.functions.json import doc_keys, drop_top_level_key, numbers_as_text, numbers_restored
 from incidentlake.functions.text import trim_text
 from incidentlake.operators.ordering import global_ordinal
 from incidentlake.schemas import RAW_FIELDS
@@ -23,13 +23,17 @@ def parse_text_fields(doc: Column | str, fields: list[str]) -> Column:
     """Parse named top-level fields as text plus a corrupt-record marker.
 
     The struct's ``_corrupt_doc`` field holds the input when it is not a
-    JSON object; strings come back unchanged and other JSON values as their
-    JSON text.
+    JSON object.  Read the others with ``text_field``.
     """
     schema = T.StructType([T.StructField(f, T.StringType(), True) for f in fields]
                           + [T.StructField(_CORRUPT, T.StringType(), True)])
     c = F.col(doc) if isinstance(doc, str) else doc
-    return F.from_json(c, schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    return F.from_json(numbers_as_text(c), schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+
+
+def text_field(parsed: str, field: str) -> Column:
+    """A parsed field: strings unchanged, other JSON values as their JSON text, digits kept."""
+    return numbers_restored(F.col(parsed).getField(field))
 
 
 def discover_fields(docs: DataFrame, exclude: tuple[str, ...] = ("_id",)) -> DataFrame:
@@ -50,11 +54,11 @@ def flatten_documents(docs: DataFrame, fields: list[str] | None = None,
     JSON text; absent keys and JSON nulls become the empty string.  Documents
     that are not JSON objects are dropped.
     """
-    fields = list(fields or RAW_FIELDS)
+    fields = RAW_FIELDS if fields is None else fields
     parsed = docs.select(*keep, "doc", parse_text_fields("doc", fields).alias("_j"))
     # Blank text parses without an error but has no keys.
     valid = parsed.filter(doc_keys("doc").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull())
-    return valid.select(*keep, *[F.coalesce(F.col("_j").getField(f), F.lit("")).alias(f)
+    return valid.select(*keep, *[F.coalesce(text_field("_j", f), F.lit("")).alias(f)
                                  for f in fields])
 
 
@@ -82,7 +86,7 @@ def fill_placeholders(docs: DataFrame, fields: tuple[str, ...] = PLACEHOLDER_FIE
     for f in fields:
         present = F.coalesce(F.array_contains("_keys", F.lit(f)), F.lit(False))
         placeholder = F.concat(F.lit(f"sin-{f}-"), F.col("ordinal").cast("string"))
-        cols.append(F.when(present, F.col("_j").getField(f)).otherwise(placeholder).alias(f))
+        cols.append(F.when(present, text_field("_j", f)).otherwise(placeholder).alias(f))
     return numbered.select("_id", "ordinal", *cols)
 
 

@@ -29,6 +29,20 @@ def enrich_logs(lines: DataFrame, containers: DataFrame, size_checked: bool = Fa
     return lines.join(_metadata(containers, size_checked), "container_id", "left")
 
 
+def attach_container_of_file(lines: DataFrame, containers: DataFrame, digits: int = 12) -> DataFrame:
+    """Attach the container whose id begins like the name of the line's file (``path``).
+
+    The first ``digits`` characters count; of several such containers, the one
+    with the smallest id is taken, and without any all its columns are null.
+    """
+    short = containers.groupBy(F.substring("container_id", 1, digits).alias("_short")).agg(
+        F.min(F.struct(*METADATA_COLUMNS)).alias("_container"))
+    if containers.count() <= BROADCAST_METADATA_LIMIT:
+        short = F.broadcast(short)
+    named = lines.withColumn("_short", F.substring(F.substring_index("path", "/", -1), 1, digits))
+    return named.join(short, "_short", "left").select(*lines.columns, "_container.*")
+
+
 def route_daily(events: DataFrame, prefix: str = "logstash-") -> DataFrame:
     """Add ``index``: ``prefix`` plus the UTC date of ``ts`` as yyyy.MM.dd."""
     return events.withColumn("index", daily_index_name("ts", prefix))

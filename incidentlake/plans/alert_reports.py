@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from incidentlake.config import RunFolder
 from incidentlake.operators import cleaning, history, reports
-from incidentlake.operators.documents import string_uuid_key
+from incidentlake.operators.documents import string_uuid_key, union_batches
 from incidentlake.operators.ordering import global_ordinal
-from incidentlake.operators.publish import replace_indexes, report_documents
+from incidentlake.operators.publish import replace_indexes, report_documents, report_indexes
 from incidentlake.operators.sampling import bernoulli_sample
 from incidentlake.schemas import RAW_FIELDS, REPORT_COLUMNS, REPORT_LABELS
 from incidentlake.sources.delimited import (
-    content_fingerprint, read_raw_csv, write_csv_with_header, write_delimited,
+    content_fingerprint, read_clean_csv, read_csv_batch, read_delimited, read_raw_csv, write_csv_with_header,
+    write_delimited,
 )
 from incidentlake.sources.tables import materialize, read_table
 
@@ -99,6 +100,29 @@ def write_report_folders(report_table: DataFrame, run: RunFolder) -> None:
         write_delimited(one, run(name))
 
 
+def read_report_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """The combined report table from the CSV folders that ``write_report_folders`` left in ``folder``."""
+    numbers = ("day_epoch", "total_incidents")
+    parts = [read_delimited(spark, f"{folder}/{name}", ", ".join(
+        f"{c} {'long' if c in numbers else 'string'}" for c in REPORT_COLUMNS[name])).withColumn("report", F.lit(label))
+        for label, name in REPORT_LABELS.items()]
+    return union_batches(*parts)
+
+
+def reports_from_batches(spark: SparkSession, batches: list[str], run: RunFolder) -> DataFrame:
+    """The five reports over CSV export batches whose columns differ.
+
+    Each batch is a CSV file or folder with its own header.  Batches are united
+    by column name; rows equal in all raw columns count once, in however many
+    batches they stand.  Null and empty values are the same.
+    """
+    raw = union_batches(*[read_csv_batch(spark, path, RAW_FIELDS) for path in batches])
+    write_delimited(cleaning.clean_alerts(raw), run("cleaned_records"))
+    table = materialize(reports.incident_reports(read_clean_csv(spark, run("cleaned_records"))), run("reports_parquet"))
+    write_report_folders(table, run)
+    return table
+
+
 def build_reports(clean: DataFrame, run: RunFolder) -> DataFrame:
     """Write cleaned records and the five reports; return the report table."""
     clean = materialize(clean, run("cleaned_records_parquet"))
@@ -178,13 +202,14 @@ def sample_alerts_fraction(spark: SparkSession, root: str, fraction: float = 0.0
     return bernoulli_sample(_raw(spark, root), fraction, seed)
 
 
-def publish_report_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Index documents for the five reports, each index replaced whole."""
-    run = RunFolder(spark, "publish_report_documents")
-    table = reports.incident_reports(_clean(spark, root))
-    docs = report_documents(table)
-    replace_indexes(docs, run("indexes"))
-    return spark.read.schema(docs.schema).parquet(run("indexes")).select("index", "id", "fields")
+def publish_report_documents(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Index documents for the five reports, each index replaced whole.
+
+    ``folder`` names the run folder of an earlier publication to replace.
+    """
+    run = RunFolder(spark, "publish_report_documents", exact=folder)
+    docs = report_documents(reports.incident_reports(_clean(spark, root)))
+    return replace_indexes(docs, report_indexes(spark, run("indexes"))).where("action <> 'deleted'").drop("action")
 
 
 def verify_load(spark: SparkSession, root: str) -> DataFrame:

@@ -95,6 +95,8 @@ def export_alerts_csv(spark: SparkSession, root: str) -> DataFrame:
     docs = _docs(spark, root)
     names = [r.field for r in documents.discover_fields(docs).collect()]
     fields = export_field_order(names)
+    if not fields:  # no documents, so neither columns nor a file
+        return spark.createDataFrame([], "struct<>")
     flat = materialize(documents.flatten_documents(docs, fields, keep=()), run("flat_parquet"))
     write_csv_with_header(flat, run("alerts_csv"))
     return flat
@@ -166,13 +168,13 @@ def publish_alerts_by_uuid(docs: DataFrame, index: KeyedTable) -> DataFrame:
     """
     before = index.read().select("id", F.col("document").alias("_old"))
     new = documents.current_alerts(docs).select(F.col("uuid").alias("id"), F.col("doc").alias("document"))
-    version = max(index.versions(), default=-1) + 1
     action = (F.when(F.col("_new").isNull(), "kept").when(F.col("_known").isNull(), "created")
               .otherwise("replaced"))
     outcome = (before.withColumn("_known", F.lit(True)).join(new.withColumn("_new", F.lit(True)), "id", "full")
                .select("id", F.coalesce("document", "_old").alias("document"), action.alias("action")))
-    outcome = materialize(outcome, f"{index.path}__actions/{version}")
-    index.upsert(outcome.filter("action <> 'kept'").select("id", "document"), version)
+    outcome = materialize(outcome, RunFolder(docs.sparkSession, "search_index_changes").path)
+    index.upsert(outcome.filter("action <> 'kept'").select("id", "document"),
+                 version=max(index.versions(), default=-1) + 1)
     return outcome
 
 

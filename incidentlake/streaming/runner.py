@@ -35,15 +35,21 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     return query
 
 
-def stream_text_lines(spark: SparkSession, folder: str, pattern: str = "*.log") -> DataFrame:
-    """One event per line of closed text files matching ``pattern``.
-
-    Each event carries the file path and the file's modification time as
-    ``ts``.  Files already seen are not re-read, so logs should be rotated
-    into the folder rather than appended to in place.
+def stream_text_lines(spark: SparkSession, folder: str, pattern: str = "*.log",
+                      files_per_batch: int | None = None) -> DataFrame:
+    """One event per line of the text files below ``folder`` whose names match ``pattern``.
+
+    Only a line feed ends a line.  Each event carries the file's path, its
+    modification time as ``ts``, and ``block``, the first byte of the piece of
+    the file that was read by one task.  Files already seen are not re-read, so
+    logs should be rotated into the folder rather than appended to in place.
     """
-    lines = (spark.readStream.format("text").option("pathGlobFilter", pattern).load(folder)
-             .select(F.col("value").alias("message"),
-                     F.col("_metadata.file_path").alias("path"),
-                     F.col("_metadata.file_modification_time").alias("ts")))
-    return lines
+    reader = (spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
+              .option("pathGlobFilter", pattern))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    # File paths are URIs; a plus sign in one means itself.
+    path = F.url_decode(F.replace(F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    return reader.load(folder).select(
+        F.col("value").alias("message"), path.alias("path"), F.col("_metadata.file_modification_time").alias("ts"),
+        F.col("_metadata.file_block_start").alias("block"))
