@@ -9,36 +9,22 @@ Two kinds of question are answered over tables instead of a live cache:
   (``flag_repeats``).  Whether a read hits depends on the last *miss*, not
   the last read, so ``lag`` or session windows give wrong answers.
 
-Both are split by (key, time bucket) so that a key holding a large share of
-all requests is spread over many tasks.  The as-of lookup carries the last
-write of earlier buckets through one small row per (key, bucket).  The
-fill-on-miss replay summarises each bucket as a map from the expiry in force
-when the bucket starts to the expiry in force when it ends, chains those
-summaries per key, and then replays every bucket in parallel from its known
-starting expiry.
+Both sort their rows into partitions of like size, whatever the keys, so a key
+that holds a large share of all requests is spread over many tasks.
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from incidentlake.config import ensure_rdd_checkpoint_dir
 from incidentlake.functions.time import ms_utc_date
-
-# The grouped pandas functions below travel to executors by value, so the
-# workers need numpy and pandas but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from incidentlake.operators.ordering import carry_forward, laid_out
+from incidentlake.operators.replay import flag_repeats
 
 DEFAULT_TTL_S = 60
-DEFAULT_BUCKET_MS = 3_600_000
-_NO_EXPIRY = np.iinfo(np.int64).min
 
 WRITE_STRUCT = T.StructType([
     T.StructField("written_ms", T.LongType()),
@@ -64,48 +50,24 @@ def usable_writes(writes: DataFrame, default_ttl_s: int = DEFAULT_TTL_S) -> Data
                     (F.col("written_ms") + life * F.lit(1000)).cast("long").alias("expires_at")))
 
 
-def latest_write_asof(reads: DataFrame, writes: DataFrame,
-                      bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def latest_write_asof(reads: DataFrame, writes: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Each read with ``w``, the latest usable write of its key at or before its ms.
 
     Ties go to the larger ``written_ms`` then the larger ``seq``; a write at
     the same ms as the read counts as earlier.  ``reads`` has request_id, key,
     ms; ``writes`` comes from ``usable_writes``.  ``w`` is null when the key
     has no earlier write.
+
+    Reads and writes are sorted together into partitions of like size, each of
+    which takes over at most one write from those before it.
     """
-    wstruct = F.struct("written_ms", "seq", "value", "expires_at")
-    r = reads.select("key", F.col("ms").alias("_t"), F.lit(1).alias("_kind"),
-                     F.col("request_id").alias("_tie"), "request_id", "ms",
-                     F.lit(None).cast(WRITE_STRUCT).alias("_w"))
-    w = writes.select("key", F.col("written_ms").alias("_t"), F.lit(0).alias("_kind"),
-                      F.col("seq").alias("_tie"), F.lit(None).cast("long").alias("request_id"),
-                      F.lit(None).cast("long").alias("ms"), wstruct.alias("_w"))
-    bucket = F.floor(F.col("_t") / F.lit(bucket_ms)).cast("long")
-    r = r.withColumn("_b", bucket)
-    w = w.withColumn("_b", bucket)
-
-    # The latest write of each earlier bucket, carried forward per key over
-    # one row per (key, bucket); a key's rows number its active buckets.
-    last_of_bucket = (w.groupBy("key", "_b")
-                      .agg(F.max_by("_w", F.struct("_t", "_tie")).alias("_last")))
-    read_buckets = r.select("key", "_b").distinct()
-    marks = read_buckets.join(last_of_bucket, ["key", "_b"], "full_outer")
-    earlier = Window.partitionBy("key").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (marks.select("key", "_b", F.last("_last", ignorenulls=True).over(earlier).alias("_w"))
-             .filter(F.col("_w").isNotNull())
-             .select("key", F.lit(None).cast("long").alias("_t"), F.lit(-1).alias("_kind"),
-                     F.lit(None).cast("long").alias("_tie"), F.lit(None).cast("long").alias("request_id"),
-                     F.lit(None).cast("long").alias("ms"), "_w", "_b"))
-
-    # Reads, writes and each bucket's carried write share one exchange on
-    # (key, bucket); the carried write sorts first in its bucket.
-    rows = r.unionByName(w).unionByName(carry)
-    upto = (Window.partitionBy("key", "_b")
-            .orderBy(F.col("_t").asc_nulls_first(), "_kind", "_tie")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    served = rows.withColumn("_in", F.last("_w", ignorenulls=True).over(upto))
-    return served.filter(F.col("_kind") == F.lit(1)).select(
-        "request_id", "key", "ms", F.col("_in").alias("w"))
+    r = reads.select("key", F.col("ms").alias("_t"), F.lit(1).alias("_kind"), F.col("request_id").alias("_tie"),
+                     F.lit(None).cast(WRITE_STRUCT).alias("_write"))
+    w = writes.select("key", F.col("written_ms").alias("_t"), F.lit(0).alias("_kind"), F.col("seq").alias("_tie"),
+                      F.struct("written_ms", "seq", "value", "expires_at").alias("_write"))
+    rows = laid_out(r.unionByName(w), ["key", "_t", "_kind", "_tie"], num_partitions)
+    return (carry_forward(rows, ["key"], F.col("_write"), "w").where("_kind = 1")
+            .select(F.col("_tie").alias("request_id"), "key", F.col("_t").alias("ms"), "w"))
 
 
 def lookup_with_ttl(reads: DataFrame, writes: DataFrame,
@@ -154,263 +116,7 @@ def lookup_with_fallback(reads: DataFrame, writes: DataFrame, fallback: DataFram
 
 
 # ---------------------------------------------------------------------------
-# Fill-on-miss replay
-
-
-def _concat(batches) -> pd.DataFrame | None:
-    frames = [b for b in batches if len(b)]
-    return pd.concat(frames, ignore_index=True) if frames else None
-
-
-def _group_layout(pdf: pd.DataFrame, cols: list[str]):
-    """Group number of each row and each group's first and end row.
-
-    Rows arrive sorted by ``cols``; a group is a run of equal values.
-    """
-    change = pdf[cols].ne(pdf[cols].shift()).any(axis=1).to_numpy()
-    change[0] = True
-    gid = np.cumsum(change) - 1
-    starts = np.flatnonzero(change)
-    ends = np.append(starts[1:], len(pdf))
-    return gid, starts, ends
-
-
-def _bucket_geometry(pdf: pd.DataFrame, gid: np.ndarray, ends: np.ndarray):
-    """Sortable per-partition positions and the next-expired pointers.
-
-    ``pos`` orders rows by (group, ms) as one int64, so one ``searchsorted``
-    serves every group; ``nxt[i]`` is the first row of i's group at or
-    after ``ms[i] + ttl`` (``len`` when there is none).
-    """
-    ms = pdf["ms"].to_numpy(np.int64)
-    ttl = pdf["_ttl_ms"].to_numpy(np.int64)
-    base = pdf["_b"].to_numpy(np.int64) * pdf["_width"].to_numpy(np.int64)
-    span = int((pdf["_width"].to_numpy(np.int64) + ttl).max()) + 1
-    pos = gid.astype(np.int64) * span + (ms - base)
-    nxt = np.searchsorted(pos, pos + ttl, side="left")
-    n = len(ms)
-    nxt = np.where(nxt >= ends[gid], n, nxt)
-    return ms, ttl, base, span, pos, nxt
-
-
-def _chain_end(nxt: np.ndarray) -> np.ndarray:
-    """Last row reached by following ``nxt`` from each row (pointer doubling)."""
-    n = len(nxt)
-    jump = np.where(nxt >= n, np.arange(n), nxt)
-    while True:
-        nj = jump[jump]
-        if np.array_equal(nj, jump):
-            return jump
-        jump = nj
-
-
-def _position_of(value: np.ndarray, base: np.ndarray, span: int, gid_of_group: np.ndarray) -> np.ndarray:
-    rel = np.clip(value - base, 0, span - 1)
-    return gid_of_group.astype(np.int64) * span + rel
-
-
-def _bucket_summaries(key_cols: list[str]):
-    """mapInPandas body: per bucket, runs of (largest first-miss ms, exit expiry).
-
-    If the expiry entering a bucket is ``e``, the first miss is the first
-    request with ms >= e and the bucket hands on the exit expiry of the run
-    whose largest ms is the first >= e; when none is, ``e`` passes through.
-    Entering expiries lie below max(bucket start + ttl, the group's initial
-    expiry), so only requests before that point (and the next one) can be a
-    bucket's first miss.
-    """
-    cols = key_cols + ["_b"]
-
-    def run(batches):
-        pdf = _concat(batches)
-        if pdf is None:
-            return
-        gid, starts, ends = _group_layout(pdf, cols)
-        ms, ttl, base, span, pos, nxt = _bucket_geometry(pdf, gid, ends)
-        exit_expiry = ms[_chain_end(nxt)] + ttl
-        e0 = pdf["_e0"].to_numpy(np.float64)
-        g_base, g_ttl = base[starts], ttl[starts]
-        g_e0 = np.where(np.isnan(e0[starts]), -np.inf, e0[starts])
-        limit = np.maximum(g_base + g_ttl, g_e0).clip(max=np.iinfo(np.int64).max // 4).astype(np.int64)
-        last_cand = np.minimum(
-            np.searchsorted(pos, _position_of(limit, g_base, span, np.arange(len(starts))), side="left"),
-            ends - 1)
-        is_cand = np.arange(len(ms)) <= last_cand[gid]
-        same_next = np.zeros(len(ms), dtype=bool)
-        same_next[:-1] = (gid[:-1] == gid[1:]) & is_cand[1:] & (exit_expiry[:-1] == exit_expiry[1:])
-        keep = is_cand & ~same_next
-        out = pdf.loc[keep, key_cols + ["_ttl_ms", "_width", "_b", "_e0"]].reset_index(drop=True)
-        out["_run_ms"] = ms[keep]
-        out["_exit"] = exit_expiry[keep]
-        yield out
-
-    return run
-
-
-def _chain_entries(key_cols: list[str]):
-    """mapInPandas body: the expiry entering each bucket, chained in bucket order."""
-
-    def run(batches):
-        pdf = _concat(batches)
-        if pdf is None:
-            return
-        gid, g_starts, g_ends = _group_layout(pdf, key_cols)
-        bid, b_starts, b_ends = _group_layout(pdf, key_cols + ["_b"])
-        run_ms = pdf["_run_ms"].to_numpy(np.int64)
-        exits = pdf["_exit"].to_numpy(np.int64)
-        e0 = pdf["_e0"].to_numpy(np.float64)
-        e_in = np.empty(len(b_starts), dtype=np.int64)
-        e = _NO_EXPIRY
-        current = -1
-        for k, (lo, hi) in enumerate(zip(b_starts, b_ends)):
-            if gid[lo] != current:
-                current = gid[lo]
-                e = _NO_EXPIRY if np.isnan(e0[lo]) else int(e0[lo])
-            e_in[k] = e
-            i = lo + int(np.searchsorted(run_ms[lo:hi], e, side="left"))
-            if i < hi:
-                e = int(exits[i])
-        out = pdf.loc[b_starts, key_cols + ["_b"]].reset_index(drop=True)
-        out["_e_in"] = e_in
-        yield out
-
-    return run
-
-
-def _replay_buckets(key_cols: list[str], out_cols: list[str]):
-    """mapInPandas body: flags for every bucket from its entering expiry.
-
-    Each (group, bucket) arrives with one marker row first (``_kind`` 0)
-    carrying the entering expiry, followed by its requests.
-    """
-    cols = key_cols + ["_b"]
-
-    def run(batches):
-        pdf = _concat(batches)
-        if pdf is None:
-            return
-        gid_all, starts_all, _ = _group_layout(pdf, cols)
-        entering = pdf["_e_in"].to_numpy(np.float64)[starts_all]
-        requests = (pdf["_kind"] == 1).to_numpy()
-        e_in = entering[gid_all][requests].astype(np.int64)
-        pdf = pdf.loc[requests].reset_index(drop=True)
-        if not len(pdf):
-            return
-        gid, starts, ends = _group_layout(pdf, cols)
-        ms, ttl, base, span, pos, nxt = _bucket_geometry(pdf, gid, ends)
-        n = len(ms)
-        g_e_in = e_in[starts]
-        cur = np.searchsorted(pos, _position_of(g_e_in, base[starts], span, np.arange(len(starts))),
-                              side="left")
-        cur = np.where(g_e_in == _NO_EXPIRY, starts, cur)
-        is_miss = np.zeros(n, dtype=bool)
-        active = cur < ends
-        while active.any():
-            at = cur[active]
-            is_miss[at] = True
-            cur[active] = nxt[at]
-            active = (cur < ends) & (cur < n)
-        last = np.maximum.accumulate(np.where(is_miss, np.arange(n), -1))
-        owned = last >= starts[gid]
-        expires = np.where(owned, ms[np.maximum(last, 0)] + ttl, e_in)
-        out = pdf.copy()
-        out["_e_in"] = e_in
-        out["hit"] = ~is_miss
-        out["expires_ms"] = expires.astype(np.int64)
-        yield out[out_cols]
-
-    return run
-
-
-def _with_buckets(requests: DataFrame, ttls: list[int], bucket_ms: int,
-                  initial_expiry: str | None) -> DataFrame:
-    ev = requests.withColumn("ttl_s", F.explode(F.array(*[F.lit(t).cast("long") for t in ttls])))
-    ev = ev.withColumn("_ttl_ms", F.col("ttl_s") * F.lit(1000))
-    width = F.greatest(F.lit(bucket_ms).cast("long"), F.col("_ttl_ms"))
-    return (ev.withColumn("_width", width)
-            .withColumn("_b", F.floor(F.col("ms") / F.col("_width")).cast("long"))
-            .withColumn("_e0", F.col(initial_expiry).cast("long") if initial_expiry
-                        else F.lit(None).cast("long")))
-
-
-def bucket_summaries(ev: DataFrame, grp: list[str]) -> DataFrame:
-    """Pass 1: per (group, bucket), runs of (largest first-miss ms, exit expiry)."""
-    longs = [T.StructField(c, T.LongType()) for c in ("_ttl_ms", "_width", "_b", "_e0")]
-    schema = T.StructType([ev.schema[c] for c in grp] + longs
-                          + [T.StructField("_run_ms", T.LongType()), T.StructField("_exit", T.LongType())])
-    return (ev.select(*grp, "_ttl_ms", "_width", "_b", "_e0", "ms", "request_id")
-            .repartition(*[F.col(c) for c in grp + ["_b"]])
-            .sortWithinPartitions(*grp, "_b", "ms", "request_id")
-            .mapInPandas(_bucket_summaries(grp), schema))
-
-
-def chain_entries(summaries: DataFrame, grp: list[str]) -> DataFrame:
-    """Pass 2: the expiry entering each bucket, chained per group in bucket order."""
-    schema = T.StructType([summaries.schema[c] for c in grp]
-                          + [T.StructField("_b", T.LongType()), T.StructField("_e_in", T.LongType())])
-    return (summaries.repartition(*[F.col(c) for c in grp])
-            .sortWithinPartitions(*grp, "_b", "_run_ms")
-            .mapInPandas(_chain_entries(grp), schema))
-
-
-def replay_from_entries(ev: DataFrame, entries: DataFrame, grp: list[str], carried: list[str],
-                        bucket_ms: int) -> DataFrame:
-    """Pass 3: flags of every bucket of ``ev`` from its entering expiry in ``entries``.
-
-    Requests and each bucket's entering expiry share one exchange: the
-    expiry travels as a marker row that sorts first in its bucket.
-    """
-    out_cols = carried + grp + ["_ttl_ms", "_width", "_b", "_e_in", "hit", "expires_ms"]
-    out_schema = T.StructType([ev.schema[c] for c in carried] + [ev.schema[c] for c in grp] + [
-        T.StructField("_ttl_ms", T.LongType()), T.StructField("_width", T.LongType()),
-        T.StructField("_b", T.LongType()), T.StructField("_e_in", T.LongType()),
-        T.StructField("hit", T.BooleanType()), T.StructField("expires_ms", T.LongType())])
-    marker_ttl = F.col("ttl_s") * F.lit(1000)
-    markers = entries.select(
-        *[F.lit(None).cast(ev.schema[c].dataType).alias(c) for c in carried],
-        *grp, marker_ttl.alias("_ttl_ms"),
-        F.greatest(F.lit(bucket_ms).cast("long"), marker_ttl).alias("_width"),
-        "_b", "_e_in", F.lit(0).alias("_kind"))
-    reqs = ev.select(*carried, *grp, "_ttl_ms", "_width", "_b",
-                     F.lit(None).cast("long").alias("_e_in"), F.lit(1).alias("_kind"))
-    flagged = (reqs.unionByName(markers)
-               .repartition(*[F.col(c) for c in grp + ["_b"]])
-               .sortWithinPartitions(*grp, "_b", "_kind", "ms", "request_id")
-               .mapInPandas(_replay_buckets(grp, out_cols), out_schema))
-    return flagged.drop("_ttl_ms", "_width", "_b", "_e_in")
-
-
-def flag_repeats(requests: DataFrame, ttl_s: int | list[int] = DEFAULT_TTL_S,
-                 group_cols: tuple[str, ...] = ("key",),
-                 initial_expiry: str | None = None,
-                 bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
-    """Flag each request as a miss that opens a period, or a hit inside one.
-
-    Per group (by default the key), requests run in (ms, request_id) order.
-    A request at or after the current expiry misses and sets the expiry to
-    ``ms + ttl``; earlier ones hit and leave it alone.  ``initial_expiry``
-    names a column holding the expiry in force before a group's first
-    request (null for none).  A list of lifetimes replays each one and adds
-    a ``ttl_s`` column.
-
-    Requests are shuffled by (group, time bucket) and each partition is
-    processed as sorted numpy arrays, so Python runs once per partition, not
-    once per group.
-
-    Output: the input columns plus ``hit`` and ``expires_ms`` (the expiry of
-    the period the request belongs to).
-    """
-    ttls = [ttl_s] if isinstance(ttl_s, int) else list(ttl_s)
-    internal = {"_ttl_ms", "_width", "_b", "_e0", "_e_in"}
-    base_cols = [c for c in requests.columns if c not in internal]
-    grp = list(group_cols) + ["ttl_s"]
-    ev = _with_buckets(requests, ttls, bucket_ms, initial_expiry)
-    entries = chain_entries(bucket_summaries(ev, grp), grp)
-    carried = [c for c in base_cols if c not in grp]
-    result = replay_from_entries(ev, entries, grp, carried, bucket_ms)
-    if isinstance(ttl_s, int):
-        result = result.drop("ttl_s")
-    return result
+# Hit rates of fill-on-miss replays
 
 
 def hit_rate(flags: DataFrame, *group_cols: str) -> DataFrame:

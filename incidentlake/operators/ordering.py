@@ -10,7 +10,7 @@ lost executor re-reads the checkpoint instead of re-sorting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from incidentlake.config import ensure_rdd_checkpoint_dir
@@ -32,6 +32,34 @@ def _bucketed(df: DataFrame, order_cols: list[str], num_partitions: int | None)
     return tagged.checkpoint(eager=True)
 
 
+def laid_out(df: DataFrame, order_cols: list[str], num_partitions: int | None = None) -> DataFrame:
+    """Rows sorted by ``order_cols`` over partitions of like size, and checkpointed.
+
+    ``_bucket`` and ``_pos`` tell where each row lies.  A key with many rows
+    fills several partitions, one after the other.
+    """
+    return _bucketed(df, order_cols, num_partitions)
+
+
+def carry_forward(rows: DataFrame, keys: list[str], value: Column, name: str) -> DataFrame:
+    """Add the last non-null ``value`` among each row and those before it of its key.
+
+    ``rows`` come from ``laid_out``, sorted by ``keys`` first.  What a partition
+    needs from earlier ones concerns only the key that it begins with, so it is
+    one value a partition, however many rows a key has.
+    """
+    last = F.max(F.when(value.isNotNull(), F.struct(_POS, value.alias("_value"))))
+    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (rows.groupBy(_BUCKET, *keys).agg(last.alias("_last"))
+               .select(_BUCKET, F.struct(*keys).alias("_key"), F.last("_last", ignorenulls=True).over(before).alias("_carried"))
+               .where("_carried is not null"))
+    upto = Window.partitionBy(_BUCKET, *keys).orderBy(_POS).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = F.when(F.col("_key").eqNullSafe(F.struct(*keys)), F.col("_carried._value"))
+    return (rows.withColumn(name, F.last(value, ignorenulls=True).over(upto))
+            .join(F.broadcast(earlier), _BUCKET, "left")
+            .withColumn(name, F.coalesce(name, carried)).drop("_key", "_carried"))
+
+
 def _bucket_offsets(tagged: DataFrame, weight: F.Column) -> DataFrame:
     sizes = tagged.groupBy(_BUCKET).agg(
         F.sum(weight).alias("_size"), F.min(_POS).alias("_first"))

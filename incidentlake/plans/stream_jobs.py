@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from incidentlake.config import RunFolder
+from incidentlake.operators.cache import overall_hit_rate
 from incidentlake.schemas import (
     ALERT_DOCS_SCHEMA, FEED_POLLS_SCHEMA, LOG_LINES_SCHEMA, LOOKUPS_SCHEMA, RAW_SCHEMA,
 )
@@ -44,25 +45,23 @@ def ship_logs_daily(spark: SparkSession, root: str, folder: str | None = None) -
 
 
 def flag_stream(spark: SparkSession, lookups_stream: DataFrame, run: RunFolder,
-                ttl_s: int = 60) -> stream_cache.RepeatFlagSink:
-    """Drain a lookup stream into incrementally maintained repeat flags."""
-    sink = stream_cache.RepeatFlagSink(spark, run("flags"), ttl_s)
-    run_available(stream_cache.flag_writer(lookups_stream, sink), run("checkpoint"))
-    return sink
+                ttl_s: int = 60) -> DataFrame:
+    """Drain a lookup stream into the table of repeat flags and return its current content."""
+    table = stream_cache.flag_table(spark, run("flags"))
+    run_available(stream_cache.flag_writer(lookups_stream, table, ttl_s), run("checkpoint"))
+    return table.read()
 
 
 def stream_flag_repeats(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """60-second repeat flags kept current while the lookup log streams in."""
     run = RunFolder(spark, "stream_flag_repeats", exact=folder)
-    sink = flag_stream(spark, stream_table(spark, root, "lookups", LOOKUPS_SCHEMA), run)
-    return sink.flags()
+    return flag_stream(spark, stream_table(spark, root, "lookups", LOOKUPS_SCHEMA), run)
 
 
 def stream_cache_hit_rate(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Running hit rate of the 60-second replay over the streamed lookup log."""
     run = RunFolder(spark, "stream_cache_hit_rate", exact=folder)
-    sink = flag_stream(spark, stream_table(spark, root, "lookups", LOOKUPS_SCHEMA), run)
-    return sink.running_rate()
+    return overall_hit_rate(flag_stream(spark, stream_table(spark, root, "lookups", LOOKUPS_SCHEMA), run))
 
 
 def stream_incident_reports(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

@@ -1,250 +1,61 @@
-"""Streaming fill-on-miss flags, maintained incrementally per time bucket.
+"""Fill-on-miss flags of a request stream, kept current in Spark's keyed state.
 
-A hit depends on the last miss of its key, so a request arriving late can
-change the flags of every later request of that key.  Holding each key's
-requests in streaming state would put a hot key (one key may carry a large
-share of all lookups) into a single task.  Instead, each micro-batch keeps
-four tables up to date, all partitioned by time bucket:
-
-* ``events``: every request, appended once per micro-batch;
-* ``summaries``: per (key, bucket), how the bucket maps the expiry entering
-  it to the expiry leaving it (recomputed only for buckets that got new
-  requests);
-* ``entries``: per (key, bucket), the expiry entering the bucket, chained
-  from the summaries of the keys the micro-batch touched;
-* ``flags``: per (key, bucket), the flags of its requests, recomputed only
-  for buckets that got new requests or whose entering expiry changed.
-
-Each table version is written under the micro-batch id, and reads take the
-latest version per (key, bucket) strictly before the current id, so a
-replayed micro-batch recomputes and overwrites exactly its own version.
-Every ``compact_every`` micro-batches the summaries, entries and flags are
-folded into a base generation beside each table, so reads merge a bounded
-number of versions however long the stream runs.
-Late requests need no lateness bound: they land in their own bucket and
-re-chain the key from there.  The hit-rate totals are kept as per-batch
-deltas of requests and misses.
+A hit depends on the last miss of its key, so a request that arrives late can
+change the flags of all later ones.  Spark therefore keeps every key's requests
+as state; a micro-batch replays the keys that it touches and emits the requests
+whose flag is new or has changed.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
-from incidentlake.operators.cache import (
-    DEFAULT_BUCKET_MS, bucket_summaries, chain_entries, replay_from_entries,
-)
-
-_VERSION = "_v"
-_GEN = "_gen"
-_DAY = "_day"
-_GROUP = ["key", "ttl_s"]
-_MS_PER_DAY = 86_400_000
-
-
-def _write_version(df: DataFrame, path: str, version: int, width: int) -> None:
-    """Write rows as ``version``, one folder per UTC day of their bucket."""
-    day = F.floor(F.col("_b") * F.lit(width) / F.lit(_MS_PER_DAY)).cast("long")
-    (df.withColumn(_DAY, day).withColumn(_VERSION, F.lit(version).cast("long"))
-     .repartition(_DAY)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(_DAY, _VERSION).parquet(path))
-
-
-class RepeatFlagSink:
-    """``foreachBatch`` sink keeping repeat flags and hit-rate totals current."""
-
-    def __init__(self, spark: SparkSession, folder: str, ttl_s: int = 60,
-                 bucket_ms: int = DEFAULT_BUCKET_MS, compact_every: int = 100):
-        self.spark = spark
-        self.compact_every = compact_every
-        self.ttl_s = ttl_s
-        self.bucket_ms = bucket_ms
-        self.width = max(bucket_ms, ttl_s * 1000)
-        folder = folder.rstrip("/")
-        self.events_path = f"{folder}/events"
-        self.summaries_path = f"{folder}/summaries"
-        self.entries_path = f"{folder}/entries"
-        self.flags_path = f"{folder}/flags"
-        self.totals_path = f"{folder}/totals"
-
-    # -- table access --------------------------------------------------------
-
-    def _days(self, buckets: list[int]) -> list[int]:
-        return sorted({b * self.width // _MS_PER_DAY for b in buckets})
-
-    def _read(self, path: str, buckets: list[int] | None) -> DataFrame | None:
-        try:
-            rows = self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
-        if buckets is not None:
-            rows = rows.filter(F.col(_DAY).isin(self._days(buckets)) & F.col("_b").isin(buckets))
-        return rows
-
-    def _latest_generation(self, path: str, below: int | None = None) -> int | None:
-        """Newest compacted generation of a table (below ``below`` if given)."""
-        base = self._read(path + "__base", None)
-        if base is None:
-            return None
-        found = [int(m.group(1)) for f in base.inputFiles() if (m := re.search(rf"/{_GEN}=(\d+)/", f))]
-        found = [g for g in found if below is None or g < below]
-        return max(found) if found else None
-
-    def _table(self, path: str, buckets: list[int] | None = None,
-               gen_below: int | None = None) -> DataFrame | None:
-        """Live versions of a table: the newest base generation below
-        ``gen_below`` plus later versions, pruned to the days of ``buckets``."""
-        gen = self._latest_generation(path, gen_below) if path != self.events_path else None
-        rows = self._read(path, buckets)
-        if rows is not None:
-            rows = rows.withColumn(_VERSION, F.col(_VERSION).cast("long")).drop(_DAY)
-            if gen is not None:
-                rows = rows.filter(F.col(_VERSION) > F.lit(gen))
-        if gen is None:
-            return rows
-        base = (self._read(path + "__base", buckets).filter(F.col(_GEN) == F.lit(gen))
-                .withColumnRenamed(_GEN, _VERSION).drop(_DAY))
-        base = base.withColumn(_VERSION, F.col(_VERSION).cast("long"))
-        return base if rows is None else base.unionByName(rows)
-
-    def _compact(self, path: str, batch_id: int) -> None:
-        """Fold the latest row sets up to ``batch_id`` into generation ``batch_id``.
-
-        It reads only earlier generations, so redoing a compaction never reads
-        the generation it overwrites.
-        """
-        current = self._current(path, upto=batch_id, gen_below=batch_id)
-        if current is None:
-            return
-        day = F.floor(F.col("_b") * F.lit(self.width) / F.lit(_MS_PER_DAY)).cast("long")
-        (current.drop(_VERSION).withColumn(_DAY, day).withColumn(_GEN, F.lit(batch_id).cast("long"))
-         .repartition(_DAY)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(_GEN, _DAY).parquet(path + "__base"))
-
-    def _current(self, path: str, before: int | None = None, upto: int | None = None,
-                 buckets: list[int] | None = None, gen_below: int | None = None) -> DataFrame | None:
-        """Rows of the latest version per (key, bucket) within the bounds.
-
-        A replayed micro-batch must not see its own writes, so the base
-        generation used is also below the bound.
-        """
-        if gen_below is None:
-            gen_below = before if before is not None else (upto + 1 if upto is not None else None)
-        rows = self._table(path, buckets, gen_below)
-        if rows is None:
-            return None
-        if before is not None:
-            rows = rows.filter(F.col(_VERSION) < F.lit(before))
-        if upto is not None:
-            rows = rows.filter(F.col(_VERSION) <= F.lit(upto))
-        latest = F.max(_VERSION).over(Window.partitionBy("key", "_b"))
-        return rows.withColumn("_latest", latest).filter(F.col(_VERSION) == F.col("_latest")).drop("_latest")
-
-    def _events(self, buckets: list[int], upto: int) -> DataFrame:
-        rows = self._table(self.events_path, buckets)
-        return rows.filter(F.col(_VERSION) <= F.lit(upto)).drop(_VERSION)
-
-    def _replay_columns(self, df: DataFrame) -> DataFrame:
-        ttl_ms = self.ttl_s * 1000
-        return (df.withColumn("ttl_s", F.lit(self.ttl_s).cast("long"))
-                .withColumn("_ttl_ms", F.lit(ttl_ms).cast("long"))
-                .withColumn("_width", F.lit(self.width).cast("long"))
-                .withColumn("_e0", F.lit(None).cast("long")))
-
-    # -- one micro-batch -----------------------------------------------------
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        new = (batch.select("request_id", "key", "ms")
-               .withColumn("_b", F.floor(F.col("ms") / F.lit(self.width)).cast("long"))).persist()
-        try:
-            requests = new.count()
-            if requests:
-                self._process(new, requests, batch_id)
-        finally:
-            new.unpersist()
-
-    def _process(self, new: DataFrame, requests: int, batch_id: int) -> None:
-        _write_version(new, self.events_path, batch_id, self.width)
-        touched = new.select("key", "_b").distinct().persist()
-        # Bucket numbers touched by one micro-batch: a short list used for
-        # partition pruning.
-        touched_buckets = [r[0] for r in touched.select("_b").distinct().collect()]
-
-        # 1. Summaries of the touched buckets, from all their requests so far.
-        ev = self._replay_columns(self._events(touched_buckets, batch_id)
-                                  .join(touched, ["key", "_b"], "left_semi"))
-        summaries = bucket_summaries(ev, _GROUP).select("key", "_b", "_run_ms", "_exit")
-        _write_version(summaries, self.summaries_path, batch_id, self.width)
-
-        # 2. Re-chain the touched keys over their compact summaries.
-        keys = touched.select("key").distinct()
-        all_summaries = self._current(self.summaries_path, upto=batch_id).join(keys, "key", "left_semi")
-        entries = chain_entries(self._replay_columns(all_summaries.drop(_VERSION)), _GROUP)
-        entries = entries.select("key", "_b", "_e_in").persist()
-        old_entries = self._current(self.entries_path, before=batch_id)
-        if old_entries is None:
-            changed = entries
-        else:
-            old = old_entries.join(keys, "key", "left_semi").select("key", "_b", F.col("_e_in").alias("_old"))
-            changed = (entries.join(old, ["key", "_b"], "left")
-                       .filter(F.col("_old").isNull() | (F.col("_old") != F.col("_e_in")))
-                       .drop("_old"))
-        _write_version(changed, self.entries_path, batch_id, self.width)
-
-        # 3. Re-flag buckets with new requests or a changed entering expiry.
-        reflag = touched.unionByName(changed.select("key", "_b")).distinct().persist()
-        reflag_buckets = [r[0] for r in reflag.select("_b").distinct().collect()]
-        ev = self._replay_columns(self._events(reflag_buckets, batch_id)
-                                  .join(reflag, ["key", "_b"], "left_semi"))
-        marks = self._replay_columns(entries.join(reflag, ["key", "_b"], "left_semi"))
-        flags = (replay_from_entries(ev, marks, _GROUP, ["request_id", "ms"], self.bucket_ms)
-                 .withColumn("_b", F.floor(F.col("ms") / F.lit(self.width)).cast("long"))
-                 .select("request_id", "key", "ms", "hit", "expires_ms", "_b")).persist()
-        # Misses added by this batch: new flags minus the flags they replace.
-        delta = flags.select(F.when(~F.col("hit"), 1).otherwise(0).alias("d"))
-        old_flags = self._current(self.flags_path, before=batch_id, buckets=reflag_buckets)
-        if old_flags is not None:
-            replaced = old_flags.join(reflag, ["key", "_b"], "left_semi")
-            delta = delta.unionByName(replaced.select(F.when(~F.col("hit"), -1).otherwise(0).alias("d")))
-        misses = delta.agg(F.coalesce(F.sum("d"), F.lit(0))).first()[0]
-        _write_version(flags, self.flags_path, batch_id, self.width)
-        (self.spark.createDataFrame([(batch_id, requests, int(misses))],
-                                    "batch_id long, requests long, misses long")
-         .write.mode("overwrite").parquet(f"{self.totals_path}/batch={batch_id}"))
-        for df in (flags, reflag, entries, touched):
-            df.unpersist()
-        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            for path in (self.summaries_path, self.entries_path, self.flags_path):
-                self._compact(path, batch_id)
-
-    # -- results -------------------------------------------------------------
-
-    def flags(self) -> DataFrame:
-        """Current flags: request_id, key, ms, hit, expires_ms."""
-        current = self._current(self.flags_path)
-        if current is None:
-            return self.spark.createDataFrame(
-                [], "request_id long, key string, ms long, hit boolean, expires_ms long")
-        return current.select("request_id", "key", "ms", "hit", "expires_ms")
-
-    def running_rate(self) -> DataFrame:
-        """requests, misses and hit_rate over everything processed so far."""
-        try:
-            totals = self.spark.read.parquet(self.totals_path)
-        except AnalysisException:
-            totals = self.spark.createDataFrame([], "batch_id long, requests long, misses long")
-        agg = totals.agg(F.coalesce(F.sum("requests"), F.lit(0)).cast("long").alias("requests"),
-                         F.coalesce(F.sum("misses"), F.lit(0)).cast("long").alias("misses"))
-        return agg.withColumn("hit_rate", F.try_divide(
-            (F.col("requests") - F.col("misses")).cast("double") * F.lit(100.0), F.col("requests")))
-
-
-def flag_writer(lookups_stream: DataFrame, sink: RepeatFlagSink):
-    """The streaming writer feeding each micro-batch of lookups to ``sink``."""
-    return (lookups_stream.select("request_id", "key", "ms").writeStream
-            .outputMode("append").foreachBatch(sink))
+import sys
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from incidentlake.operators.replay import misses
+from incidentlake.sources.keyed_table import KeyedTable
+from incidentlake.streaming.tables import COMPACT_EVERY, upsert_each_batch
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+FLAGS = "request_id long, key string, ms long, hit boolean, expires_ms long"
+#: Each a packed array with one entry for every request; a miss expires a lifetime after itself.
+STATE = "request_ids binary, times binary, expiries binary"
+
+
+def _replay_key(ttl_s: int) -> Callable:
+    def replay(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = [np.frombuffer(part, np.int64) for part in state.get] if state.exists else [np.empty(0, np.int64)] * 3
+        new = pd.concat(list(batches))
+        ids = np.concatenate([known[0], new["request_id"].to_numpy(np.int64)])
+        ms = np.concatenate([known[1], new["ms"].to_numpy(np.int64)])
+        before = np.concatenate([known[2], np.full(len(new), -1)])  # -1: not flagged yet
+        order = np.lexsort((ids, ms))
+        ids, ms, before = ids[order], ms[order], before[order]
+        missed = misses(ms, np.full(len(ms), ttl_s * 1000), np.zeros(len(ms), np.int64), np.full(len(ms), np.nan))
+        expiries = ms[np.maximum.accumulate(np.where(missed, np.arange(len(ms)), 0))] + ttl_s * 1000
+        state.update((ids.tobytes(), ms.tobytes(), expiries.tobytes()))
+        # A request keeps its flag if it keeps its expiry, unless another one of that moment now misses first.
+        changed = (expiries != before) | np.isin(ms, new["ms"])
+        yield pd.DataFrame({"request_id": ids, "key": key[0], "ms": ms, "hit": ~missed, "expires_ms": expiries})[changed]
+
+    return replay
+
+
+def flag_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table of current flags, one row for each request."""
+    return KeyedTable(spark, path, ["request_id"], FLAGS)
+
+
+def flag_writer(lookups: DataFrame, table: KeyedTable, ttl_s: int = 60,
+                compact_every: int = COMPACT_EVERY) -> DataStreamWriter:
+    """The writer that keeps ``table`` current with a stream of ``lookups`` (request_id, key, ms)."""
+    flags = lookups.select("request_id", "key", "ms").groupBy("key").applyInPandasWithState(
+        _replay_key(ttl_s), FLAGS, STATE, "update", GroupStateTimeout.NoTimeout)
+    return flags.writeStream.outputMode("update").foreachBatch(upsert_each_batch(table, compact_every=compact_every))

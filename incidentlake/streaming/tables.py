@@ -18,7 +18,7 @@ REPORT_KEYS = ["report", "type", "city", "street", "day_epoch"]
 COMPACT_EVERY = 100
 
 
-def _upsert_each_batch(table: KeyedTable, prepare=None, compact_every: int = COMPACT_EVERY):
+def upsert_each_batch(table: KeyedTable, prepare=None, compact_every: int = COMPACT_EVERY):
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch) if prepare else batch
         table.upsert(rows, version=batch_id)
@@ -37,13 +37,13 @@ def report_writer(raw_stream: DataFrame, table: KeyedTable) -> DataStreamWriter:
     distinct = raw_stream.select(*RAW_FIELDS).dropDuplicates(RAW_FIELDS)
     clean = cleaning.normalize_alerts(cleaning.valid_alerts(distinct))
     return (reports.incident_reports(clean).writeStream.outputMode("update")
-            .foreachBatch(_upsert_each_batch(table)))
+            .foreachBatch(upsert_each_batch(table)))
 
 
 def publish_writer(docs_stream: DataFrame, index: KeyedTable) -> DataStreamWriter:
     """Upsert each micro-batch of documents into the index under their store id."""
     return (docs_stream.writeStream.outputMode("append")
-            .foreachBatch(_upsert_each_batch(index, raw_documents)))
+            .foreachBatch(upsert_each_batch(index, raw_documents)))
 
 
 def current_writer(docs_stream: DataFrame, table: KeyedTable) -> DataStreamWriter:
@@ -54,4 +54,4 @@ def current_writer(docs_stream: DataFrame, table: KeyedTable) -> DataStreamWrite
         F.max_by(F.struct("_id", "_seq", "doc"), "_seq").alias("w"),
         F.count(F.lit(1)).alias("versions"))
     rows = latest.select("uuid", "w._id", "w._seq", "w.doc", "versions")
-    return rows.writeStream.outputMode("update").foreachBatch(_upsert_each_batch(table))
+    return rows.writeStream.outputMode("update").foreachBatch(upsert_each_batch(table))

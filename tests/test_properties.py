@@ -30,13 +30,13 @@ requests_strategy = st.lists(
 
 
 @SETTINGS
-@given(rows=requests_strategy, ttl_s=st.sampled_from([1, 2, 7]), bucket_ms=st.sampled_from([500, 1_000, 3_000]),
+@given(rows=requests_strategy, ttl_s=st.sampled_from([1, 2, 7]), parts=st.sampled_from([None, 3, 7]),
        starts=st.dictionaries(st.sampled_from(["a", "b", "c"]), st.integers(0, 9_000)))
-def test_bucketed_replay_equals_sequential(spark, rows, ttl_s, bucket_ms, starts):
+def test_spread_replay_equals_sequential(spark, rows, ttl_s, parts, starts):
     data = [(i, k, t, starts.get(k)) for i, (k, t) in enumerate(rows)]
     df = spark.createDataFrame(data, "request_id long, key string, ms long, start long")
     got = {r.request_id: (r.hit, r.expires_ms) for r in cache.flag_repeats(
-        df, ttl_s, initial_expiry="start", bucket_ms=bucket_ms).collect()}
+        df, ttl_s, initial_expiry="start", num_partitions=parts).collect()}
     expected = {}
     for key in {k for _, k, _, _ in data}:
         mine = sorted((t, i) for i, k, t, _ in data if k == key)
@@ -63,13 +63,13 @@ def asof(reads, writes, default_ttl_s=60):
 @given(reads=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 20_000)), max_size=40),
        writes=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.sampled_from(["x", "y", None]),
                                  st.integers(0, 20_000), st.sampled_from([None, 0, 1, 3, 30])), max_size=25),
-       bucket_ms=st.sampled_from([1_000, 4_000]))
-def test_asof_lookup_equals_scan(spark, reads, writes, bucket_ms):
+       parts=st.sampled_from([None, 5]))
+def test_asof_lookup_equals_scan(spark, reads, writes, parts):
     r = [(i, k, t) for i, (k, t) in enumerate(reads)]
     w = [(i, k, v, t, ttl) for i, (k, v, t, ttl) in enumerate(writes)]
     rdf = spark.createDataFrame(r, "request_id long, key string, ms long")
     wdf = spark.createDataFrame(w, "seq long, key string, value string, written_ms long, ttl_s long")
-    served = cache.latest_write_asof(rdf, cache.usable_writes(wdf), bucket_ms=bucket_ms)
+    served = cache.latest_write_asof(rdf, cache.usable_writes(wdf), num_partitions=parts)
     got = {row.request_id: ((row.ms < row.w.expires_at), row.w.value) if row.w is not None else (False, None)
            for row in served.collect()}
     got = {k: (hit, value if hit else None) for k, (hit, value) in got.items()}

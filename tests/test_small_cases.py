@@ -272,3 +272,17 @@ def test_cut_off_label_and_nested_fields_on_a_page():
     facts = pages.parse_page('<div class="wm-alert-details"><p class="wm-alert-details__title">outer '
                              '<b class="wm-alert-details__title">inner</b></p></div><div class="wm-rgeocoding">Some pla')
     assert (facts.popups[0]["fields"]["title"], facts.label) == ("outer inner", "Some pla")
+
+
+def test_a_key_that_is_never_idle_is_replayed_by_several_tasks(spark):
+    """One key with six hours of lifetime over two days: the partitions are far shorter than a period."""
+    from incidentlake.operators.ordering import laid_out
+    from tests.test_properties import replay
+
+    times = [i * 7_919 for i in range(22_000)]
+    requests = spark.createDataFrame([(i, "hot", t) for i, t in enumerate(times)], "request_id long, key string, ms long")
+    held = laid_out(requests, ["key", "ms"], 24).groupBy("_bucket").count().collect()
+    assert len(held) > 16 and max(r["count"] for r in held) < len(times) / 8
+    for ttl_s in (60, 21_600):
+        flags = cache.flag_repeats(requests, ttl_s, num_partitions=24).orderBy("request_id")
+        assert [(r.hit, r.expires_ms) for r in flags.collect()] == replay(times, ttl_s * 1000)

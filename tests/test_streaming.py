@@ -53,11 +53,11 @@ def test_flags_survive_restart_and_late_rows(spark, data_root, scratch):
 
     drain()
     rest()
-    sink = drain()
+    flags = drain()
     batch = cache.flag_repeats(spark.read.parquet(f"{root}/lookups.parquet"), 60)
     cols = ["request_id", "key", "ms", "hit", "expires_ms"]
-    assert rows_of(sink.flags().select(*cols).collect()) == rows_of(batch.select(*cols).collect())
-    rate = sink.running_rate().first()
+    assert rows_of(flags.select(*cols).collect()) == rows_of(batch.select(*cols).collect())
+    rate = cache.overall_hit_rate(flags).first()
     expected = cache.overall_hit_rate(batch).first()
     assert (rate.requests, rate.misses) == (expected.requests, expected.misses)
 
@@ -76,8 +76,8 @@ def test_late_request_reflags_later_ones(spark, scratch):
     put("a.parquet", [(1, t0), (2, t0 + 100_000), (3, t0 + 150_000)])
     stream_jobs.flag_stream(spark, stream_files(spark, first, "*.parquet", LOOKUPS_SCHEMA), run)
     put("b.parquet", [(4, t0 + 70_000)])
-    sink = stream_jobs.flag_stream(spark, stream_files(spark, first, "*.parquet", LOOKUPS_SCHEMA), run)
-    got = {r.request_id: (r.hit, r.expires_ms - t0) for r in sink.flags().collect()}
+    flags = stream_jobs.flag_stream(spark, stream_files(spark, first, "*.parquet", LOOKUPS_SCHEMA), run)
+    got = {r.request_id: (r.hit, r.expires_ms - t0) for r in flags.collect()}
     assert got == {1: (False, 60_000), 4: (False, 130_000), 2: (True, 130_000), 3: (False, 210_000)}
 
 
@@ -196,28 +196,26 @@ def test_stream_job_resumes_from_its_folder(spark, data_root, scratch):
 
 
 def test_flag_tables_compact_without_changing_results(spark, data_root, scratch):
-    from incidentlake.streaming.cache import RepeatFlagSink, flag_writer
+    from incidentlake.streaming.cache import flag_table, flag_writer
 
     root = os.path.join(data_root, "sf0.01")
     landing, rest = _staged(f"{root}/lookups.parquet", scratch, "request_id")
-    sink = RepeatFlagSink(spark, os.path.join(scratch, "flags"), compact_every=2)
+    table = flag_table(spark, os.path.join(scratch, "flags"))
     checkpoint = os.path.join(scratch, "checkpoint")
 
     def drain():
         stream = stream_files(spark, landing, "*.parquet", LOOKUPS_SCHEMA, max_files_per_trigger=1)
-        run_available(flag_writer(stream, sink), checkpoint)
+        run_available(flag_writer(stream, table, compact_every=2), checkpoint)
 
     drain()
     rest()
     drain()
-    assert sink._latest_generation(sink.flags_path) == 4
-    # Replaying the compacting batch rebuilds the same tables.
-    replay = spark.read.parquet(f"{scratch}/flags/events").filter("_v = 4").select("request_id", "key", "ms")
-    sink(replay, 4)
+    assert table.latest_base() == 4
+    flags = table.read()
     batch = cache.flag_repeats(spark.read.parquet(f"{root}/lookups.parquet"), 60)
     cols = ["request_id", "key", "ms", "hit", "expires_ms"]
-    assert rows_of(sink.flags().select(*cols).collect()) == rows_of(batch.select(*cols).collect())
-    rate = sink.running_rate().first()
+    assert rows_of(flags.select(*cols).collect()) == rows_of(batch.select(*cols).collect())
+    rate = cache.overall_hit_rate(flags).first()
     expected = cache.overall_hit_rate(batch).first()
     assert (rate.requests, rate.misses) == (expected.requests, expected.misses)
 
