@@ -101,20 +101,45 @@ def first_rows(df: DataFrame, order_col: str, n: int) -> DataFrame:
     return df.orderBy(F.col(order_col).asc()).limit(n)
 
 
-# Above this many skipped plus returned rows, positions come from a global
-# ordinal instead of per-task top-(k+n) heaps.
-_HEAP_LIMIT = 1_000_000
+def _around_rank(df: DataFrame, column: str, rank: int, ranges: int) -> tuple[int, int, int] | None:
+    """A small range of ``column`` that holds the row of ``rank`` (from 0), and how many rows lie below it.
+
+    Values are counted in ``ranges`` equal ranges, then only in the one that
+    holds the rank, and so on until few rows or a single value are left.
+    """
+    low, high = df.agg(F.min(column), F.max(column)).first()
+    below = 0
+    while low is not None:
+        width = (high - low) // ranges + 1
+        counts = (df.where(F.col(column).between(low, high)).groupBy(F.floor((F.col(column) - low) / width).alias("at"))
+                  .count().orderBy("at").collect())
+        for at, rows in counts:
+            if below + rows > rank:
+                break
+            below += rows
+        else:
+            return None
+        low = low + at * width
+        high = min(high, low + width - 1)
+        if rows <= ranges or low == high:
+            return low, high, below
+    return None
 
 
 def rows_at_offset(df: DataFrame, order_col: str, k: int, n: int = 1,
-                   tie_col: str | None = None) -> DataFrame:
-    """Skip the first ``k`` rows in ``order_col`` order and return the next ``n``."""
-    order = [order_col] + ([tie_col] if tie_col else [])
-    if k + n <= _HEAP_LIMIT:
-        return df.orderBy(*[F.col(c).asc() for c in order]).offset(k).limit(n)
-    numbered = global_ordinal(df, order, name="_ordinal")
-    return (numbered.filter((F.col("_ordinal") >= F.lit(k)) & (F.col("_ordinal") < F.lit(k + n)))
-            .drop("_ordinal"))
+                   tie_col: str | None = None, ranges: int = 1000) -> DataFrame:
+    """Skip the first ``k`` rows in ``order_col`` order and return the next ``n``.
+
+    ``order_col`` holds whole numbers, not null.  The place of the rows is found
+    from counts over that column alone, so only rows next to them are sorted.
+    """
+    if n < 1 or not (first := _around_rank(df, order_col, k, ranges)):
+        return df.limit(0)
+    last = _around_rank(df, order_col, k + n - 1, ranges)
+    near = df.where(F.col(order_col) >= first[0])
+    if last:
+        near = near.where(F.col(order_col) <= last[1])
+    return near.orderBy(order_col, *[tie_col] * bool(tie_col)).offset(k - first[2]).limit(n)
 
 
 def with_neighbour(numbered: DataFrame, ordinal: str, cols: list[str], name: str, step: int = -1,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentlake.config import RunFolder
-from incidentlake.operators import cleaning, documents, geo, history, publish
+from incidentlake.operators import cleaning, documents, geo, history, poll_boxes, publish
 from incidentlake.operators.ordering import first_rows, rows_at_offset
 from incidentlake.operators.sampling import sample_with_replacement
 from incidentlake.plans.alert_reports import build_reports
@@ -128,6 +128,11 @@ def box_type_counts(spark: SparkSession, root: str) -> DataFrame:
     return geo.box_type_counts(_docs(spark, root), _boxes(spark, root))
 
 
+def plan_poll_boxes(spark: SparkSession, root: str) -> DataFrame:
+    """Boxes to poll that don't overlap and hold at most a twentieth of the region's alerts each."""
+    return poll_boxes.plan_boxes(_docs(spark, root), _boxes(spark, root))
+
+
 def documents_to_reports(spark: SparkSession, root: str) -> DataFrame:
     """Flatten documents by field name, clean them and build the five reports.
 

@@ -2,40 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incidentlake.sources.document_store import DocumentStore
+from incidentlake.sources.text_lines import count_lines, read_lines
+
+
+def place_id(path: str, position: str) -> Column:
+    """A 24-digit id from a document's place, so equal documents differ and a second reading repeats it."""
+    return F.substring(F.sha2(F.concat_ws(":", path, position).cast("binary"), 256), 1, 24)
+
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """One document per non-blank line of JSON-lines files.
 
     ``doc`` keeps each line's JSON text untouched (absent keys and explicit
     nulls stay distinguishable).  ``_id`` is the document's own ``_id`` text
-    (or its ``$oid``) when present, else a content hash; ``_seq`` follows
-    the file and line order.
+    (or its ``$oid``) when present, else made from its file and line; ``_seq``
+    follows the file and line order.
     """
-    lines = spark.read.text(path).select(F.col("value").alias("doc"))
-    lines = lines.filter(F.trim(F.col("doc")) != F.lit(""))
-    own_id = F.coalesce(F.get_json_object("doc", "$._id.$oid"), F.get_json_object("doc", "$._id"))
-    return lines.select(
-        F.coalesce(own_id, F.substring(F.sha2(F.col("doc"), 256), 1, 24)).alias("_id"),
-        F.monotonically_increasing_id().alias("_seq"),
-        "doc")
+    lines = count_lines(read_lines(spark, path), "_line").where(F.trim("line") != "")
+    own_id = F.coalesce(F.get_json_object("line", "$._id.$oid"), F.get_json_object("line", "$._id"))
+    return lines.select(F.coalesce(own_id, place_id("path", "_line")).alias("_id"), F.col("_at").alias("_seq"),
+                        F.col("line").alias("doc"))
 
 
 def read_json_array_dump(spark: SparkSession, path: str) -> DataFrame:
     """Documents from files each holding one JSON array of objects.
 
     Each file is parsed whole into variants, so every document keeps its
-    keys, explicit nulls and value types without schema inference.  A file
-    is never split; use JSON lines for large dumps.
+    keys, explicit nulls and value types without schema inference.  A file is
+    never split; ``read_indented_array`` splits large dumps.  ``_id`` is the
+    document's own if it has one, else made from its file and position.
     """
-    files = spark.read.text(path, wholetext=True)
-    elements = files.select(F.posexplode(F.from_json("value", "array<variant>")).alias("_pos", "v"))
+    files = spark.read.text(path, wholetext=True).select("value", F.col("_metadata.file_path").alias("path"))
+    elements = files.select("path", F.posexplode(F.from_json("value", "array<variant>")).alias("_pos", "v"))
     own_id = F.coalesce(F.try_variant_get("v", "$._id.$oid", "string"),
                         F.try_variant_get("v", "$._id", "string"))
-    docs = elements.select(own_id.alias("_own"), F.to_json("v").alias("doc"))
-    return docs.select(
-        F.coalesce("_own", F.substring(F.sha2(F.col("doc"), 256), 1, 24)).alias("_id"),
-        F.monotonically_increasing_id().alias("_seq"),
-        "doc")
+    return elements.select(F.coalesce(own_id, place_id("path", "_pos")).alias("_id"),
+                           F.monotonically_increasing_id().alias("_seq"), F.to_json("v").alias("doc"))
+
+
+def read_indented_array(spark: SparkSession, path: str, indent: int = 2) -> DataFrame:
+    """Elements of a JSON array that was written with an indent, as pos, _id and doc.
+
+    Many tasks read one file.  JSON text has no line breaks inside strings, so
+    the layout alone tells where an element begins: on a line indented once
+    that doesn't close anything.  ``doc`` keeps the element's text, digits
+    included, without the line breaks and indents.  ``pos`` counts from 0 and
+    ``_id`` is made from the file and ``pos``.
+    """
+    begins = F.col("line").rlike(f"^ {{{indent}}}[^ \\]}}]")
+    lines = count_lines(read_lines(spark, path), "_element", begins).where(F.col("line").startswith(" " * indent))
+    parts = F.array_sort(F.collect_list(F.struct("block", "_at", F.btrim("line", F.lit(" \r")).alias("text"))))
+    text = F.array_join(F.transform(parts, lambda part: part["text"]), "")
+    return (lines.groupBy("path", (F.col("_element") - 1).alias("pos")).agg(text.alias("text"))
+            .select("pos", place_id("path", "pos").alias("_id"), F.regexp_replace("text", ",$", "").alias("doc")))
+
+
+def import_dump(documents: DataFrame, store: DocumentStore) -> bool:
+    """Append the ``documents`` (pos, _id, doc) of a dump that the store lacks; tells whether there were any."""
+    known = store.read().select("_id")
+    first = store.next_seq()
+    return store.append(documents.join(known, "_id", "left_anti").select("_id", (F.col("pos") + first).alias("_seq"), "doc"))

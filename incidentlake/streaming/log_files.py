@@ -4,34 +4,16 @@ from __future__ import annotations
 
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlake.config import RunFolder, ensure_rdd_checkpoint_dir
+from incidentlake.config import RunFolder
 from incidentlake.functions.time import daily_index_name
 from incidentlake.operators.logs import attach_container_of_file
+from incidentlake.sources.text_lines import count_lines
 from incidentlake.streaming.runner import run_available, stream_text_lines
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_no``, the position from 1 of each line in its file.
-
-    ``lines`` come from a text reader and carry ``path`` and ``block``, the
-    first byte of the piece of the file that a task read.  Spark reads a large
-    file in many pieces at once, so a line's number is its place in its piece
-    after all lines of the pieces before.
-    """
-    ensure_rdd_checkpoint_dir(lines.sparkSession)
-    placed = lines.withColumn("_at", F.monotonically_increasing_id()).checkpoint()
-    pieces = placed.groupBy("path", "block").agg(F.min("_at").alias("_first"), F.count("*").alias("_lines"))
-    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = pieces.select("path", "block", "_first", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before"))
-    # One row for each piece of a file, which is as large as a task's input.
-    return (placed.join(F.broadcast(starts), ["path", "block"])
-            .withColumn("line_no", F.col("_before") + F.col("_at") - F.col("_first") + 1)
-            .drop("block", "_at", "_first", "_before"))
-
-
 def ship_log_files(spark: SparkSession, folder: str, containers: DataFrame, run: RunFolder,
                    pattern: str = "*", files_per_batch: int = 1000) -> DataFrame:
     """Ship every file below ``folder`` whose name matches ``pattern``, then stop.
@@ -48,7 +30,7 @@ def ship_log_files(spark: SparkSession, folder: str, containers: DataFrame, run:
     events = run("events")
 
     def ship(batch: DataFrame, number: int) -> None:
-        shipped = attach_container_of_file(number_lines(batch), containers)
+        shipped = attach_container_of_file(count_lines(batch, "line_no").drop("block", "_at"), containers)
         (shipped.withColumn("index", daily_index_name(F.current_timestamp(), "logstash-"))
          .write.mode("overwrite").partitionBy("index").parquet(f"{events}/batch={number}"))
 

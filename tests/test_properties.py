@@ -152,14 +152,16 @@ def test_global_ordinal_and_running_total(spark, values, parts):
     assert totals == expected
 
 
-def test_offset_beyond_the_heap_limit_uses_ordinals(spark, monkeypatch):
+def test_offset_is_found_by_counting_ranges(spark):
     from incidentlake.operators import ordering
 
-    monkeypatch.setattr(ordering, "_HEAP_LIMIT", 5)
     df = spark.createDataFrame([(f"id{i}", 100 - i, "d") for i in range(40)], "_id string, _seq long, doc string")
     got = [r._seq for r in ordering.rows_at_offset(df, "_seq", 10, 3).collect()]
     assert sorted(got) == [71, 72, 73]
     assert ordering.rows_at_offset(df, "_seq", 40, 1).count() == 0
+    for k, n in ((0, 1), (10, 3), (38, 5), (39, 1), (41, 2)):
+        got = [r._seq for r in ordering.rows_at_offset(df, "_seq", k, n, ranges=3).collect()]
+        assert sorted(got) == list(range(61, 101))[k:k + n]
 
 
 def replay_fallback(reads, writes, fallback, fill_ms=60_000, default_ttl_s=60):
