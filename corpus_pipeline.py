@@ -3,6 +3,11 @@
 Each stage takes (spark, docs, root), where ``root`` holds the other tables, and
 returns the documents that remain, with the columns of ``documents``.  The last
 stage returns the encoded texts.
+
+Decisions concern rows, not ids: a document without an id, or with the id of
+another one, is judged like any other.  Only repeated passages are looked for
+by id: documents without one keep theirs, and rows with one id don't cut each
+other.
 """
 
 from __future__ import annotations
@@ -16,38 +21,48 @@ from incidentlake.config import RunFolder
 from incidentlake.llm.bpe_trie import encode_texts
 from incidentlake.llm.decontamination import contaminated
 from incidentlake.llm.jobs import WORD_TOKENIZER, tokenizer_file
-from incidentlake.llm.quality_rules import quality_verdicts
+from incidentlake.llm.quality_rules import good_documents
 from incidentlake.llm.repeated_passages import remove_repeated_passages
 from incidentlake.llm.simhash import near_duplicates
 from incidentlake.sources.tables import materialize, read_table
 
 
+def with_row_numbers(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a number of its own for each row; the same on every read, as ``docs`` comes straight from files."""
+    return docs.withColumn("_row", F.monotonically_increasing_id())
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    rejected = quality_verdicts(docs, read_table(spark, root, "labels")).where(~F.col("kept")).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    return good_documents(docs, read_table(spark, root, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """Keep one document of each near-duplicate group: that with the smallest id, or any if none has one."""
+    rows = with_row_numbers(docs)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    copies = near_duplicates(rows.select(key.alias("doc_id"), "text")).where("doc_id <> component_id")
+    return rows.join(copies.select("doc_id._row"), "_row", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut passages that an earlier document holds; texts that lose none stay as they are."""
+    """Cut passages that an earlier document holds; texts that lose none stay as they are.
+
+    Documents of which nothing is left go.
+    """
     cut = remove_repeated_passages(docs).withColumn(
         "text", F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.char_length("text").cast("long"))
                              .otherwise(F.col("n_chars")))
-    return cut.select(*docs.columns)
+    return cut.where("n_removed = 0 or kept <> ''").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that hold benchmark passages."""
-    leaks = contaminated(docs, read_table(spark, root, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    rows = with_row_numbers(docs)
+    leaks = contaminated(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, root, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

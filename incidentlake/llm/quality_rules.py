@@ -116,6 +116,34 @@ def bucket_weights(docs: DataFrame, trusted_ids: DataFrame, n: int, buckets: int
     return weights
 
 
+def _figures(text: Column, weights: list[float], n: int, buckets: int) -> Column:
+    """What the rules look at, as a struct."""
+    # A constant array: parsed once when the plan is made, not once per row.
+    table = F.split(F.lit(",".join(f"{w:.5f}" for w in weights)), ",").cast("array<double>")
+
+    def mean_weight(found: Column) -> Column:
+        total = F.aggregate(found, F.lit(0.0), lambda total, b: total + F.get(table, b))
+        return F.when(F.size(found) > 0, total / F.size(found)).otherwise(0.0)
+
+    text = F.coalesce(text, F.lit(""))
+    words = let(words_of(text), lambda ws: F.struct(F.size(ws).cast("long").alias("n"), repeated_word_count(ws).alias("repeated")))
+    return let(words, lambda w: F.struct(
+        w["n"].alias("n_words"),
+        F.char_length(F.translate(text, BLANKS, "")).cast("long").alias("word_chars"),
+        (F.char_length(text) - F.char_length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        duplicate_line_count(text).alias("n_dup_lines"),
+        w["repeated"].alias("n_repeat_words"),
+        let(ngram_buckets(text, n, buckets), mean_weight).alias("score")))
+
+
+def _failed(figures: Column) -> Column:
+    return (figures["n_words"] < 50) | (100 * figures["n_repeat_words"] > 50 * figures["n_words"])
+
+
+def _trusted(labels: DataFrame) -> DataFrame:
+    return labels.where("quality = 1 and doc_id is not null")
+
+
 def quality_verdicts(docs: DataFrame, labels: DataFrame, n: int = 4, buckets: int = 8192,
                      min_score: float = -0.4) -> DataFrame:
     """Judge every document of ``docs`` (doc_id, text).
@@ -128,31 +156,19 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, n: int = 4, buckets: in
     Null and empty texts have zero words and fail the base rules; their score
     is 0.  Repeated rows each get a row.  Other columns are ignored.
     """
-    weights = bucket_weights(docs, labels.where("quality = 1 and doc_id is not null"), n, buckets)
-    # A constant array: parsed once when the plan is made, not once per row.
-    table = F.split(F.lit(",".join(f"{w:.5f}" for w in weights)), ",").cast("array<double>")
+    weights = bucket_weights(docs, _trusted(labels), n, buckets)
 
-    def from_words(ws: Column) -> Column:
-        return F.struct(
-            F.size(ws).cast("long").alias("n_words"),
-            repeated_word_count(ws).alias("n_repeat_words"))
+    def verdict(v: Column) -> Column:
+        names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+        return F.struct(*[v[name].alias(name) for name in names], _failed(v).alias("base_failed"),
+                        (~_failed(v) & (v["score"] >= min_score)).alias("kept"), v["score"].alias("score"))
+
+    return docs.select("doc_id", F.inline(F.array(let(_figures(F.col("text"), weights, n, buckets), verdict))))
 
-    def mean_weight(found: Column) -> Column:
-        total = F.aggregate(found, F.lit(0.0), lambda total, b: total + F.get(table, b))
-        return F.when(F.size(found) > 0, total / F.size(found)).otherwise(0.0)
 
-    text = F.coalesce(F.col("text"), F.lit(""))
-    judged = (docs.select("doc_id", text.alias("text"))
-              .select("doc_id",
-                      F.char_length(F.translate("text", BLANKS, "")).cast("long").alias("word_chars"),
-                      (F.char_length("text") - F.char_length(F.translate("text", SYMBOLS, "")))
-                      .cast("long").alias("n_symbols"),
-                      duplicate_line_count(F.col("text")).alias("n_dup_lines"),
-                      let(words_of(F.col("text")), from_words).alias("w"),
-                      let(ngram_buckets(F.col("text"), n, buckets), mean_weight).alias("score"))
-              .select("*", "w.*"))
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (judged.withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    "base_failed", "kept", "score"))
+def good_documents(docs: DataFrame, labels: DataFrame, n: int = 4, buckets: int = 8192,
+                   min_score: float = -0.4) -> DataFrame:
+    """The rows of ``docs`` that ``quality_verdicts`` keeps, with all their columns and without a join."""
+    weights = bucket_weights(docs, _trusted(labels), n, buckets)
+    return docs.where(let(_figures(F.col("text"), weights, n, buckets),
+                          lambda v: ~_failed(v) & (v["score"] >= min_score)))

@@ -17,11 +17,12 @@ import sys
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from incidentlake.llm.labelled import held_out, training_rows
@@ -63,7 +64,21 @@ def folded(text: str | None, table: Folding) -> str:
     return f" {' '.join(' '.join([w.rstrip('!|.,;:?') for w in words]).translate(table).split())} "
 
 
-def lexicon(rows: DataFrame, least: float = 24.0) -> dict[str, float]:
+def _extreme_triples(text: Column) -> Column:
+    """The smallest and the largest checksum of three words in a row."""
+    @F.pandas_udf("low long, high long")
+    def ends(texts: pd.Series) -> pd.DataFrame:
+        def of(text: str | None) -> tuple[int, int]:
+            words = (text or "").split()
+            found = [crc32(" ".join(words[i:i + 3]).encode()) for i in range(max(1, len(words) - 2))]
+            return min(found), max(found)
+
+        return pd.DataFrame([of(t) for t in texts], columns=["low", "high"])
+
+    return ends(text)
+
+
+def lexicon(rows: DataFrame, least: float = 20.0) -> dict[str, float]:
     """Learn weighted entries from labelled texts (text, label).
 
     A word, or the beginning of a word, is toxic if it marks toxic documents
@@ -86,10 +101,11 @@ def lexicon(rows: DataFrame, least: float = 24.0) -> dict[str, float]:
             yield pd.DataFrame({"entry": entries, "toxic": [totals[1][e] for e in entries],
                                 "clean": [totals[0][e] for e in entries]})
 
-    # Near copies of one document are no further evidence; they share their extreme word hashes.
-    hashes = F.transform(F.split(F.coalesce("text", F.lit("")), r"\s+"), lambda w: F.xxhash64(w))
-    rows = (rows.withColumns({"low": F.array_min(hashes), "high": F.array_max(hashes)})
-            .dropDuplicates(["label", "low", "high"]).select("text", "label"))
+    # Near copies of one document are no further evidence.  They share the smallest or the largest hash
+    # of three words in a row; other texts hardly ever do.
+    rows = (rows.withColumn("ends", _extreme_triples(F.col("text"))).select("label", "text", "ends.*")
+            .groupBy("label", "low").agg(F.min(F.struct("high", "text")).alias("one"))
+            .groupBy("label", "one.high").agg(F.min("one.text").alias("text")).select("text", "label"))
     sizes = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if not sizes.get(1) or not sizes.get(0):
         return {}
