@@ -211,15 +211,14 @@ def encoder(tokenizer_json: str) -> Column:
         gc.disable()  # nothing here refers to itself, and searching the tables for it is slow
         try:
             for texts in batches:
-                out: list[tuple[bytes, str]] = []
                 for first in range(0, len(texts), TOGETHER):
                     group = [runs.findall(t or "") for t in texts[first:first + TOGETHER]]
                     if len(known) > REMEMBERED:
                         known.clear()
                         spelled.clear()
                     learn([r for r in set().union(*group) if r not in known])
-                    out += [joined([known[r] for r in found]) for found in group]
-                yield pd.DataFrame(out, columns=["ids", "decoded"])
+                    # Handed on at once: a whole batch of encoded texts would take far more memory.
+                    yield pd.DataFrame([joined([known[r] for r in found]) for found in group], columns=["ids", "decoded"])
         finally:
             gc.enable()
 
