@@ -26,9 +26,9 @@ from incidentlake.llm.token_counts import BLANK
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Words and token pairs remembered by a task at a time; more are worked out again.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 #: Texts whose new words make one trie.
-TOGETHER = 500
+TOGETHER = 150
 #: Letters between the prefixes of a long word that are worked out in any case.
 _STEP = 100
 
