@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentlake.config import RunFolder
-from incidentlake.operators import cleaning, history, reports
+from incidentlake.operators import cleaning, history, reports, spells
 from incidentlake.operators.documents import string_uuid_key, union_batches
 from incidentlake.operators.ordering import global_ordinal
 from incidentlake.operators.publish import replace_indexes, report_documents, report_indexes
@@ -185,6 +185,13 @@ def incident_episodes(spark: SparkSession, root: str) -> DataFrame:
     return history.incident_episodes(clean)
 
 
+def unusual_incident_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Per city, the stretch of hours whose number of incidents stands out most from the usual."""
+    hourly = materialize(spells.hourly_alerts(_clean(spark, root)),
+                         RunFolder(spark, "unusual_incident_spells")("hourly_alerts"))
+    return spells.unusual_spells(hourly)
+
+
 def reconcile_alert_copies(spark: SparkSession, root: str) -> DataFrame:
     """Rows per alert in the document store, the flat export and the search index."""
     return history.reconcile_copies(

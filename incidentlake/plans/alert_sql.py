@@ -171,3 +171,34 @@ WITH f AS (SELECT count(*) AS n,
   FROM raw_alerts)
 SELECT n AS source_rows, n AS copy_rows, b AS source_bytes, b AS copy_bytes, true AS matches FROM f
 """
+
+# Every run of hours of every city is scored, so this serves for short calendars only.
+UNUSUAL_INCIDENT_SPELLS_SQL = f"""
+WITH {CLEAN_ROWS_CTE.strip().rstrip(",")},
+hourly AS (
+  SELECT city, CAST(floor("timestamp" / 3600000.0) AS BIGINT) AS hour, count(DISTINCT uuid) AS n
+  FROM clean WHERE "timestamp" IS NOT NULL GROUP BY ALL
+),
+calendar AS (
+  SELECT day * 24 + h AS hour, h, row_number() OVER (ORDER BY day, h) AS slot
+  FROM (SELECT DISTINCT CAST(floor(hour / 24.0) AS BIGINT) AS day FROM hourly), range(24) AS hours(h)
+),
+filled AS (
+  SELECT city, slot, calendar.hour, h, coalesce(n, 0) AS n
+  FROM (SELECT DISTINCT city FROM hourly) CROSS JOIN calendar LEFT JOIN hourly USING (city, hour)
+),
+usual AS (SELECT *, sum(n) OVER (PARTITION BY city, h) AS u, count(*) OVER (PARTITION BY city, h) AS days FROM filled),
+sums AS (
+  SELECT *, sum(n) OVER upto AS n_upto, sum(u) OVER upto AS u_upto
+  FROM usual WINDOW upto AS (PARTITION BY city ORDER BY slot)
+),
+runs AS (
+  SELECT a.city, a.hour, a.slot, b.slot - a.slot + 1 AS hours, b.n_upto - a.n_upto + a.n AS n,
+         (b.u_upto - a.u_upto + a.u) / a.days AS u
+  FROM sums a JOIN sums b ON a.city = b.city AND a.slot <= b.slot
+)
+SELECT city, epoch_ms(CAST(hour * 3600000 AS BIGINT)) AS started, hours, CAST(n AS BIGINT) AS alerts, u AS usual,
+       n * ln(n / u) - n + u AS score
+FROM runs WHERE n > u
+QUALIFY row_number() OVER (PARTITION BY city ORDER BY score DESC, hours, slot) = 1
+"""

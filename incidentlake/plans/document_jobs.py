@@ -105,7 +105,7 @@ def export_alerts_csv(spark: SparkSession, root: str) -> DataFrame:
 def sample_alerts(spark: SparkSession, root: str, n: int = 10_000,
                   seed: int = SAMPLE_SEED) -> DataFrame:
     """``n`` uniform draws with replacement over all stored documents."""
-    return sample_with_replacement(_docs(spark, root), n, seed)
+    return sample_with_replacement(read_table(spark, root, "alert_docs"), n, seed).select("draw", "_id", "doc")
 
 
 def alerts_in_boxes(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ import json
 import math
 import os
 
+from incidentlake.operators.sampling import sample_with_replacement
 from incidentlake.plans import alert_reports, alert_sql, cache_jobs, cache_sql, document_jobs
 from tests.helpers import duck
 
@@ -82,8 +83,16 @@ def test_draws_are_uniform_over_stored_rows(spark, data_root):
     assert sorted(same_seed) == sorted((r.draw, r._id) for r in draws)
 
 
-def test_empty_inputs(spark):
-    from incidentlake.operators.sampling import sample_with_replacement
+def test_empty_inputs(spark, tmp_path):
+    spark.createDataFrame([], "_id string, _seq long, doc string").write.parquet(f"{tmp_path}/empty")
+    assert sample_with_replacement(spark.read.parquet(f"{tmp_path}/empty"), 10, 1).count() == 0
 
-    empty = spark.createDataFrame([], "_id string, _seq long, doc string")
-    assert sample_with_replacement(empty, 10, 1).count() == 0
+
+def test_draws_over_many_files_with_repeated_rows(spark, tmp_path):
+    # Seven files of unequal size; all rows but the first are the same.
+    rows = spark.range(1000).selectExpr("if(id = 0, 'one', 'many') as _id", "id % 7 * id % 7 as part")
+    rows.repartition(7, "part").write.parquet(f"{tmp_path}/rows")
+    table = spark.read.parquet(f"{tmp_path}/rows")
+    draws = sample_with_replacement(table, 20_000, 5).collect()
+    assert sorted(r.draw for r in draws) == list(range(20_000))
+    assert 2 <= sum(r._id == "one" for r in draws) <= 40  # 20 expected
