@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from incidentlake.operators import cache, cache_size
+from incidentlake.operators import cache, cache_size, lru
 from incidentlake.sources.tables import read_table
 
 REPLAY_TTLS_S = [60, 300, 3_600, 21_600]
@@ -84,3 +84,8 @@ def cache_write_effectiveness(spark: SparkSession, root: str) -> DataFrame:
 def peak_cache_size_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Most entries and bytes alive at one moment of each UTC day."""
     return cache_size.peak_size_by_day(_writes(spark, root))
+
+
+def lru_capacity_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Hit rate at every cache size when the least recently used entry makes room."""
+    return lru.capacity_curve(_lookups(spark, root))

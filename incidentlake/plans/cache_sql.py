@@ -153,3 +153,16 @@ SELECT u.seq, u.key, u.written_ms, u.expires_at AS expires_ms,
 FROM usable u LEFT JOIN hits h ON h.seq = u.seq
 GROUP BY u.seq, u.key, u.written_ms, u.expires_at
 """
+
+# Compares each repeated lookup with all between it and the one before, so this serves for small logs only.
+LRU_CAPACITY_CURVE_SQL = """
+WITH numbered AS (SELECT key, row_number() OVER (ORDER BY ms, request_id) AS place FROM lookups),
+repeated AS (SELECT place, lag(place) OVER (PARTITION BY key ORDER BY place) AS earlier FROM numbered),
+needed AS (
+  SELECT r.place, count(DISTINCT n.key) AS entries
+  FROM repeated r JOIN numbered n ON n.place >= r.earlier AND n.place < r.place GROUP BY r.place
+),
+sizes AS (SELECT unnest(range(1, (SELECT count(DISTINCT key) FROM lookups) + 1)) AS entries)
+SELECT s.entries, count(n.place) AS hits, count(n.place) / (SELECT count(*) FROM lookups) * 100 AS hit_rate
+FROM sizes s LEFT JOIN needed n ON n.entries <= s.entries GROUP BY s.entries
+"""
