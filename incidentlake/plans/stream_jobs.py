@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from incidentlake.config import RunFolder
 from incidentlake.operators.cache import overall_hit_rate
+from incidentlake.plans.feed_jobs import INGESTED_SCHEMA
 from incidentlake.schemas import (
     ALERT_DOCS_SCHEMA, FEED_POLLS_SCHEMA, LOG_LINES_SCHEMA, LOOKUPS_SCHEMA, RAW_SCHEMA,
 )
@@ -24,7 +25,7 @@ from incidentlake.streaming.runner import run_available, stream_table
 
 def ingest_feed_stream(spark: SparkSession, polls_stream: DataFrame, run: RunFolder) -> DataFrame:
     run_available(ingest.ingest_writer(polls_stream, run("document_store")), run("checkpoint"))
-    return spark.read.parquet(run("document_store"))
+    return spark.read.schema(INGESTED_SCHEMA).parquet(run("document_store")).drop("batch")
 
 
 def stream_ingest_feed(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

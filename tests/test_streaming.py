@@ -142,6 +142,23 @@ def test_ingest_stream_restart_has_no_loss_or_repeats(spark, data_root, scratch)
         expected.select("_id", "_seq", "doc").collect())
 
 
+def test_ingest_stream_takes_every_poll_id_and_numbers_by_arrival(spark, scratch):
+    from incidentlake.schemas import FEED_POLLS_SCHEMA
+
+    # Made-up polls: the smallest and largest possible ids, and the first that needs more than 32 bits.
+    arrivals = [[1 << 32, 7], [(1 << 63) - 1], [], [-(1 << 63)]]
+    landing, run = os.path.join(scratch, "in"), RunFolder(spark, "ingest-ids", scratch)
+    for ids in arrivals:  # every turn restarts the stream
+        polls = [(i, 0, "http://feed/georss", 200, None, '{"alerts": [{"a": 1, "comments": []}, 2]}') for i in ids]
+        polls.append((5, 0, "http://feed/georss", 500, None, None))
+        spark.createDataFrame(polls, FEED_POLLS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        store = stream_jobs.ingest_feed_stream(spark, stream_files(spark, landing, "*.parquet", FEED_POLLS_SCHEMA), run)
+    rows = store.orderBy("_seq").collect()
+    assert [(r.poll_id, r.pos, r.doc) for r in rows] == [
+        (i, pos, doc) for ids in arrivals for i in ids for pos, doc in enumerate(['{"a":1}', "2"])]
+    assert len({r._seq for r in rows}) == len({r._id for r in rows}) == len(rows)
+
+
 def test_log_shipping_restart_ships_each_line_once(spark, data_root, scratch):
     from incidentlake.operators.logs import shipped_events
     from incidentlake.schemas import LOG_LINES_SCHEMA
