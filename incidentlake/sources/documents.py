@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,10 +57,21 @@ def read_indented_array(spark: SparkSession, path: str, indent: int = 2) -> Data
     ``_id`` is made from the file and ``pos``.
     """
     begins = F.col("line").rlike(f"^ {{{indent}}}[^ \\]}}]")
-    lines = count_lines(read_lines(spark, path), "_element", begins).where(F.col("line").startswith(" " * indent))
-    parts = F.array_sort(F.collect_list(F.struct("block", "_at", F.btrim("line", F.lit(" \r")).alias("text"))))
-    text = F.array_join(F.transform(parts, lambda part: part["text"]), "")
-    return (lines.groupBy("path", (F.col("_element") - 1).alias("pos")).agg(text.alias("text"))
+    lines = read_lines(spark, path).where(F.col("line").startswith(" " * indent)).select(
+        "path", "block", begins.alias("begins"), F.btrim("line", F.lit(" \r")).alias("text"))
+
+    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Join the lines of each element, as far as they lie in one batch and one piece of a file."""
+        for batch in batches:
+            place = batch[["path", "block"]]
+            first = (batch["begins"] | (place != place.shift()).any(axis=1)).to_numpy().nonzero()[0]
+            text = batch["text"].tolist()
+            yield batch.iloc[first].assign(text=["".join(text[a:b]) for a, b in zip(first, [*first[1:], len(text)])])
+
+    parts = count_lines(lines.mapInPandas(gather, lines.schema), "_element", F.col("begins"))
+    ordered = F.array_sort(F.collect_list(F.struct("block", "_at", "text")))
+    text = F.array_join(F.transform(ordered, lambda part: part["text"]), "")
+    return (parts.groupBy("path", (F.col("_element") - 1).alias("pos")).agg(text.alias("text"))
             .select("pos", place_id("path", "pos").alias("_id"), F.regexp_replace("text", ",$", "").alias("doc")))
 
 

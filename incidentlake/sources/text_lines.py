@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,16 +25,26 @@ def count_lines(lines: DataFrame, name: str, counted: Column | None = None) -> D
     """Add ``name``, how many of the file's lines up to and with this one are ``counted`` (all by default).
 
     ``lines`` come straight from a text reader and carry ``path`` and ``block``,
-    the first byte of the piece of the file that a task read.  Each piece is
-    counted alone, then raised by the total of the pieces before it.
+    the first byte of the piece of the file that a task read.  Each task counts
+    its lines as it reads them, holding none; a piece is then raised by the
+    total of the pieces before it.
     """
     ensure_rdd_checkpoint_dir(lines.sparkSession)
+
+    @F.pandas_udf("long")
+    def running_total(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        total = 0
+        for ones in batches:
+            totals = ones.cumsum() + total
+            total = int(totals.iloc[-1]) if len(totals) else total
+            yield totals
+
     one = (F.lit(True) if counted is None else counted).cast("long")
-    placed = lines.withColumns({"_at": F.monotonically_increasing_id(), "_one": one}).checkpoint()
+    placed = (lines.withColumns({"_at": F.monotonically_increasing_id(), "_one": one})
+              .withColumn("_upto", running_total("_one")).checkpoint())
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = (placed.groupBy("path", "block").agg(F.sum("_one").alias("_one"))
-              .select("path", "block", F.coalesce(F.sum("_one").over(before), F.lit(0)).alias("_before")))
-    within = Window.partitionBy("path", "block").orderBy("_at")
+    pieces = (placed.groupBy("path", "block").agg(F.sum("_one").alias("_one"), F.min(F.col("_upto") - F.col("_one")).alias("_first"))
+              .select("path", "block", (F.coalesce(F.sum("_one").over(before), F.lit(0)) - F.col("_first")).alias("_before")))
     # One row for each piece of a file, which is as large as a task's input.
-    return (placed.withColumn(name, F.sum("_one").over(within)).join(F.broadcast(pieces), ["path", "block"])
-            .withColumn(name, F.col(name) + F.col("_before")).drop("_before", "_one"))
+    return (placed.join(F.broadcast(pieces), ["path", "block"])
+            .withColumn(name, F.col("_upto") + F.col("_before")).drop("_before", "_one", "_upto"))

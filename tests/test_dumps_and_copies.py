@@ -6,11 +6,14 @@ import json
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from incidentlake.operators.compare import differing_rows
 from incidentlake.operators.poll_boxes import plan_boxes
 from incidentlake.schemas import ALERT_DOCS_SCHEMA
 from incidentlake.sources.document_store import DocumentStore
 from incidentlake.sources.documents import import_dump, read_indented_array, read_json_lines
+from incidentlake.sources.text_lines import count_lines, read_lines
 from tests.test_report_files import small_pieces
 
 
@@ -33,6 +36,14 @@ def test_an_indented_array_is_read_by_many_tasks(spark, tmp_path, small_pieces):
     assert read_indented_array(spark, str(tmp_path / "empty.json")).count() == 0
 
 
+def test_lines_are_counted_where_they_are_read(spark, tmp_path, small_pieces):
+    (tmp_path / "lines.txt").write_text("".join(f"line {i}\n" for i in range(100)))
+    counted = count_lines(read_lines(spark, str(tmp_path / "lines.txt")), "number")
+    rows = counted.select("line", "number", F.shiftright("_at", 33).alias("read_by"), F.spark_partition_id().alias("held_by")).collect()
+    assert sorted((r.number, r.line) for r in rows) == [(i + 1, f"line {i}") for i in range(100)]
+    assert len({r.read_by for r in rows}) > 5 and all(r.read_by == r.held_by for r in rows)
+
+
 def test_equal_lines_get_their_own_repeatable_ids(spark, tmp_path):
     (tmp_path / "docs.jsonl").write_text('{"a": 1}\n{"a": 1}\n\n{"_id": "own"}\n')
     first, again = (sorted(r._id for r in read_json_lines(spark, str(tmp_path / "docs.jsonl")).collect()) for _ in range(2))
