@@ -41,7 +41,14 @@ class TrieEncoder:
         pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
         self.rank = {(a, b): i for i, (a, b) in enumerate(pairs)}
         self.end: str = model.get("end_of_word_suffix") or ""
-        self.longest = max(map(len, self.ids))
+        # The letters of the longest token by its last three letters, if it has as many.
+        self.reach: dict[str, int] = {}
+        for token in self.ids:
+            for end in {"", self.end}:
+                letters = token.removesuffix(end)
+                if token.endswith(end) and len(letters) >= 3:
+                    tail = letters[-3:] + end
+                    self.reach[tail] = max(self.reach.get(tail, 0), len(letters))
         # The first merge that makes each token: its rank and the two tokens it joins.
         self.made: dict[str, tuple[int, str, str]] = {}
         for (a, b), i in self.rank.items():
@@ -103,7 +110,8 @@ class TrieEncoder:
     def _last_token(self, word: str, length: int, end: str, last: list[str | None]) -> str:
         """The last token of the first ``length`` letters, from the states before them."""
         ids, apart = self.ids, self._apart
-        for start in range(max(0, length - self.longest), length):
+        longest = self.reach.get(word[max(0, length - 3):length] + end, 2)
+        for start in range(max(0, length - longest), length):
             token = word[start:length] + end
             if token in ids:
                 if not start:
