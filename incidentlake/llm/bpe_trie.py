@@ -3,232 +3,297 @@
 The last token of an encoded prefix is enough to encode anything that continues
 it: the encoding of ``p + t`` ends in token ``t`` exactly if the last token of
 ``p`` and ``t`` stay apart when encoded together.  Words sorted alphabetically
-are a trie in depth-first order, so every word starts from the states of the
-prefix it shares with the word before, and a shared prefix is encoded once.
+are a trie: a prefix that a word shares with the word before is encoded once.
+All prefixes of one length are worked out together, as arrays.
 """
 
 from __future__ import annotations
 
-import gc
 import json
 import re
-import struct
 import sys
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator
+from string import ascii_letters
+from typing import TYPE_CHECKING
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from incidentlake.llm.token_counts import BLANK
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Words and token pairs remembered by a task at a time; more are worked out again.
-REMEMBERED = 150_000
-#: Texts whose new words make one trie.
-TOGETHER = 150
-#: Letters between the prefixes of a long word that are worked out in any case.
-_STEP = 100
+#: Letters of the texts whose words make one trie.
+TOGETHER = 8_000_000
+#: Runs of letters in the texts that are handed on at a time.
+HANDED_ON = 200_000
+#: Words split by one call of the library.
+_SPLIT = 20_000
+#: Longer words are worked out letter by letter, not together with others.
+_LONG = 64
+#: Stands for the end of a word among letters, which are code points.
+_END = 0x110000
 
 
 class TrieEncoder:
-    """Encodes words with the vocabulary and merges of a BPE model."""
+    """Encodes words with the vocabulary and merges of a BPE model.
+
+    Tokens are referred to by their ids; -1 is no token.
+    """
 
     def __init__(self, model: dict):
-        self.ids: dict[str, int] = model["vocab"]
-        pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
-        self.rank = {(a, b): i for i, (a, b) in enumerate(pairs)}
-        self.end: str = model.get("end_of_word_suffix") or ""
-        # The letters of the longest token by its last three letters, if it has as many.
-        self.reach: dict[str, int] = {}
-        for token in self.ids:
-            for end in {"", self.end}:
-                letters = token.removesuffix(end)
-                if token.endswith(end) and len(letters) >= 3:
-                    tail = letters[-3:] + end
-                    self.reach[tail] = max(self.reach.get(tail, 0), len(letters))
+        ids, end = model["vocab"], model.get("end_of_word_suffix") or ""
+        self.size = max(ids.values()) + 1
+        merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        rank = {ids[a] * self.size + ids[b]: i for i, (a, b) in enumerate(merges)}
+        self.pairs, self.ranks = pd.Index([*rank]), np.array([*rank.values(), len(merges)])
         # The first merge that makes each token: its rank and the two tokens it joins.
-        self.made: dict[str, tuple[int, str, str]] = {}
-        for (a, b), i in self.rank.items():
-            self.made.setdefault(a + b, (i, a, b))
-        self._alone: dict[str, bool] = {}
-        self._apart: dict[tuple[str, str], bool] = {}
-
-    def _symbols(self, token: str) -> list[str]:
-        if self.end and token.endswith(self.end):
-            body = token[:-len(self.end)]
-            return [*body[:-1], body[-1:] + self.end]
-        return list(token)
-
-    def merged(self, symbols: list[str]) -> list[str]:
-        """Merge neighbours, lowest rank first, until no pair has a rank."""
-        none = len(self.rank)
-        while len(symbols) > 1:
-            best = min(range(len(symbols) - 1),
-                       key=lambda i: self.rank.get((symbols[i], symbols[i + 1]), none))
-            pair = (symbols[best], symbols[best + 1])
-            if pair not in self.rank:
-                break
-            out, i = [], 0
-            while i < len(symbols):
-                if tuple(symbols[i:i + 2]) == pair:
-                    out.append(symbols[i] + symbols[i + 1])
-                    i += 2
-                else:
-                    out.append(symbols[i])
-                    i += 1
-            symbols = out
-        return symbols
-
-    def stands_alone(self, token: str) -> bool:
-        """Whether the token's own letters encode to the token."""
-        if token not in self._alone:
-            self._alone[token] = self.merged(self._symbols(token)) == [token]
-        return self._alone[token]
-
-    def stay_apart(self, left: str, right: str) -> bool:
+        self.made, self.left, self.right = np.full((3, self.size), -1)
+        for a, b in reversed(merges):
+            i = rank[ids[a] * self.size + ids[b]]
+            self.made[ids[a + b]], self.left[ids[a + b]], self.right[ids[a + b]] = i, ids[a], ids[b]
+
+        # A trie of the tokens read backwards finds the longest one that ends a prefix.
+        self.letters = np.zeros(self.size, np.int64)
+        steps: dict[int, int] = {}
+        node_of: dict[int, int] = {}
+        for token, i in ids.items():
+            last = bool(end) and token.endswith(end)
+            codes = [*map(ord, token.removesuffix(end) if last else token)]
+            self.letters[i] = len(codes)
+            node = 0
+            for code in [*codes, _END][::-1] if last else codes[::-1]:
+                node = steps.setdefault(node << 21 | code, len(steps) + 1)
+            if codes:
+                node_of[node] = i
+        self.steps = pd.Index([*steps])
+        self.last_letter = steps.get(_END, 0)
+        longest, shorter = [-1], np.full(self.size, -1)
+        for node, step in enumerate(steps, 1):
+            longest.append(node_of.get(node, longest[step >> 21]))
+            if node in node_of:
+                shorter[node_of[node]] = longest[step >> 21]
+        self.longest, self.shorter = np.array(longest), shorter
+
+        # Whether a token's own letters encode to it.
+        joined = np.flatnonzero(self.made >= 0)
+        self.alone = self.letters == 1
+        self.alone[joined] = self._apart(self.left[joined], self.right[joined], self.made[joined])
+        before = -1
+        while before != (before := np.count_nonzero(self.alone)):
+            self.alone[joined] &= self.alone[self.left[joined]] & self.alone[self.right[joined]]
+
+    def _apart(self, left: np.ndarray, right: np.ndarray, limit: np.ndarray | None = None) -> np.ndarray:
         """Whether two tokens side by side keep their border.
 
         Their last merges are undone in turn, latest first.  The border breaks
         if the tokens that meet there at some point would have merged before.
         """
-        limit = len(self.rank)
-        single = (-1, "", "")
-        while True:
-            if self.rank.get((left, right), limit) < limit:
-                return False
-            left_made, right_made = self.made.get(left, single), self.made.get(right, single)
-            if left_made[0] > right_made[0]:
-                limit, left = left_made[0], left_made[2]
-            elif right_made[0] >= 0:
-                limit, right = right_made[0] + 1, right_made[1]
-            else:
-                return True
-
-    def _last_token(self, word: str, length: int, end: str, last: list[str | None]) -> str:
-        """The last token of the first ``length`` letters, from the states before them."""
-        ids, apart = self.ids, self._apart
-        longest = self.reach.get(word[max(0, length - 3):length] + end, 2)
-        for start in range(max(0, length - longest), length):
-            token = word[start:length] + end
-            if token in ids:
-                if not start:
-                    if self.stands_alone(token):
-                        return token
-                    continue
-                pair = (last[start] or self._state(word, start, last), token)
-                fits = apart.get(pair)
-                if fits is None:
-                    if len(apart) > REMEMBERED:
-                        apart.clear()
-                    fits = apart[pair] = self.stands_alone(token) and self.stay_apart(*pair)
-                if fits:
-                    return token
-        raise ValueError(f"the vocabulary cannot spell {word[:length]!r}")
-
-    def _state(self, word: str, length: int, last: list[str | None]) -> str:
-        """The last token of an inner prefix, which is worked out when a word first needs it."""
-        token = last[length] = self._last_token(word, length, "", last)
-        return token
-
-    def encode(self, words: Iterable[str]) -> dict[str, list[str]]:
-        """The tokens of every distinct word."""
-        out: dict[str, list[str]] = {}
-        # last[k]: last token of the first k letters of ``before``, if a word needed it.
-        last: list[str | None] = [""]
-        before = ""
-        for word in sorted(set(words)):
-            shared = 0
-            for a, b in zip(before, word):
-                if a != b:
-                    break
-                shared += 1
-            # Inner letters carry no word end, so the states also serve longer words.
-            last[shared + 1:] = [None] * (len(word) - shared)
-            for length in range(_STEP, len(word), _STEP):  # keeps the search for states shallow
-                last[length] or self._state(word, length, last)
-            token = self._last_token(word, len(word), self.end, last)
-            tokens, at = [token], len(word) - (len(token) - len(self.end))
-            while at:
-                token = last[at] or self._state(word, at, last)
-                tokens.append(token)
-                at -= len(token)
-            tokens.reverse()
-            out[word] = tokens
-            before = word
-        return out
+        apart = np.ones(len(left), bool)
+        limit = np.full(len(left), len(self.ranks)) if limit is None else limit
+        at = np.flatnonzero(left >= 0)
+        left, right, limit = left[at], right[at], limit[at]
+        while len(at):
+            found = self.pairs.get_indexer(left * self.size + right)
+            breaks = (found >= 0) & (self.ranks[found] < limit)
+            apart[at[breaks]] = False
+            left_made, right_made = self.made[left], self.made[right]
+            undo_left = left_made > right_made
+            go = np.flatnonzero(~breaks & (undo_left | (right_made >= 0)))
+            at, undo_left = at[go], undo_left[go]
+            limit = np.where(undo_left, left_made[go], right_made[go] + 1)
+            left, right = left[go], right[go]
+            left, right = np.where(undo_left, self.right[left], left), np.where(undo_left, right, self.left[right])
+        return apart
+
+    def _longest(self, text: np.ndarray, ends: np.ndarray, node: int) -> np.ndarray:
+        """The longest token that ends with the letter at each place, whether it fits or not."""
+        nodes = np.full(len(ends), node)
+        open_ = np.arange(len(ends))
+        back = 0
+        while len(open_):
+            found = self.steps.get_indexer(nodes[open_] << 21 | text[ends[open_] - back]) + 1
+            open_ = open_[found > 0]
+            nodes[open_] = found[found > 0]
+            back += 1
+        return self.longest[nodes]
+
+    def _last_tokens(self, text: np.ndarray, ends: np.ndarray, last: np.ndarray, node: int = 0) -> np.ndarray:
+        """The last token of each prefix, from those of the shorter prefixes in ``last``."""
+        tokens = self._longest(text, ends, node)
+        open_ = np.arange(len(ends))
+        while len(open_):
+            token = tokens[open_]
+            if token.min() < 0:
+                raise ValueError("the vocabulary cannot spell a word")
+            fits = self.alone[token]
+            fits[fits] = self._apart(last[ends[open_[fits]] - self.letters[token[fits]]], token[fits])
+            open_ = open_[~fits]
+            tokens[open_] = self.shorter[tokens[open_]]
+        return tokens
+
+    def _walk(self, text: np.ndarray, start: int, end: int, last: np.ndarray) -> None:
+        """Fill ``last`` for one long word, after judging all pairs of tokens that may meet in it."""
+        ends = np.arange(start, end)
+        longest = self._longest(text, ends, 0)
+        meet, right = [], longest
+        while len(ends):
+            before = ends - self.letters[right]
+            left = np.where(before >= start, longest[before - start], -1)
+            while (left >= 0).any():
+                meet.append(np.unique((left * self.size + right)[left >= 0]))
+                left = np.where(left >= 0, self.shorter[left], -1)
+            ends, right = ends[self.shorter[right] >= 0], self.shorter[right]
+            right = right[right >= 0]
+        pairs = np.unique(np.concatenate(meet))
+        apart = set(pairs[self._apart(pairs // self.size, pairs % self.size)].tolist())
+        alone, letters, shorter = self.alone.tolist(), self.letters.tolist(), self.shorter.tolist()
+        found = [-1]
+        for token in longest.tolist():
+            while token >= 0 and not (alone[token] and (
+                    (left := found[-letters[token]]) < 0 or left * self.size + token in apart)):
+                token = shorter[token]
+            found.append(token)
+        last[start:end] = found[1:]
+        if last[start:end].min() < 0:
+            raise ValueError("the vocabulary cannot spell a word")
+
+    def encode(self, words: list[str]) -> pa.ListArray:
+        """The token ids of every word; ``words`` are sorted and distinct and hold no space."""
+        text = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), np.uint32).astype(np.int64)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        starts = np.cumsum(lengths + 1) - lengths
+        last = np.full(len(text), -1)  # of the prefix that ends with each letter
+        before = np.concatenate([[0], starts[:-1]])
+        new = np.zeros(len(words), bool)  # whether the prefix differs from that of the word before
+        new[:1] = True
+        long = lengths > _LONG
+        for word in np.flatnonzero(long):
+            self._walk(text, starts[word], starts[word] + lengths[word], last)
+        alive = np.arange(len(words))
+        for depth in range(_LONG):
+            alive = alive[lengths[alive] > depth]
+            if not len(alive):
+                break
+            ends = starts[alive] + depth
+            new[alive] |= text[ends] != text[before[alive] + depth]
+            first = new[alive]
+            last[ends] = self._last_tokens(text, ends[first], last)[np.cumsum(first) - 1]
+
+        # From the last token of a whole word back to its first.
+        at = starts + lengths - 1
+        token = self._last_tokens(text, at, last, self.last_letter)
+        found, alive = [], np.arange(len(words))
+        counts = np.zeros(len(words), np.int64)
+        while len(alive):
+            found.append((alive, token))
+            counts[alive] += 1
+            at = at - self.letters[token]
+            more = last[at] >= 0
+            alive, at = alive[more], at[more]
+            token = last[at]
+        offsets = np.concatenate([[0], np.cumsum(counts)])
+        tokens = np.empty(offsets[-1], np.uint32)
+        for i, (word, token) in enumerate(found, 1):
+            tokens[offsets[word + 1] - i] = token
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), tokens)
+
+
+def _parts(sizes: list[int] | np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Bounds of neighbouring items that together have about ``limit`` in size; a larger one may stand alone."""
+    part = np.cumsum(sizes, dtype=np.int64) // limit
+    cuts = [*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), len(sizes)]
+    return zip(cuts, cuts[1:])
+
+
+def _words(library: Tokenizer, runs: list[str]) -> tuple[list[str], np.ndarray]:
+    """The words of runs without white space, and the run of each; one library call serves them all.
+
+    The words of a run are in order, but runs may be mixed.
+    """
+    def normal(text: str) -> str:
+        return library.normalizer.normalize_str(text) if library.normalizer else text
+
+    split = library.pre_tokenizer.pre_tokenize_str
+    parts = normal(" ".join(runs)).split(" ")
+    if len(parts) != len(runs):  # a run vanished or gained a space
+        found = [[w for w, _ in split(normal(run))] for run in runs]
+        return [w for ws in found for w in ws], np.repeat(np.arange(len(runs)), [len(ws) for ws in found])
+    whole = np.zeros(len(parts), bool)
+    if [w for w, _ in split(ascii_letters)] == [ascii_letters]:  # nothing to split among these letters
+        whole[:] = [part.isascii() and part.isalpha() for part in parts]
+    runs_left = np.flatnonzero(~whole)
+    left = [parts[i] for i in runs_left.tolist()]
+    found = split(" ".join(left))
+    ends = np.cumsum(np.fromiter(map(len, left), np.int64, len(left)) + 1)
+    run = runs_left[np.searchsorted(ends, np.array([start for _, (start, _) in found], np.int64), "right")]
+    runs_whole = np.flatnonzero(whole)
+    return [parts[i] for i in runs_whole.tolist()] + [w for w, _ in found], np.concatenate([runs_whole, run])
+
+
+def _encode_runs(trie: TrieEncoder, library: Tokenizer, runs: list[str]) -> pa.ListArray:
+    """The token ids of runs without white space."""
+    number: dict[str, int] = defaultdict(lambda: len(number))
+    used, counts = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+    for first in range(0, len(runs), _SPLIT):
+        some = runs[first:first + _SPLIT]
+        words, run = _words(library, some)
+        used.append(np.array([number[w] for w in words], np.int64)[np.argsort(run, kind="stable")])
+        counts.append(np.bincount(run, minlength=len(some)))
+    words = sorted(number)
+    place = np.empty(len(words), np.int64)
+    place[[number[w] for w in words]] = np.arange(len(words))
+    tokens = trie.encode(words).take(pa.array(place[np.concatenate(used)]))
+    return pa.ListArray.from_arrays(tokens.offsets.take(pa.array(np.cumsum(np.concatenate(counts)))), tokens.flatten())
 
 
 def encoder(tokenizer_json: str) -> Column:
     """ids (little-endian unsigned 32-bit integers) and decoded text of the column ``text``."""
-    @F.pandas_udf("ids binary, decoded string")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("ids binary, decoded string")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         from tokenizers import Tokenizer
 
         spec = json.loads(tokenizer_json)
         library = Tokenizer.from_str(tokenizer_json)
         trie = TrieEncoder(spec["model"])
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        parts = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")")
-        runs = re.compile(f"[^{BLANK}]+")
-        code = {token: struct.pack("<I", i) for token, i in (trie.ids | special).items()}
-        known: dict[str, tuple[bytes, str]] = {}
-        spelled: dict[str, tuple[bytes, str]] = {}
-
-        def joined(pieces: list[tuple[bytes, str]]) -> tuple[bytes, str]:
-            if len(pieces) == 1:
-                return pieces[0]
-            return b"".join([i for i, _ in pieces]), " ".join([t for _, t in pieces if t])
-
-        def normal(text: str) -> str:
-            return library.normalizer.normalize_str(text) if library.normalizer else text
-
-        def words_of(plain: list[str]) -> list[list[str]]:
-            """The words of each text without white space; one library call serves them all."""
-            normalised = normal(" ".join(plain))
-            parts = normalised.split(" ")
-            if len(parts) != len(plain):  # a text vanished or gained a space
-                return [[w for w, _ in library.pre_tokenizer.pre_tokenize_str(normal(p))] for p in plain]
-            out: list[list[str]] = [[] for _ in plain]
-            at, end = 0, len(parts[0])
-            for word, (start, _) in library.pre_tokenizer.pre_tokenize_str(normalised):
-                while start >= end + 1:
-                    at += 1
-                    end += 1 + len(parts[at])
-                out[at].append(word)
-            return out
-
-        def learn(new: list[str]) -> None:
-            if special and parts.search(" ".join(new)):
-                split = [[p for p in parts.split(run) if p] for run in new]
-                plain = list({p for ps in split for p in ps if p not in special})
-            else:
-                split, plain = None, new
-            words = words_of(plain) if plain else []
-            for word, tokens in trie.encode(w for ws in words for w in ws if w not in spelled).items():
-                spelled[word] = b"".join([code[t] for t in tokens]), " ".join(tokens)
-            found = {p: joined([spelled[w] for w in ws]) for p, ws in zip(plain, words, strict=True)}
-            if split is None:
-                known.update(found)
-                return
-            found |= {s: (code[s], s) for s in special}
-            known.update((run, joined([found[p] for p in ps])) for run, ps in zip(new, split, strict=True))
-
-        gc.disable()  # nothing here refers to itself, and searching the tables for it is slow
-        try:
-            for texts in batches:
-                for first in range(0, len(texts), TOGETHER):
-                    group = [runs.findall(t or "") for t in texts[first:first + TOGETHER]]
-                    if len(known) > REMEMBERED:
-                        known.clear()
-                        spelled.clear()
-                    learn([r for r in set().union(*group) if r not in known])
-                    # Handed on at once: a whole batch of encoded texts would take far more memory.
-                    yield pd.DataFrame([joined([known[r] for r in found]) for found in group], columns=["ids", "decoded"])
-        finally:
-            gc.enable()
+        alone = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")")
+        find_runs = re.compile(f"[^{BLANK}]+").findall
+        token_of = {i: token for token, i in (spec["model"]["vocab"] | special).items()}
+        spelling = pa.array([token_of.get(i, "") for i in range(max(token_of) + 1)])
+
+        def runs_of(text: str | None) -> list[str]:
+            text = text or ""
+            return find_runs(alone.sub(r" \1 ", text) if any(s in text for s in special) else text)
+
+        for batch in batches:
+            for first, end in _parts(pc.fill_null(pc.utf8_length(batch), 0).to_numpy(), TOGETHER):
+                number: dict[str, int] = defaultdict(lambda: len(number))
+                number.update(zip(special, range(len(special))))
+                texts = [np.array([*map(number.__getitem__, runs_of(text))], np.int32)
+                         for text in batch[first:end].to_pylist()]
+                tokens = pa.concat_arrays([
+                    pa.array([[i] for i in special.values()], pa.list_(pa.uint32())),
+                    _encode_runs(trie, library, [*number][len(special):])])
+                lengths = [len(runs) for runs in texts]
+                # Handed on in small parts: all encoded texts at once would take far more memory.
+                for a, b in _parts(lengths, HANDED_ON):
+                    taken = tokens.take(pa.array(np.concatenate(texts[a:b])))
+                    ids = taken.flatten()
+                    bounds = taken.offsets.to_numpy()[np.cumsum([0, *lengths[a:b]])]
+                    packed = pa.Array.from_buffers(
+                        pa.binary(), b - a, [None, pa.py_buffer(bounds * 4), pa.py_buffer(ids.to_numpy())])
+                    decoded = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds), spelling.take(ids)), " ")
+                    yield pa.StructArray.from_arrays([packed, decoded], ["ids", "decoded"])
 
     return encode(F.col("text"))
 

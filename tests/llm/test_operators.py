@@ -6,9 +6,11 @@ All texts and pages here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import random
 import re
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +64,35 @@ def test_encoding_and_decoding_equal_the_library(spark):
         assert row.n_tokens == len(ids)
 
 
+def test_encoding_in_small_parts_equals_the_library(spark, monkeypatch):
+    monkeypatch.setattr(bpe_trie, "TOGETHER", 100)
+    monkeypatch.setattr(bpe_trie, "HANDED_ON", 30)
+    monkeypatch.setattr(bpe_trie, "_SPLIT", 7)
+    test_encoding_and_decoding_equal_the_library(spark)
+
+
+def test_words_are_encoded_together():
+    with open(WORD_FILE, encoding="utf-8") as file:
+        trie = bpe_trie.TrieEncoder(json.load(file)["model"])
+    draw = random.Random(4)
+    words = sorted({"".join(draw.choices("aeinorstlh", k=draw.choice((1, 4, 7, 7, 10, 10)))) for _ in range(5000)}
+                   | {"thin" * n + "g" for n in (15, 16, 17, 200)})
+    calls = 0
+
+    def count(frame, event, _):
+        nonlocal calls
+        calls += event == "call" and frame.f_code.co_filename == bpe_trie.__file__
+
+    sys.setprofile(count)
+    try:
+        encoded = trie.encode(words)
+    finally:
+        sys.setprofile(None)
+    assert calls < len(words) / 5
+    library = Tokenizer.from_file(WORD_FILE).encode_batch(words, add_special_tokens=False)
+    assert encoded.to_pylist() == [found.ids for found in library]
+
+
 def test_components_match_a_plain_search(spark):
     draw = random.Random(3)
     edges = [(draw.randrange(80), draw.randrange(80)) for _ in range(50)] + [(k, k + 1) for k in range(100, 140)]
