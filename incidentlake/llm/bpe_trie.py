@@ -33,11 +33,11 @@ if TYPE_CHECKING:
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Letters of the texts whose words make one trie.
-TOGETHER = 8_000_000
+TOGETHER = 3_000_000
 #: Runs of letters in the texts that are handed on at a time.
-HANDED_ON = 200_000
+HANDED_ON = 100_000
 #: Words split by one call of the library.
-_SPLIT = 20_000
+_SPLIT = 10_000
 #: Longer words are worked out letter by letter, not together with others.
 _LONG = 64
 #: Stands for the end of a word among letters, which are code points.
@@ -101,7 +101,7 @@ class TrieEncoder:
         apart = np.ones(len(left), bool)
         limit = np.full(len(left), len(self.ranks)) if limit is None else limit
         at = np.flatnonzero(left >= 0)
-        left, right, limit = left[at], right[at], limit[at]
+        left, right, limit = left[at].astype(np.int64), right[at], limit[at]
         while len(at):
             found = self.pairs.get_indexer(left * self.size + right)
             breaks = (found >= 0) & (self.ranks[found] < limit)
@@ -169,10 +169,10 @@ class TrieEncoder:
 
     def encode(self, words: list[str]) -> pa.ListArray:
         """The token ids of every word; ``words`` are sorted and distinct and hold no space."""
-        text = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), np.uint32).astype(np.int64)
+        text = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), np.uint32)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         starts = np.cumsum(lengths + 1) - lengths
-        last = np.full(len(text), -1)  # of the prefix that ends with each letter
+        last = np.full(len(text), -1, np.int32)  # of the prefix that ends with each letter
         before = np.concatenate([[0], starts[:-1]])
         new = np.zeros(len(words), bool)  # whether the prefix differs from that of the word before
         new[:1] = True
@@ -252,6 +252,7 @@ def _encode_runs(trie: TrieEncoder, library: Tokenizer, runs: list[str]) -> pa.L
     words = sorted(number)
     place = np.empty(len(words), np.int64)
     place[[number[w] for w in words]] = np.arange(len(words))
+    del number
     tokens = trie.encode(words).take(pa.array(place[np.concatenate(used)]))
     return pa.ListArray.from_arrays(tokens.offsets.take(pa.array(np.cumsum(np.concatenate(counts)))), tokens.flatten())
 
@@ -284,6 +285,7 @@ def encoder(tokenizer_json: str) -> Column:
                 tokens = pa.concat_arrays([
                     pa.array([[i] for i in special.values()], pa.list_(pa.uint32())),
                     _encode_runs(trie, library, [*number][len(special):])])
+                del number
                 lengths = [len(runs) for runs in texts]
                 # Handed on in small parts: all encoded texts at once would take far more memory.
                 for a, b in _parts(lengths, HANDED_ON):
