@@ -32,6 +32,9 @@ def _staged(table_file, scratch, order, parts=6, first=3):
     staging = os.path.join(scratch, "staging")
     landing = os.path.join(scratch, "landing")
     files = _land(table_file, staging, order, parts)
+    for age, f in enumerate(reversed(files)):  # files of the same millisecond would arrive in any order
+        written = os.stat(f).st_mtime - age
+        os.utime(f, (written, written))
     os.makedirs(landing)
     for f in files[:first]:
         os.rename(f, os.path.join(landing, os.path.basename(f)))
