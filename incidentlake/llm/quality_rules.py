@@ -81,31 +81,40 @@ def duplicate_line_count(text: Column) -> Column:
 def ngram_buckets(text: Column, n: int, buckets: int) -> Column:
     """Buckets of a text's n-grams: its words, cut every ``n`` characters; the last piece may be shorter."""
     pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"[^\x20\x09-\x0D]{{1,{n}}}"), F.lit(0))
-    return F.transform(pieces, lambda piece: F.pmod(F.xxhash64(piece), F.lit(buckets)).cast("int"))
+    # No bucket is ever null.  Spark needs to know that to sort them as plain numbers.
+    return F.transform(pieces, lambda piece: F.coalesce(
+        F.pmod(F.xxhash64(piece), F.lit(buckets)).cast("int"), F.lit(0)))
 
 
-def bucket_weights(docs: DataFrame, trusted_ids: DataFrame, n: int, buckets: int) -> list[float]:
-    """Log ratio of each bucket's share in the trusted set to its share in ``docs``.
-
-    The trusted share leans on the corpus share as if ``PRIOR_NGRAMS`` n-grams
-    had been seen there, so that a small trusted set condemns nothing, and
-    ``PRIOR_BUCKET`` more in every bucket, so that a bucket too rare to be
-    expected among the trusted n-grams weighs almost nothing.
+def bucket_counts(docs: DataFrame, trusted_ids: DataFrame, n: int, buckets: int) -> DataFrame:
+    """bucket, raw and trusted: its n-grams in all of ``docs`` and in those that ``trusted_ids`` names.
 
     One pass counts all documents on both sides.  ``trusted_ids`` (doc_id) may
     be of any size: they meet the documents in a shuffle, which carries bucket
-    numbers and no text.  Without any trusted document every weight is zero.
+    numbers and no text.  A document's numbers travel sorted, as the order
+    doesn't matter here and equal numbers side by side compress to half the size.
     """
     trusted = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(1))
     number = "smallint" if buckets <= 1 << 15 else "int"
-    found = docs.select("doc_id", ngram_buckets(F.col("text"), n, buckets)
+    found = docs.select("doc_id", F.sort_array(ngram_buckets(F.col("text"), n, buckets))
                         .cast(f"array<{number}>").alias("found"))
     # Rows without an id match nothing; in the join they would all go to one task.
     marked = (found.where("doc_id is not null").join(trusted.hint("shuffle_hash"), "doc_id", "left")
               .unionByName(found.where("doc_id is null"), allowMissingColumns=True))
-    counts = (marked.select(F.explode("found").alias("bucket"), "trusted")
-              .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("trusted"))
-              .collect())
+    return (marked.select(F.explode("found").alias("bucket"), "trusted")
+            .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("trusted")))
+
+
+def bucket_weights(docs: DataFrame, trusted_ids: DataFrame, n: int, buckets: int) -> list[float]:
+    """Log ratio of each bucket's share in the trusted set to its share in ``docs``.
+
+    The trusted share leans on the corpus share as if ``PRIOR_NGRAMS`` n-grams
+    had been seen there, so that a small trusted set condemns nothing, and
+    ``PRIOR_BUCKET`` more in every bucket, so that a bucket too rare to be
+    expected among the trusted n-grams weighs almost nothing.  Without any
+    trusted document every weight is zero.
+    """
+    counts = bucket_counts(docs, trusted_ids, n, buckets).collect()
     raw_total = sum(r["raw"] for r in counts)
     trusted_total = sum(r["trusted"] for r in counts)
     weights = [0.0] * buckets

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 import xxhash
 
-from incidentlake.llm.quality_rules import PRIOR_BUCKET, PRIOR_NGRAMS, quality_verdicts
+from incidentlake.llm.quality_rules import PRIOR_BUCKET, PRIOR_NGRAMS, bucket_counts, quality_verdicts
 from tests.llm.test_operators import labels, prose, table
 
 BUCKETS = 8192
@@ -43,3 +43,17 @@ def test_every_character_of_a_word_counts(spark):
     assert [rows[k].score for k in range(len(texts))] == pytest.approx(plain_scores(texts, trusted), abs=1e-4)
     assert all(rows[k].kept for k in range(60))
     assert not any(rows[k].kept for k in range(60, 80))
+
+
+def test_bucket_numbers_travel_sorted(spark):
+    """The join's shuffle gets each document's numbers in order; null ids, repeated ids and empty texts count as before."""
+    texts = [(1, "b a b c"), (1, "a"), (2, "c c"), (3, None), (4, ""), (None, "a b")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    trusted = spark.createDataFrame([(1,), (1,), (3,), (9,)], "doc_id long")
+    counts = bucket_counts(docs, trusted, 4, BUCKETS)
+    assert {r.bucket: (r.raw, r.trusted) for r in counts.collect()} == {
+        ngrams("a")[0]: (3, 2), ngrams("b")[0]: (3, 2), ngrams("c")[0]: (3, 1)}
+
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    shuffled = plan[plan.index("Exchange hashpartitioning(doc_id"):]
+    assert "sort_array(transform(regexp_extract_all(" in shuffled
