incident_episodes: compare alert columns that cleaning drops by digest

Symptom: incident_episodes wrote and read 146 MB of shuffle for 24 MB of alerts, mostly to remove exact repeats.
Evidence: Removing repeats shuffled whole rows of 27 columns, 103 MB in all, though only five columns are used afterwards. Descriptions, ids and other texts travelled just to be compared.
Fix: Cleaning asks distinct_alerts for its five columns. The other 22 are compared by one SHA-256 of their lengths and texts, so nulls, empty texts and moved boundaries still differ. All jobs that clean alerts profit; distinct_alerts on its own still returns and compares whole rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 433 -> 400 s, shuffle 1.54 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.43 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 252 -> 117 MB; at 6 GB of input CPU 1292 -> 1063 s, shuffle 8.68 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 2.60 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 604 -> 268 MB; with hot keys, at 1 GB of input CPU 453 -> 438 s, shuffle 1.62 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.40 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 252 -> 117 MB.

@@ -60,6 +60,16 @@ def epoch_day(ms: Column | str) -> Column:
     return ((ms - ms % F.lit(MILLIS_PER_DAY)) / F.lit(MILLIS_PER_DAY)).cast("long")
 
 
+def texts_digest(*columns: str) -> Column:
+    """SHA-256 over several text columns, equal for two rows only if all their texts are.
+
+    Lengths come first, so no text can pass for the end of another.  Null, with
+    length -1, differs from empty text.
+    """
+    lengths = [F.coalesce(F.octet_length(c), F.lit(-1)).cast("string") for c in columns]
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *columns), 256))
+
+
 def split_fields(line: Column | str, separator: str = ",") -> Column:
     """Split a delimited line on every separator, keeping empty fields."""
     return F.split(_col(line), _escape_regex(separator), -1)

@@ -12,13 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incidentlake.functions.text import is_blank, normalize_label, parse_millis, trim_text
+from incidentlake.functions.text import is_blank, normalize_label, parse_millis, texts_digest, trim_text
 from incidentlake.schemas import KEY_FIELDS, RAW_FIELDS
 
 
-def distinct_alerts(raw: DataFrame) -> DataFrame:
-    """One row per distinct combination of the 27 raw columns (nulls equal)."""
-    return raw.select(*RAW_FIELDS).distinct()
+def distinct_alerts(raw: DataFrame, fields: list[str] = RAW_FIELDS) -> DataFrame:
+    """One row per distinct combination of the 27 raw columns (nulls equal), with the columns ``fields``.
+
+    Columns that aren't asked for are compared by a digest of their texts, so
+    that long descriptions need not travel to where equal rows meet.
+    """
+    others = [f for f in RAW_FIELDS if f not in fields]
+    if not others:
+        return raw.select(*fields).distinct()
+    return raw.select(*fields, texts_digest(*others).alias("_others")).distinct().select(*fields)
 
 
 def valid_alerts(df: DataFrame) -> DataFrame:
@@ -47,7 +54,7 @@ def normalize_alerts(df: DataFrame) -> DataFrame:
 
 def clean_alerts(raw: DataFrame) -> DataFrame:
     """De-duplicate, validate and normalise a flat alert export."""
-    return raw.transform(distinct_alerts).transform(valid_alerts).transform(normalize_alerts)
+    return raw.transform(distinct_alerts, KEY_FIELDS).transform(valid_alerts).transform(normalize_alerts)
 
 
 def invalid_alerts(raw: DataFrame) -> DataFrame:

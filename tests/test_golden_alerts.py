@@ -1,6 +1,7 @@
 """The golden alert rows and the report laws."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from incidentlake.operators import cleaning, reports
 from incidentlake.schemas import RAW_FIELDS
@@ -46,6 +47,17 @@ def test_row_counts(spark, clean):
     assert uuids == [" a2", "a1", "a1", "a3", "a4", "a5"]
 
 
+def test_rows_that_differ_anywhere_count_apart(spark):
+    """Nulls, empty texts and texts that only join to the same one are told apart; the alerts are made up."""
+    others = [("a", "bc"), ("ab", "c"), ("a,b", "c"), ("a", "b,c"), ("", None), (None, ""), (None, None), ("", "")]
+    raw = spark.createDataFrame(
+        [("u", "jam", "X", "S", "1", *pair) for pair in others * 2],
+        "uuid string, type string, city string, street string, pubMillis string, subtype string, toNodeId string")
+    raw = raw.select(*[F.col(f) if f in raw.columns else F.lit(None).cast("string").alias(f) for f in RAW_FIELDS])
+    assert cleaning.distinct_alerts(raw).count() == len(others)
+    assert [tuple(r) for r in cleaning.clean_alerts(raw).collect()] == [("u", "JAM", "X", "S", 1)] * len(others)
+
+
 def test_reports(clean):
     assert set(_set(reports.analysis_by_city(clean))) == {("SANTIAGO", 4), ("ÑUÑOA", 1), ("NUNOA", 1)}
     assert set(_set(reports.analysis_by_type(clean))) == {("JAM", 3), ("HAZARD", 2), ("POLICE", 1)}

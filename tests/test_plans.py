@@ -1,8 +1,10 @@
 """Physical plan properties of the cleaning and report path."""
 
 import os
+import re
 
 from incidentlake.operators import cleaning, reports
+from incidentlake.schemas import KEY_FIELDS
 
 
 def _plan(df) -> str:
@@ -24,3 +26,10 @@ def test_validity_filter_reaches_the_scan(spark, data_root):
     raw = spark.read.parquet(os.path.join(data_root, "sf0.01", "raw_alerts.parquet"))
     plan = cleaning.clean_alerts(raw)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(uuid), IsNotNull(type), IsNotNull(city), IsNotNull(street)" in plan
+
+
+def test_cleaning_shuffles_no_text_it_does_not_need(spark, data_root):
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.01", "raw_alerts.parquet"))
+    plan = cleaning.clean_alerts(raw)._jdf.queryExecution().executedPlan().toString()
+    keys = re.search(r"Exchange hashpartitioning\((.*?), \d+\)", plan)[1]
+    assert {re.sub("#.*", "", key) for key in keys.split(", ")} == {*KEY_FIELDS, "_others"}
