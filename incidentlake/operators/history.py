incident_episodes: chain each street's alerts once

Symptom: After cleaning, incident_episodes still shuffled 40 MB for 24 MB of alerts.
Evidence: The plan grouped the alerts by street and hour twice and chained these groups twice, once for an episode's end and rows, once for its distinct alerts, then joined both results.
Fix: The groups are chained once and joined to one row per alert, street and hour. That row also carries its last time and number of rows, so a single grouping gives all columns of an episode.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 433 -> 400 s, shuffle 1.54 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.43 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 252 -> 117 MB; at 6 GB of input CPU 1292 -> 1063 s, shuffle 8.68 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 2.60 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 604 -> 268 MB; with hot keys, at 1 GB of input CPU 453 -> 438 s, shuffle 1.62 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.40 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 252 -> 117 MB.

@@ -49,21 +49,19 @@ def incident_episodes(clean: DataFrame, gap_ms: int = 3_600_000) -> DataFrame:
 
     Alerts in one time cell of that width always belong together.  So each
     street is first reduced to a row per cell, and only these are chained.
+    Each alert is reduced to a row per cell too, which then learns its episode.
     Rows without a timestamp are left out.
     """
     place = ["type", "city", "street"]
     timed = clean.filter("timestamp is not null").withColumn("_cell", F.floor(F.col("timestamp") / F.lit(gap_ms)))
-    cells = timed.groupBy(*place, "_cell").agg(
-        F.min("timestamp").alias("_from"), F.max("timestamp").alias("_to"), F.count("*").alias("_rows"))
+    cells = timed.groupBy(*place, "_cell").agg(F.min("timestamp").alias("_from"), F.max("timestamp").alias("_to"))
     order = Window.partitionBy(*place).orderBy("_cell")
     opens = F.coalesce(F.col("_from") - F.lag("_to").over(order) > gap_ms, F.lit(True))
     chained = (cells.withColumn("_opened", F.when(opens, F.col("_from")))
-               .withColumn("started_ms", F.last("_opened", ignorenulls=True).over(order)))
-    spans = chained.groupBy(*place, "started_ms").agg(F.max("_to").alias("ended_ms"), F.sum("_rows").alias("rows"))
-    alerts = (timed.select(*place, "_cell", "uuid").distinct()
-              .join(chained.select(*place, "_cell", "started_ms"), [*place, "_cell"])
-              .groupBy(*place, "started_ms").agg(F.count_distinct("uuid").alias("alerts")))
-    return spans.join(alerts, [*place, "started_ms"]).select(*place, "started_ms", "ended_ms", "alerts", "rows")
+               .select(*place, "_cell", F.last("_opened", ignorenulls=True).over(order).alias("started_ms")))
+    alerts = timed.groupBy(*place, "_cell", "uuid").agg(F.max("timestamp").alias("_to"), F.count("*").alias("_rows"))
+    return alerts.join(chained, [*place, "_cell"]).groupBy(*place, "started_ms").agg(
+        F.max("_to").alias("ended_ms"), F.count_distinct("uuid").alias("alerts"), F.sum("_rows").alias("rows"))
 
 
 def reconcile_copies(**ids: DataFrame) -> DataFrame:

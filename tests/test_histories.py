@@ -57,6 +57,17 @@ def test_episodes_match_a_walk_over_sorted_rows(spark):
     assert got == sorted(expected)
 
 
+def test_episodes_of_odd_rows(spark):
+    """Null uuids count as rows only, rows with a null label or time give no episode, repeats count."""
+    clean = spark.createDataFrame(
+        [("u", "JAM", "X", "S", HOUR - 1), ("u", "JAM", "X", "S", HOUR), ("u", "JAM", "X", "S", HOUR),
+         (None, "JAM", "X", "S", HOUR), (None, "JAM", "X", "S", 9 * HOUR), ("u", None, "X", "S", HOUR),
+         ("u", "JAM", "X", "T", None)], "uuid string, type string, city string, street string, timestamp long")
+    assert sorted(map(tuple, history.incident_episodes(clean).collect())) == [
+        ("JAM", "X", "S", HOUR - 1, HOUR, 1, 4), ("JAM", "X", "S", 9 * HOUR, 9 * HOUR, 0, 1)]
+    assert history.incident_episodes(clean.limit(0)).count() == 0
+
+
 def test_copies_that_lack_an_alert(spark):
     def ids(*values):
         return spark.createDataFrame([(v,) for v in values], "x string")

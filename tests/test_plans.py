@@ -3,8 +3,8 @@
 import os
 import re
 
-from incidentlake.operators import cleaning, reports
-from incidentlake.schemas import KEY_FIELDS
+from incidentlake.operators import cleaning, history, reports
+from incidentlake.schemas import CLEAN_SCHEMA, KEY_FIELDS
 
 
 def _plan(df) -> str:
@@ -33,3 +33,9 @@ def test_cleaning_shuffles_no_text_it_does_not_need(spark, data_root):
     plan = cleaning.clean_alerts(raw)._jdf.queryExecution().executedPlan().toString()
     keys = re.search(r"Exchange hashpartitioning\((.*?), \d+\)", plan)[1]
     assert {re.sub("#.*", "", key) for key in keys.split(", ")} == {*KEY_FIELDS, "_others"}
+
+
+def test_episodes_are_chained_once(spark):
+    clean = spark.createDataFrame([("u", "JAM", "X", "S", 1)], CLEAN_SCHEMA)
+    plan = history.incident_episodes(clean)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Window [") == 2 and plan.count("Join ") == 1
